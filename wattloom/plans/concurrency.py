@@ -1,0 +1,19 @@
+"""Submit independent Spark jobs together, so that one's stragglers don't leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Key = TypeVar("Key")
+Result = TypeVar("Result")
+
+
+def for_each(spark: SparkSession, keys: Iterable[Key], job: Callable[[Key], Result]) -> dict[Key, Result]:
+    """Run ``job`` for a handful of keys at once, under the caller's job group. The first failure is raised."""
+    keys = list(keys)
+    with ThreadPoolExecutor(max(len(keys), 1)) as pool:
+        running = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
+        return {key: future.result() for key, future in running.items()}

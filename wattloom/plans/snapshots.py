@@ -1,0 +1,52 @@
+"""All-or-nothing refreshes with history, across all the tables of a lake."""
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+from wattloom.plans.lake import Lake
+from wattloom.plans.refresh import refresh
+from wattloom.settings import STANDARD_RULES, Rules, wall_clock_now
+from wattloom.sources.journal import Journal
+from wattloom.sources.tables import DEFAULT_FORMAT
+
+VERSION = "version-"
+
+
+class Snapshots:
+    """Numbered versions of a lake. Readers never see half a refresh, and earlier versions stay readable.
+
+    Each refresh writes into a folder of its own and becomes visible through one journal entry. That
+    holds for any table format and covers all seven tables at once, whereas Delta Lake commits table by table.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table_format: str = DEFAULT_FORMAT) -> None:
+        self._spark = spark
+        self._root = root
+        self._format = table_format
+        self._journal = Journal(spark, f"{root}/_versions")
+
+    def versions(self) -> list[int]:
+        """The committed versions, oldest first."""
+        return sorted(map(int, self._journal.names(VERSION)))
+
+    def open(self, version: int | None = None) -> Lake:
+        """The lake as of a version, by default the latest."""
+        version = max(self.versions(), default=1) if version is None else version
+        if not (commit := self._journal.facts(f"{VERSION}{version}")):
+            raise LookupError(f"{self._root} has no version {version}")
+        return Lake(self._spark, f"{self._root}/{commit['folder']}", commit["format"])
+
+    def refresh(self, readings: str | DataFrame, households: str | DataFrame, rules: Rules = STANDARD_RULES) -> int:
+        """Build all layers and commit them as the next version, whose number is returned.
+
+        Raises:
+            FileExistsError: If another refresh has committed that version in the meantime.
+        """
+        version, folder = max(self.versions(), default=0) + 1, f"snapshot-{uuid.uuid4().hex}"
+        lake = Lake(self._spark, f"{self._root}/{folder}", self._format)
+        refresh(lake, readings, households, rules=rules, with_reports=False)
+        self._journal.record(
+            f"{VERSION}{version}", folder=folder, format=self._format, committed_at=wall_clock_now().isoformat()
+        )
+        return version

@@ -1,0 +1,71 @@
+"""The part of the live feed that can still matter, handed from one batch to the next.
+
+A table derived from the feed needs two stateful steps in a row: choosing each reading's copy, then
+aggregating. Spark chains those only in append mode, which would hold every result back for a day, and
+a state function per meter would put a whole gateway in one task. So these jobs keep the last days of
+the feed as a table beside their checkpoint, and run the batch operators over it.
+"""
+
+from dataclasses import dataclass
+from datetime import date, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from wattloom.functions.clock import wall_clock
+from wattloom.settings import ALLOWED_LATENESS_SECONDS
+from wattloom.sources.tables import COMPLETE, Table
+from wattloom.streaming.feed import FEED, first_arrivals
+
+
+def handover(spark: SparkSession, path: str, schema: str | StructType, batch_id: int) -> Table:
+    """The table that a batch leaves for the next one.
+
+    Two folders take turns, so a replayed batch finds its predecessor's table as it was, and nothing piles up.
+    """
+    return Table(spark, f"{path}/{batch_id % 2}", schema)
+
+
+@dataclass(frozen=True)
+class Recent:
+    """The feed as one batch sees it.
+
+    Attributes:
+        rows: The feed from ``open_from`` on, this batch included, with the history that was asked for.
+        open_from: The first date whose results this batch can change.
+        expired: The rows that the previous batch held and this one has let go.
+    """
+
+    rows: DataFrame
+    open_from: date
+    expired: DataFrame
+
+
+@dataclass(frozen=True)
+class RecentFeed:
+    """Keeps only the feed rows that an on-time reading can still affect or need.
+
+    Attributes:
+        path: A folder that belongs to one streaming query.
+        reach: How long before a reading's own time a result that it changes can be dated.
+        history: How much feed before its date a result depends on.
+    """
+
+    path: str
+    reach: timedelta = timedelta(0)
+    history: timedelta = timedelta(0)
+
+    def advance(self, accepted: DataFrame, batch_id: int) -> Recent:
+        """Add a batch of on-time readings, which must come in order of arrival, and drop what has expired."""
+        previous, current = (handover(accepted.sparkSession, self.path, FEED, n) for n in (batch_id - 1, batch_id))
+        newest = previous.journal.facts(COMPLETE)["newest"] if batch_id else None
+        if newest is None:
+            open_from, expired = date.min, accepted.limit(0)
+        else:
+            watermark = datetime.fromisoformat(newest) - timedelta(seconds=ALLOWED_LATENESS_SECONDS)
+            open_from = (watermark - self.reach).date()
+            is_needed = F.col("timestamp") >= wall_clock(open_from - self.history)
+            accepted, expired = previous.read().unionByName(accepted).where(is_needed), previous.read().where(~is_needed)
+        current.replace(first_arrivals(accepted), [F.max("timestamp").cast("string").alias("newest")])
+        return Recent(current.read(), open_from, expired)
