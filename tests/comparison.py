@@ -15,7 +15,7 @@ def by_sql(name: str, data_dir: str, outer: str = "SELECT * FROM result") -> pa.
     with duckdb.connect() as database:
         for table in TABLES:
             database.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-        return database.execute(f"WITH result AS ({sql_definition(name)}) {outer}").to_arrow_table()
+        return database.sql(f"WITH result AS ({sql_definition(name)}) {outer}").to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

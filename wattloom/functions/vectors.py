@@ -1,11 +1,17 @@
 """Expressions over short arrays of doubles."""
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def vector(values: Iterable[float]) -> Column:
+    """A literal array, handed to Spark in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once; inside array functions Spark would repeat it per use."""
     return F.transform(F.array(value), body)[0]
@@ -16,6 +22,26 @@ def array_sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
+def array_median(values: Column) -> Column:
+    """The middle element, or the mean of the middle two; null for an empty array."""
+
+    def middle(ordered: Column) -> Column:
+        lower, upper = (F.get(ordered, F.shiftright(F.size(ordered) - back, 1)) for back in (1, 0))
+        return (lower + upper) / 2
+
+    return let(F.sort_array(values), middle)
+
+
+def dot(left: Column, right: Column) -> Column:
+    """The inner product of two arrays of equal length."""
+    return array_sum(F.zip_with(left, right, lambda a, b: a * b))
+
+
+def elementwise_mean(vectors: Column, length: int) -> Column:
+    """Aggregate: the mean of arrays of a given length."""
+    return F.array(*(F.avg(vectors[index]) for index in range(length)))
+
+
 def distance(left: Column, right: Column) -> Column:
     """The Euclidean distance between two arrays of equal length."""
     return F.sqrt(array_sum(F.zip_with(left, right, lambda a, b: (a - b) * (a - b))))

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom import schemas
+from wattloom.concurrency import for_each
 from wattloom.operators import rollups
 from wattloom.operators.alerts import anomaly_alerts
-from wattloom.plans.concurrency import for_each
 from wattloom.settings import STANDARD_RULES, Rules
 from wattloom.sources.scratch import materialize
 from wattloom.sources.tables import (
