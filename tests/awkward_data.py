@@ -120,14 +120,14 @@ def _file_lines(chance: random.Random, readings: list[tuple]) -> list[tuple]:
     lines = []
     for file in ["plain.csv", "_odd name/50%+é:*.csv.gz", "007", "second.csv"]:
         header = chance.choice(["meter,household,time,kWh", "just one heading"])
-        data = [",".join(f'"{field}"' if "," in field else field for field in _text(row)) for row in chance.sample(readings, 150)]
+        data = [_csv_line(row) for row in chance.sample(readings, 150)]
         body = chance.sample([*data, *data[:5], *oddities, header], 164)
         lines += [(file, 2 * number + 1, text) for number, text in enumerate(["  ", header, *body])]
     return [*lines, ("header_only.csv", 1, "a,b,c,d"), ("blank.csv", 1, "")]
 
 
-def _text(row: tuple) -> list[str]:
-    return [field or "" for field in row[:4]]
+def _csv_line(row: tuple) -> str:
+    return ",".join(f'"{field}"' if field and "," in field else field or "" for field in row[:4])
 
 
 def _household_updates(chance: random.Random) -> list[tuple]:

@@ -40,7 +40,8 @@ def test_reading_quantiles(spark, data_dir):
 
 
 def test_lateness_quantiles(spark, data_dir):
-    grouped = "SELECT ingestion_time::DATE AS day, list_sort(list(lateness_seconds)) AS ordered FROM result GROUP BY ALL"
+    grouped = """SELECT ingestion_time::DATE AS day, list_sort(list(lateness_seconds)) AS ordered
+        FROM result GROUP BY ALL"""
     days = {group["day"]: group["ordered"] for group in by_sql("arrival_lateness", data_dir, grouped).to_pylist()}
     for row in quality.approx_lateness_quantiles(spark, data_dir).collect():
         ordered = days.pop(row.ingestion_date)
@@ -97,7 +98,10 @@ def test_the_sample_holds_fifty_unlabelled_alerts_of_each_stratum(spark, awkward
 
 def test_the_sample_depends_on_the_seed_but_not_on_the_order(spark):
     alerts = spark.range(2_000).selectExpr(
-        "string(id) AS meter_id", "TIMESTAMP_NTZ '2024-01-01' AS timestamp", "'SPIKE' AS anomaly_type", "'LOW' AS severity"
+        "string(id) AS meter_id",
+        "TIMESTAMP_NTZ '2024-01-01' AS timestamp",
+        "'SPIKE' AS anomaly_type",
+        "'LOW' AS severity",
     )
 
     def drawn(rows, seed):

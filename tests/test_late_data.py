@@ -6,8 +6,8 @@ from tests.builders import START, arrival, at, bronze, data_files, frame, househ
 from tests.comparison import assert_same_rows
 from wattloom import schemas
 from wattloom.plans.bronze import Bronze, ingest_new_files
-from wattloom.plans.gold import ALERTS, DAILY, MONTHLY
-from wattloom.plans.incremental import update_gold, update_silver
+from wattloom.plans.gold import ALERTS, DAILY, MONTHLY, gold_balance
+from wattloom.plans.incremental import restate_households, update_gold, update_silver
 from wattloom.plans.lake import Lake
 from wattloom.plans.merges import CurrentReadings, HouseholdRegister
 from wattloom.plans.refresh import refresh
@@ -50,7 +50,9 @@ def assert_same_tables(lake, other):
 
 def test_an_update_equals_a_rebuild_and_touches_only_what_it_must(lake, rebuilt):
     before = data_files(lake.silver.path)
-    update(lake)
+    update_silver(lake, households(lake.spark))
+    assert values_of(gold_balance(lake.silver, lake.gold), "is_balanced", by=["month"]) == [False, False]
+    update_gold(lake)
     assert_same_tables(lake, rebuilt)
     assert lake.gold[ALERTS].read().isEmpty()
     assert set(values_of(lake.gold[MONTHLY].read(), "household_id", by=["month"])) == {"H1"}
@@ -86,6 +88,15 @@ def test_replacing_bronze_makes_the_next_update_a_rebuild(spark, lake):
     assert values_of(lake.gold[DAILY].read(), "total_kwh_daily", by=["date"]) == [3]
 
 
+def test_a_changed_household_reaches_silver_trends_and_alerts(spark, tmp_path):
+    readings, moved = bronze(spark, HISTORY + series([0, 0, 0], meter="M3")), households(spark, [("H1", "B", "", "48")])
+    lake, rebuilt = Lake(spark, str(tmp_path / "restated")), Lake(spark, str(tmp_path / "rebuilt"))
+    refresh(lake, readings, households(spark), with_reports=False)
+    restate_households(lake, moved, changed=moved)
+    refresh(rebuilt, readings, moved, with_reports=False)
+    assert_same_tables(lake, rebuilt)
+
+
 def test_files_whose_landing_was_interrupted_land_exactly_once(spark, tmp_path, monkeypatch):
     def fail(_):
         raise ConnectionError

@@ -94,11 +94,13 @@ def test_repeated_shapes_still_fill_as_many_clusters_as_they_can(spark, distinct
 def test_the_forecast_model_beats_the_moving_average_on_later_days(spark, medium_dir, tmp_path):
     forecasts = models.learned_daily_forecast(spark, medium_dir, str(tmp_path)).toPandas()
     eligible = """SELECT meter_id, date, total_kwh, avg(total_kwh) OVER week AS baseline FROM result
-        WINDOW week AS (PARTITION BY meter_id ORDER BY date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+        WINDOW week AS (PARTITION BY meter_id ORDER BY date
+            RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
         QUALIFY count(*) OVER week = 7 AND date >= '2024-02-19' ORDER BY ALL"""
     expected = by_sql("daily_totals", medium_dir, eligible).to_pandas()
     forecasts = forecasts.sort_values(["meter_id", "forecast_date"])
-    np.testing.assert_allclose(forecasts[["actual_kwh", "baseline_kwh"]], expected[["total_kwh", "baseline"]], atol=1e-9)
+    np.testing.assert_allclose(forecasts.actual_kwh, expected.total_kwh, atol=1e-9)
+    np.testing.assert_allclose(forecasts.baseline_kwh, expected.baseline, atol=1e-9)
 
     used = forecasts[forecasts.actual_kwh > 0]
     model, baseline = ((used[name] / used.actual_kwh - 1).abs().median() for name in ("forecast_kwh", "baseline_kwh"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.awkward_data import BUSY_ROWS
-from wattloom.operators.rollups import consumption_trends, meter_days
+from wattloom.operators.rollups import TREND_ATTRIBUTES, consumption_trends, meter_days
 from wattloom.operators.series import BUSY_METER_ROWS_SETTING
 from wattloom.operators.silver import flagged_readings, imputed_readings, silver_readings
 from wattloom.sources.dataset import Dataset
@@ -24,7 +24,8 @@ def plan_of(capsys):
 
 def test_ordinary_meters_are_shuffled_once_from_raw_text_to_trends(spark, awkward_dir, plan_of):
     data = Dataset(spark, awkward_dir)
-    plan = plan_of(consumption_trends(meter_days(silver_readings(data.readings(), data.households()), ("city", "house_type"))))
+    silver = silver_readings(data.readings(), data.households())
+    plan = plan_of(consumption_trends(meter_days(silver, TREND_ATTRIBUTES)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan
 

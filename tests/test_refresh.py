@@ -52,7 +52,8 @@ def test_one_setting_picks_the_format_of_every_layer(spark, run, tmp_path):
     assert [report["stage"] for report in reports] == ["bronze", "silver", "gold", "reports"]
     assert reports[-1]["counts"]["anomaly_alerts"] == 0
     lake = Lake(spark, str(tmp_path / "lake"), "orc")
-    assert {file.suffix for layer in ("bronze", "silver", "gold") for file in data_files(f"{lake.root}/{layer}")} == {".orc"}
+    for layer in ("bronze", "silver", "gold"):
+        assert {file.suffix for file in data_files(f"{lake.root}/{layer}")} == {".orc"}
     assert values_of(read_report(spark, lake.reports, MONTHLY), "total_kwh_monthly", by=["month"]) == [11]
 
 
@@ -64,6 +65,7 @@ def test_the_routine_run_loads_only_files_that_the_refresh_has_not(spark, run, t
     assert run("load-new", *inputs) == {"added_rows": 1}
     assert run("load-new", *inputs) == {"added_rows": 0}
     run("backfill --first-date 2023-12-31 --last-date 2024-01-01", "lake")
+    assert run("check", "lake") == []
     daily = Lake(spark, str(tmp_path / "lake")).gold[DAILY].read()
     assert values_of(daily, "total_kwh_daily", "anomaly_count", by=["date"]) == [(5, 0)]
 

@@ -34,7 +34,8 @@ def test_two_meters_on_one_date_count_as_two_days(spark):
 
 
 def test_trends_average_seven_rows_and_show_the_latest_household(spark):
-    trends = rollups.consumption_trends(days_of(spark, [*series(range(1, 8), step=48), arrival(999, 8, household="H404")]))
+    arrivals = [*series(range(1, 8), step=48), arrival(999, 8, household="H404")]
+    trends = rollups.consumption_trends(days_of(spark, arrivals))
     assert values_of(trends, "sma_7day", by=["date"]) == [1, 1.5, 2, 2.5, 3, 3.5, 4, 5]
     assert set(values_of(trends, "city", by=["date"])) == {None}
 

@@ -16,7 +16,7 @@ from wattloom.sources.dataset import Dataset
 # Each case is a meter of its own.
 CASES = {
     "later invalid copy": [arrival(0, 1.0), arrival(0, None, delay=2)],
-    "tied copies": [arrival(0, None), arrival(0, 1.0), arrival(0, 2.0, household="H3"), arrival(0, 2.0, household="H2")],
+    "tied copies": [arrival(0, None), arrival(0, 1), arrival(0, 2, household="H3"), arrival(0, 2, household="H2")],
     "dropped": [arrival(0, "abc"), arrival(1, 1, household=""), ("M1", "H1", "bad", "1", START, "made_up.csv")],
     "fills": series([None, -1, 2, None, -3, 4]),
     "thrice": series([0.1, 0.1 * 3]),

@@ -1,7 +1,6 @@
 """Tables, journals, scratch space and CSV files."""
 
 from datetime import datetime
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -135,7 +134,7 @@ def test_reports_keep_text_and_precision(spark, tmp_path):
     rows = frame(spark, [(text, datetime(2024, 3, 10, 2, 30), 0.1 + 0.2) for text in texts], SCHEMA)
     write_csv(rows, str(tmp_path))
     assert_same_rows(read_csv(spark, str(tmp_path), SCHEMA), rows)
-    assert any("\n,2024-03-10 02:30:00,0.30000000000000004" in file.read_text() for file in Path(tmp_path).glob("*.csv"))
+    assert any("\n,2024-03-10 02:30:00,0.30000000000000004" in file.read_text() for file in tmp_path.glob("*.csv"))
 
 
 def test_household_columns_are_found_by_name(spark, tmp_path):

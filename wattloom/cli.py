@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import SparkSession
 
 from wattloom.plans.bronze import Bronze, ingest
-from wattloom.plans.gold import DAILY, build_gold, gold_tables
+from wattloom.plans.gold import DAILY, build_gold, gold_balance, gold_tables
 from wattloom.plans.incremental import backfill_daily, load_new_files
 from wattloom.plans.lake import Lake
 from wattloom.plans.refresh import refresh
@@ -84,6 +84,12 @@ def _backfill(spark: SparkSession, options: Options) -> Any:
     return {"first_date": str(options.first_date), "last_date": str(options.last_date)}
 
 
+def _check(spark: SparkSession, options: Options) -> Any:
+    """List the months in which Silver and the Gold tables disagree."""
+    lake = Lake(spark, options.lake, options.format)
+    return [month.asDict() for month in gold_balance(lake.silver, lake.gold).where("NOT is_balanced").collect()]
+
+
 def _query(spark: SparkSession, options: Options) -> Any:
     """Run a ready-made query over a folder of raw tables and store its result as Parquet."""
     QUERIES[options.name](spark, options.data).write.parquet(options.result)
@@ -126,5 +132,6 @@ def _parser() -> argparse.ArgumentParser:
     backfill = command("backfill", _backfill, "lake")
     for flag in ("--first-date", "--last-date"):
         backfill.add_argument(flag, type=date.fromisoformat, required=True)
+    command("check", _check, "lake")
     command("query", _query, "data", "result").add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
     return parser

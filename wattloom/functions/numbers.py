@@ -18,8 +18,8 @@ def exceeds(value: Column, limit: Column | float) -> Column:
 
 
 def is_outlier(value: Column, mean: Column, stddev: Column, sigmas: float) -> Column:
-    """True if ``value`` is further from ``mean`` than ``sigmas`` standard deviations."""
-    return exceeds(F.abs(value - mean), stddev * sigmas)
+    """True if ``value`` is further from ``mean`` than ``sigmas`` standard deviations; never without spread."""
+    return (stddev > 0) & exceeds(F.abs(value - mean), stddev * sigmas)
 
 
 def rounded(value: Column, places: int) -> Column:

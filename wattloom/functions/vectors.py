@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wattloom.functions.clock import DAY_HOURS
+
 
 def vector(values: Iterable[float]) -> Column:
     """A literal array, handed to Spark in one piece rather than element by element."""
@@ -37,9 +39,15 @@ def dot(left: Column, right: Column) -> Column:
     return array_sum(F.zip_with(left, right, lambda a, b: a * b))
 
 
-def elementwise_mean(vectors: Column, length: int) -> Column:
-    """Aggregate: the mean of arrays of a given length."""
-    return F.array(*(F.avg(vectors[index]) for index in range(length)))
+def elementwise(aggregate: str, arrays: str, length: int = DAY_HOURS) -> Column:
+    """Aggregate: the SQL function ``aggregate``, applied to each position of an array column."""
+    return F.expr(f"array({', '.join(f'{aggregate}({arrays}[{index}])' for index in range(length))})")
+
+
+def per_clock_hour(aggregate: str, value: str, hour: str = "hour") -> Column:
+    """Aggregate: 24 results of the SQL function ``aggregate``, one per hour; null for an hour without rows."""
+    terms = (f"{aggregate}({value}) FILTER (WHERE {hour} = {clock})" for clock in range(DAY_HOURS))
+    return F.expr(f"array({', '.join(terms)})")
 
 
 def distance(left: Column, right: Column) -> Column:

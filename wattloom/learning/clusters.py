@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.concurrency import for_each
-from wattloom.functions.clock import DAY_HOURS
-from wattloom.functions.vectors import distance, elementwise_mean, vector
+from wattloom.functions.vectors import distance, elementwise, vector
 
 Centres = list[Sequence[float]]
 
@@ -44,7 +43,7 @@ def cluster_means(shapes: DataFrame, centres: Centres) -> DataFrame:
     return (
         _assigned(shapes, centres)
         .groupBy("cluster")
-        .agg(F.count("*").alias("meters"), elementwise_mean(F.col("shape"), DAY_HOURS).alias("mean_shape"))
+        .agg(F.count("*").alias("meters"), elementwise("avg", "shape").alias("mean_shape"))
     )
 
 
@@ -52,7 +51,7 @@ def cluster_members(shapes: DataFrame, centres: Centres, means: DataFrame) -> Da
     """Each meter's cluster, and its distance from that cluster's mean shape."""
     return (
         _assigned(shapes, centres)
-        .join(means, "cluster")
+        .join(F.broadcast(means.limit(len(centres))), "cluster")
         .select(
             "meter_id",
             F.col("total_kwh").alias("daily_kwh"),

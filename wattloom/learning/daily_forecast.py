@@ -23,6 +23,7 @@ def forecast_examples(totals: DataFrame) -> DataFrame:
     """One row per daily total that follows seven days with totals. Its features use only earlier days."""
     by_day = Window.partitionBy("meter_id").orderBy("day")
     total = F.col("total_kwh")
+    same_weekdays = [F.max(total).over(by_day.rangeBetween(-days, -days)) for days in SAME_WEEKDAY_LAGS]
     histories = (
         totals.withColumn("day", F.unix_date("date"))
         .select(
@@ -31,7 +32,7 @@ def forecast_examples(totals: DataFrame) -> DataFrame:
             total.alias("actual_kwh"),
             (F.col("day") - F.lag("day", len(LAGS)).over(by_day)).alias("days_spanned"),
             F.array(*(F.lag(total, days).over(by_day) for days in LAGS)).alias("week"),
-            F.array(*(F.max(total).over(by_day.rangeBetween(-days, -days)) for days in SAME_WEEKDAY_LAGS)).alias("weekdays"),
+            F.array(*same_weekdays).alias("weekdays"),
             F.collect_list(total).over(by_day.rangeBetween(-max(SAME_WEEKDAY_LAGS), -1)).alias("month"),
         )
         .where(F.col("days_spanned") == len(LAGS))

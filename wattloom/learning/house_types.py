@@ -10,7 +10,7 @@ from wattloom.functions.numbers import sum_where
 from wattloom.learning.linear import MAX_ITERATIONS, RIDGE, as_vector
 
 PART_HOURS = 3
-DAY_PARTS = {f"from_{start}h": start for start in range(0, DAY_HOURS, PART_HOURS)}
+DAY_PARTS = [f"from_{start}h" for start in range(0, DAY_HOURS, PART_HOURS)]
 FEATURES = ["log_mean_day", "log_median_day", "weekend_lift", *DAY_PARTS]
 
 # Listed households whose id ends in one of these are held out to measure accuracy.
@@ -19,14 +19,14 @@ TEST_ENDINGS = ("0", "5")
 
 def household_examples(readings: DataFrame, households: DataFrame, least_readings: int = WEEK_HOURS) -> DataFrame:
     """One row of features per listed household with enough readings, marked TRAIN, TEST or PREDICT."""
-    kwh, hour = F.col("units_consumed"), F.col("hour")
+    kwh = F.col("units_consumed")
     days = (
-        readings.withColumn("hour", F.hour("timestamp"))
+        readings.withColumn("part", F.floor(F.hour("timestamp") / PART_HOURS))
         .groupBy("household_id", F.to_date("timestamp").alias("date"))
         .agg(
             F.count("*").alias("readings"),
             F.sum(kwh).alias("kwh"),
-            *(sum_where(hour.between(start, start + PART_HOURS - 1), kwh).alias(name) for name, start in DAY_PARTS.items()),
+            *(sum_where(F.col("part") == part, kwh).alias(name) for part, name in enumerate(DAY_PARTS)),
         )
     )
 

@@ -40,7 +40,7 @@ class LinearModel:
         """Store the model, replacing an earlier one."""
         entries = {INTERCEPT: self.intercept, **self.weights}
         pairs = F.create_map(*(F.lit(part) for entry in entries.items() for part in entry))
-        Table(spark, path, WEIGHTS).replace(spark.range(1, numPartitions=1).select(F.explode(pairs).alias("feature", "weight")))
+        Table(spark, path, WEIGHTS).replace(spark.tvf.explode(pairs).toDF("feature", "weight"))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearModel":

@@ -14,9 +14,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import DAY_HOURS
-from wattloom.functions.vectors import dot, elementwise_mean
+from wattloom.functions.vectors import dot, elementwise
 from wattloom.operators.ranking import top_per_group
 
+PLACED = "meter_id string, shape array<double>, curve int, place binary"
+CANDIDATES = "meter_id string, neighbour_id string, distance double"
+
+# These are built as closures, which Spark ships whole, so executors need numpy and pandas but not this package.
 BatchFunction = Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]
 
 
@@ -31,7 +35,8 @@ def nearest_shapes(shapes: DataFrame, count: int = 5, curves: int = 8, stretch:
         seed: Fixes the rotations and shifts.
     """
     shape = F.col("shape")
-    meters, mean, mean_square = shapes.agg(F.count("*"), elementwise_mean(shape, DAY_HOURS), F.avg(dot(shape, shape))).first()
+    fleet = shapes.agg(F.count("*"), elementwise("avg", "shape"), F.avg(dot(shape, shape)))
+    meters, mean, mean_square = fleet.first()
     centre = np.array(mean if meters else np.zeros(DAY_HOURS))
     spread = np.sqrt(max((mean_square or 0) - centre @ centre, 1e-18))
 
@@ -42,14 +47,15 @@ def nearest_shapes(shapes: DataFrame, count: int = 5, curves: int = 8, stretch:
     along_curves = ["curve", "place", "meter_id"]
     candidates = (
         shapes.select("meter_id", "shape")
-        .mapInPandas(_place_on_curves(centre, spread, curves, seed), "meter_id string, shape array<double>, curve int, place binary")
+        .mapInPandas(_place_on_curves(centre, spread, curves, seed), PLACED)
         .repartitionByRange(tasks, *along_curves)
         .sortWithinPartitions(*along_curves)
         .select("meter_id", "shape")
-        .mapInPandas(_search_stretches(stretch, count), "meter_id string, neighbour_id string, distance double")
+        .mapInPandas(_search_stretches(stretch, count), CANDIDATES)
+        .repartition("meter_id")
+        .dropDuplicates(["meter_id", "neighbour_id"])
     )
-    distinct = candidates.repartition("meter_id").groupBy("meter_id", "neighbour_id").agg(F.min("distance").alias("distance"))
-    nearest = top_per_group(distinct, ["meter_id"], [F.asc("distance"), F.asc("neighbour_id")], count)
+    nearest = top_per_group(candidates, ["meter_id"], [F.asc("distance"), F.asc("neighbour_id")], count)
     return nearest.select("meter_id", "position", "neighbour_id", "distance")
 
 

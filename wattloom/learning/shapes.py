@@ -1,31 +1,28 @@
 """Daily load shapes: the share of a day's energy that falls in each of its 24 clock hours."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import DAY_HOURS
-from wattloom.functions.vectors import array_sum
+from wattloom.functions.vectors import array_sum, per_clock_hour
 
 
 def meter_shapes(readings: DataFrame) -> DataFrame:
     """Each meter's usual ``shape`` from its mean valid reading per hour, and their sum as ``total_kwh``."""
-    return _shapes(readings.where("is_valid"), ["meter_id"], F.avg)
+    return _shapes(readings.where("is_valid"), ["meter_id"], per_clock_hour("avg", "units_consumed_raw"))
 
 
 def day_shapes(readings: DataFrame) -> DataFrame:
     """The ``shape`` and ``total_kwh`` of each meter and date, imputed values included."""
-    return _shapes(readings.withColumn("date", F.to_date("timestamp")), ["meter_id", "date"], F.sum)
+    dated = readings.withColumn("date", F.to_date("timestamp"))
+    return _shapes(dated, ["meter_id", "date"], per_clock_hour("sum", "units_consumed"))
 
 
-def _shapes(readings: DataFrame, keys: list[str], combine: Callable[[Column], Column]) -> DataFrame:
+def _shapes(readings: DataFrame, keys: list[str], hours: Column) -> DataFrame:
     """A missing hour makes the total null, so such groups drop out together with those that used nothing."""
-    hour, kwh = F.col("hour"), F.col("units_consumed")
     return (
         readings.withColumn("hour", F.hour("timestamp"))
         .groupBy(*keys)
-        .agg(F.array(*(combine(F.when(hour == clock, kwh)) for clock in range(DAY_HOURS))).alias("hours"))
+        .agg(hours.alias("hours"))
         .withColumn("total_kwh", array_sum(F.col("hours")))
         .where("total_kwh > 0")
         .select(*keys, "total_kwh", F.transform("hours", lambda value: value / F.col("total_kwh")).alias("shape"))

@@ -5,9 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import DAY_HOURS
 from wattloom.functions.numbers import zero_below_tolerance
-from wattloom.functions.vectors import dot, elementwise_mean, let, vector
+from wattloom.functions.vectors import dot, elementwise, let, vector
 
 
 def score_days(shapes: DataFrame, components: int = 3) -> DataFrame:
@@ -16,7 +15,7 @@ def score_days(shapes: DataFrame, components: int = 3) -> DataFrame:
     Only the 24 means and their covariance matrix leave the executors. ``shapes`` is read several times,
     so it should be stored.
     """
-    days, mean = shapes.agg(F.count("*"), elementwise_mean(F.col("shape"), DAY_HOURS)).first()
+    days, mean = shapes.agg(F.count("*"), elementwise("avg", "shape")).first()
     score = F.lit(0.0)
     if days > 1:
         fitted = PCA(k=components, inputCol="point").fit(shapes.select(array_to_vector("shape").alias("point")))
@@ -29,4 +28,8 @@ def score_days(shapes: DataFrame, components: int = 3) -> DataFrame:
 
 def _without(point: Column, axis: Column) -> Column:
     """The point, less its projection on a unit vector."""
-    return let(point, lambda bound: let(dot(bound, axis), lambda along: F.zip_with(bound, axis, lambda x, a: x - along * a)))
+
+    def remainder(bound: Column) -> Column:
+        return let(dot(bound, axis), lambda along: F.zip_with(bound, axis, lambda value, step: value - along * step))
+
+    return let(point, remainder)

@@ -8,7 +8,6 @@ from wattloom.functions.clock import DAY_HOURS, HOUR_SECONDS, epoch_seconds, mon
 from wattloom.functions.frames import so_far
 from wattloom.functions.numbers import TOLERANCE, rounded, total_of
 from wattloom.operators.anomalies import FLAGS, flag_count, has_flag
-from wattloom.operators.households import with_household
 from wattloom.operators.ranking import top_per_group
 from wattloom.settings import STANDARD_RULES, Rules
 
@@ -105,11 +104,7 @@ def incidents(alerts: DataFrame, gap_seconds: int = 3 * HOUR_SECONDS) -> DataFra
 def daily_city_alerts(silver: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Per city and date, the meters reporting and alerted, and the alerts by type and by severity."""
     by_type = {f"{name.lower()}_alerts": F.count_if(flag) for name, flag in FLAGS.items()}
-    by_severity = {
-        f"{name.lower()}_alerts": F.sum(F.when(F.col("severity") == name, flag_count()).otherwise(0))
-        for name in reversed(SEVERITIES)
-    }
-    counts = by_type | by_severity
+    counts = by_type | {f"{name.lower()}_alerts": _alerts_of_severity(name) for name in reversed(SEVERITIES)}
     return (
         _graded(silver, rules)
         .groupBy("city", F.to_date("timestamp").alias("date"), "meter_id")
@@ -123,23 +118,27 @@ def daily_city_alerts(silver: DataFrame, rules: Rules = STANDARD_RULES) -> DataF
     )
 
 
-def worst_meters(alerts: DataFrame, households: DataFrame, count: int = 10) -> DataFrame:
+def worst_meters(silver: DataFrame, count: int = 10, rules: Rules = STANDARD_RULES) -> DataFrame:
     """The ``count`` meters with the most severe alerts in each city and month."""
-    totals = ["high_alerts", "medium_alerts", "alerts"]
+    totals = {
+        "high_alerts": _alerts_of_severity("HIGH"),
+        "medium_alerts": _alerts_of_severity("MEDIUM"),
+        "alerts": F.sum(flag_count()),
+    }
     meters = (
-        with_household(alerts, households)
+        _graded(silver.where(has_flag()), rules)
         .groupBy("city", month_text(F.col("timestamp")).alias("month"), "meter_id")
-        .agg(
-            F.count_if(F.col("severity") == "HIGH").alias("high_alerts"),
-            F.count_if(F.col("severity") == "MEDIUM").alias("medium_alerts"),
-            F.count("*").alias("alerts"),
-            F.max("timestamp").alias("last_alert"),
-        )
+        .agg(*(total.alias(name) for name, total in totals.items()), F.max("timestamp").alias("last_alert"))
     )
     ranked = top_per_group(meters, ["city", "month"], [*map(F.desc, totals), F.asc("meter_id")], count)
     return ranked.select("city", "month", "position", "meter_id", *totals, "last_alert")
 
 
+def _alerts_of_severity(name: str) -> Column:
+    """Aggregate over graded readings: all alerts of a reading share its severity."""
+    return F.sum(F.when(F.col("severity") == name, flag_count()).otherwise(0))
+
+
 def _graded(silver: DataFrame, rules: Rules) -> DataFrame:
     """Add the three columns that size an alert. Rounding is slow, so only flagged rows get a percentage."""
     percentage = F.when(has_flag(), deviation_pct(F.col("units_consumed"), expected_value()))

@@ -71,8 +71,7 @@ def is_zero_extended(least_run: float) -> Column:
 
 def is_deviation(sigmas: float) -> Column:
     """The reading is more than ``sigmas`` standard deviations off the meter's usual for that hour of the week."""
-    stddev = F.col("pattern_stddev")
-    return (stddev > 0) & is_outlier(F.col("units_consumed"), F.col("pattern_mean"), stddev, sigmas)
+    return is_outlier(F.col("units_consumed"), F.col("pattern_mean"), F.col("pattern_stddev"), sigmas)
 
 
 def flag_anomalies(measured: DataFrame, rules: Rules) -> DataFrame:

@@ -1,14 +1,20 @@
 """Accounts of what arrived and what became of it: faults, repeats, lateness and losses."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import seconds_between
+from wattloom.functions.clock import HOUR_SECONDS, seconds_between
 from wattloom.functions.numbers import sum_where
 from wattloom.functions.parsing import field_count, is_missing, parse_number, parse_time
 from wattloom.operators.anomalies import FLAGS
-from wattloom.operators.cleaning import READING_KEY, is_valid, latest_copies, parse_readings
+from wattloom.operators.cleaning import READING_KEY, has_ids, is_valid, latest_copies, parse_readings
+from wattloom.operators.skew import look_up
 from wattloom.settings import ALLOWED_LATENESS_SECONDS
+from wattloom.sources.scratch import materialize
+
+CANDIDATE_ALLOWANCES_HOURS = (6, 12, 24, 48, 72, 168, 336)
 
 
 def faulty_readings(bronze: DataFrame) -> DataFrame:
@@ -40,13 +46,14 @@ def faulty_readings(bronze: DataFrame) -> DataFrame:
     )
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """Each file's first line that is not blank, as ``header_no`` and ``header``."""
-    return (
+def with_header(lines: DataFrame) -> DataFrame:
+    """Add each file's first line that is not blank, as ``header_no`` and ``header``. Blank files drop out."""
+    headers = (
         lines.where(F.trim("line_text") != "")
         .groupBy("source_file")
         .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
     )
+    return look_up(lines, materialize(headers), ["source_file"], "inner", "line_no")
 
 
 def malformed_lines(lines: DataFrame, expected_fields: int = 4) -> DataFrame:
@@ -55,13 +62,13 @@ def malformed_lines(lines: DataFrame, expected_fields: int = 4) -> DataFrame:
     problem = (
         F.when(text == F.col("header"), "REPEATED_HEADER")
         .when(fields < expected_fields, "TOO_FEW_FIELDS")
-        .when(fields > expected_fields, "TOO_MANY_FIELDS")
+        .otherwise("TOO_MANY_FIELDS")
     )
     return (
-        lines.where(F.trim(text) != "")
+        with_header(lines)
+        .where((F.col("line_no") > F.col("header_no")) & (F.trim(text) != ""))
         .withColumn("field_count", field_count(text))
-        .join(file_headers(lines), "source_file")
-        .where((F.col("line_no") > F.col("header_no")) & problem.isNotNull())
+        .where((text == F.col("header")) | (fields != expected_fields))
         .select("source_file", "line_no", problem.alias("problem"), fields, text)
     )
 
@@ -82,20 +89,20 @@ def quality_summary(flagged: DataFrame) -> DataFrame:
 
 def reconcile_loads(bronze: DataFrame) -> DataFrame:
     """Per day of arrival, how many rows were received, and how many were dropped, superseded or kept."""
-    day = F.to_date("ingestion_time").alias("ingestion_date")
-    parsed = parse_readings(bronze)
-    received = bronze.groupBy(F.col("_ingestion_date").alias("ingestion_date")).agg(F.count("*").alias("received"))
-    usable = parsed.groupBy(day).agg(F.count("*").alias("usable"))
+    is_usable = has_ids() & parse_time(F.col("timestamp")).isNotNull()
+    received = bronze.groupBy(F.col("_ingestion_date").alias("ingestion_date")).agg(
+        F.count("*").alias("received"), F.count_if(is_usable).alias("usable")
+    )
     kept = (
-        latest_copies(parsed)
-        .groupBy(day)
+        latest_copies(parse_readings(bronze))
+        .groupBy(F.to_date("ingestion_time").alias("ingestion_date"))
         .agg(
             F.count("*").alias("kept"),
             F.count_if(~is_valid()).alias("invalid"),
             sum_where(is_valid(), F.col("units_consumed_raw")).alias("valid_kwh"),
         )
     )
-    days = received.join(usable, "ingestion_date", "left").join(kept, "ingestion_date", "left").fillna(0)
+    days = received.join(kept, "ingestion_date", "left").fillna(0)
     return days.select(
         "ingestion_date",
         F.col("received").alias("received_rows"),
@@ -149,3 +156,22 @@ def lateness(parsed: DataFrame, allowed_seconds: int = ALLOWED_LATENESS_SECONDS)
         lateness_seconds().alias("lateness_seconds"),
     )
     return delays.withColumn("is_late", F.col("lateness_seconds") > allowed_seconds)
+
+
+def watermark_losses(delays: DataFrame, allowances_hours: Sequence[int] = CANDIDATE_ALLOWANCES_HOURS) -> DataFrame:
+    """For each candidate allowance for lateness, the readings that a live feed would refuse, and their meters."""
+    names = {hours: f"over_{hours}_hours" for hours in allowances_hours}
+    meters = delays.groupBy("meter_id").agg(
+        F.count("*").alias("readings"),
+        *(F.count_if(F.col("lateness_seconds") > hours * HOUR_SECONDS).alias(name) for hours, name in names.items()),
+    )
+    losses = (
+        F.struct(
+            F.lit(hours).alias("allowed_hours"),
+            F.zeroifnull(F.sum(name)).alias("refused_readings"),
+            F.try_divide(F.sum(name), F.sum("readings")).alias("refused_share"),
+            F.count_if(F.col(name) > 0).alias("meters_affected"),
+        )
+        for hours, name in names.items()
+    )
+    return meters.agg(F.array(*losses).alias("losses")).select(F.inline("losses"))

@@ -31,7 +31,7 @@ def off_baseline(
     return (
         parsed.where(is_valid())
         .withColumn("hour_of_week", hour_of_week(epoch_seconds(F.col("timestamp"))))
-        .join(baseline.where((F.col("readings") >= least_readings) & (stddev > 0)), PATTERN_KEY)
+        .join(baseline.where(F.col("readings") >= least_readings), PATTERN_KEY)
         .where(is_outlier(value, mean, stddev, sigmas))
         .select(
             "meter_id",
@@ -57,7 +57,7 @@ def off_past_weeks(readings: DataFrame, sigmas: float = SIGMAS, least_history: i
             F.avg(value).over(past_weeks).alias("expected_value"),
             F.stddev_pop(value).over(past_weeks).alias("stddev_kwh"),
         )
-        .where((F.col("history_rows") >= least_history) & (stddev > 0) & is_outlier(value, mean, stddev, sigmas))
+        .where((F.col("history_rows") >= least_history) & is_outlier(value, mean, stddev, sigmas))
         .withColumn("z_score", (value - mean) / stddev)
     )
 
@@ -69,47 +69,51 @@ def clipped_baseline(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     clip inside one expression, instead of with a Spark job for each repetition.
     """
 
-    def clip(state: Column, _: Column) -> Column:
-        kept = F.filter(state["kept"], lambda value: ~is_outlier(value, state["mean"], state["stddev"], sigmas))
-        return F.when(state["has_outlier"], _clipping_state(kept, state["rounds"] + 1, sigmas)).otherwise(state)
+    def step(state: Column, _: Column) -> Column:
+        def next_state(kept: Column) -> Column:
+            shrank = F.size(kept) < F.size(state.kept)
+            return _clipping_state(kept, state.rounds + shrank.cast("int"), shrank)
+
+        return F.when(state.shrinking, let(_inliers(state.kept, sigmas), next_state)).otherwise(state)
 
     values = F.col("values")
     return (
         readings.where("is_valid")
         .groupBy(*PATTERN_KEY)
         .agg(F.collect_list("units_consumed_raw").alias("values"))
-        # Every repetition removes a value, so one step per value is always enough.
-        .withColumn("clipped", F.aggregate(values, _clipping_state(values, F.lit(0), sigmas), clip))
+        # Every repetition but the last removes a value, so one step per value is always enough.
+        .withColumn("clipped", F.aggregate(values, _clipping_state(values, F.lit(0), F.lit(True)), step))
+        .withColumn("moments", _moments(F.col("clipped.kept")))
         .select(
             *PATTERN_KEY,
             F.size(values).cast("long").alias("readings"),
             F.size("clipped.kept").cast("long").alias("kept_readings"),
             "clipped.rounds",
-            F.col("clipped.mean").alias("mean_kwh"),
-            F.col("clipped.stddev").alias("stddev_kwh"),
+            "moments.*",
         )
     )
 
 
-def _clipping_state(values: Column, rounds: Column, sigmas: float) -> Column:
-    """The values still kept, with their statistics. :func:`let` has each of these computed only once."""
+def _clipping_state(kept: Column, rounds: Column, shrinking: Column) -> Column:
+    return F.struct(kept.alias("kept"), rounds.alias("rounds"), shrinking.alias("shrinking"))
 
-    def describe(kept: Column, mean: Column, stddev: Column) -> Column:
-        extremes = F.array(F.array_min(kept), F.array_max(kept))
-        return F.struct(
-            kept.alias("kept"),
-            rounds.alias("rounds"),
-            mean.alias("mean"),
-            stddev.alias("stddev"),
-            ((stddev > 0) & F.exists(extremes, lambda end: is_outlier(end, mean, stddev, sigmas))).alias("has_outlier"),
-        )
 
-    def with_mean(kept: Column, mean: Column) -> Column:
-        squares = array_sum(F.transform(kept, lambda value: (value - mean) * (value - mean)))
-        stddev = F.when(F.array_min(kept) < F.array_max(kept), F.sqrt(squares / F.size(kept))).otherwise(0.0)
-        return let(stddev, lambda bound: describe(kept, mean, bound))
+def _inliers(values: Column, sigmas: float) -> Column:
+    def within(moments: Column) -> Column:
+        return F.filter(values, lambda value: ~is_outlier(value, moments.mean_kwh, moments.stddev_kwh, sigmas))
+
+    return let(_moments(values), within)
+
+
+def _moments(values: Column) -> Column:
+    """An array's mean and population standard deviation, which is exactly zero if all values are equal."""
+
+    def with_stddev(mean: Column) -> Column:
+        squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))
+        stddev = F.when(F.array_min(values) < F.array_max(values), F.sqrt(squares / F.size(values))).otherwise(0.0)
+        return F.struct(mean.alias("mean_kwh"), stddev.alias("stddev_kwh"))
 
-    return let(values, lambda kept: let(F.try_divide(array_sum(kept), F.size(kept)), lambda mean: with_mean(kept, mean)))
+    return let(F.try_divide(array_sum(values), F.size(values)), with_stddev)
 
 
 def sustained_drops(

@@ -1,12 +1,14 @@
 """Monthly figures per household, for invoices, corrections and comparisons with neighbours."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import DAY_HOURS, month_start, month_text
-from wattloom.functions.numbers import rounded, sum_where, total_of
+from wattloom.functions.numbers import rounded, sum_where
+from wattloom.functions.vectors import elementwise, per_clock_hour
 from wattloom.operators.households import with_household
 from wattloom.operators.ranking import cumulative_counts, value_at
 from wattloom.sources.scratch import materialize
@@ -15,42 +17,39 @@ from wattloom.sources.scratch import materialize
 DAY_BAND = range(6, 18)
 PEAK_BAND = range(18, 22)
 
-HOUR_COLUMNS = [f"hour_{hour}" for hour in range(DAY_HOURS)]
-
 
 def invoice_figures(readings: DataFrame, day_band: range = DAY_BAND, peak_band: range = PEAK_BAND) -> DataFrame:
     """Each household's monthly energy by time-of-use band, its highest hourly demand and the estimated part.
 
-    A day's 24 hourly sums travel as the columns of one row, so only days are shuffled, not hours.
+    A day's 24 hourly sums travel together in one row, so only days are shuffled, not hours.
     """
-    kwh, is_estimated = F.col("units_consumed"), ~F.col("is_valid")
-    additive = [*HOUR_COLUMNS, "estimated_kwh", "estimated_readings"]
+    is_estimated = ~F.col("is_valid")
     meter_days = materialize(
         readings.withColumn("hour", F.hour("timestamp"))
         .groupBy("household_id", "meter_id", F.to_date("timestamp").alias("date"))
         .agg(
-            *(sum_where(F.col("hour") == hour, kwh).alias(name) for hour, name in enumerate(HOUR_COLUMNS)),
-            sum_where(is_estimated, kwh).alias("estimated_kwh"),
+            per_clock_hour("sum", "units_consumed").alias("hours"),
+            sum_where(is_estimated, F.col("units_consumed")).alias("estimated_kwh"),
             F.count_if(is_estimated).alias("estimated_readings"),
         )
     ).withColumn("month", month_text(F.col("date")))
 
-    def band_total(hours) -> Column:
-        return F.sum(total_of([F.lit(0.0), *(F.col(HOUR_COLUMNS[hour]) for hour in hours)]))
+    def band_total(band: Iterable[int]) -> Column:
+        return F.sum(F.expr(" + ".join(["0.0D", *(f"coalesce(hours[{hour}], 0)" for hour in band)])))
 
     night_band = [hour for hour in range(DAY_HOURS) if hour not in day_band and hour not in peak_band]
+    estimates = [F.sum(name).alias(name) for name in ("estimated_kwh", "estimated_readings")]
     energy = (
         meter_days.groupBy("household_id", "month", "date")
-        .agg(*(F.sum(name).alias(name) for name in additive))
+        .agg(elementwise("sum", "hours").alias("hours"), *estimates)
         .groupBy("household_id", "month")
         .agg(
             band_total(range(DAY_HOURS)).alias("total_kwh"),
             band_total(day_band).alias("day_kwh"),
             band_total(peak_band).alias("peak_kwh"),
             band_total(night_band).alias("night_kwh"),
-            F.sum("estimated_kwh").alias("estimated_kwh"),
-            F.sum("estimated_readings").alias("estimated_readings"),
-            F.max(F.greatest(*HOUR_COLUMNS)).alias("max_hour_kwh"),
+            *estimates,
+            F.max(F.array_max("hours")).alias("max_hour_kwh"),
         )
     )
     meters = meter_days.groupBy("household_id", "month").agg(F.count_distinct("meter_id").alias("meters"))
@@ -83,7 +82,7 @@ def rank_among_peers(readings: DataFrame, households: DataFrame) -> DataFrame:
         .groupBy("household_id", month_text(F.col("date")).alias("month"))
         .agg(rounded(F.avg("kwh"), 3).alias("daily_kwh"))
     )
-    usage = materialize(with_household(months, households).dropna(subset=peer_group))
+    usage = materialize(with_household(months, households, spread_by=None).dropna(subset=peer_group))
 
     size = F.col("group_size")
     distribution = cumulative_counts(usage, peer_group, "daily_kwh")

@@ -9,6 +9,11 @@ from wattloom.functions.parsing import TIME_LAYOUT, parse_number
 READING_KEY = ["meter_id", "timestamp"]
 
 
+def has_ids() -> Column:
+    """True if a row names both a meter and a household."""
+    return F.expr("meter_id <> '' AND household_id <> ''")
+
+
 def parse_readings(bronze: DataFrame) -> DataFrame:
     """Type the rows that name a meter, a household and a well-formed time, and drop the others.
 
@@ -16,7 +21,7 @@ def parse_readings(bronze: DataFrame) -> DataFrame:
     """
     time = F.col("timestamp")
     # Filtering on the layout before the cast keeps Spark from evaluating the pattern twice.
-    addressed = bronze.where((F.col("meter_id") != "") & (F.col("household_id") != "") & time.rlike(TIME_LAYOUT))
+    addressed = bronze.where(has_ids() & time.rlike(TIME_LAYOUT))
     return addressed.select(
         "meter_id",
         "household_id",
@@ -44,7 +49,7 @@ def latest_copies(parsed: DataFrame) -> DataFrame:
 
 def is_valid() -> Column:
     """True if a reading has a number that is not negative; never null."""
-    return F.coalesce(F.col("units_consumed_raw") >= 0, F.lit(False))
+    return F.expr("coalesce(units_consumed_raw >= 0, false)")
 
 
 def last_valid_value(in_time_order: WindowSpec) -> Column:

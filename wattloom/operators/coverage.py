@@ -16,9 +16,11 @@ from wattloom.functions.clock import (
     seconds_between,
 )
 from wattloom.functions.frames import next_known, previous_known
+from wattloom.functions.numbers import sum_where
 from wattloom.operators.cleaning import parse_readings
 from wattloom.operators.households import with_household
 from wattloom.operators.ranking import top_per_group
+from wattloom.sources.scratch import materialize
 
 
 def gaps(readings: DataFrame) -> DataFrame:
@@ -49,6 +51,18 @@ def fill_hours(readings: DataFrame, max_gap_hours: int = WEEK_HOURS) -> DataFram
     return readings.select(*columns, F.lit(False).alias("is_added")).union(added.select(*columns, F.lit(True)))
 
 
+def completed_days(filled: DataFrame) -> DataFrame:
+    """Each meter's daily energy after :func:`fill_hours`, split by how much of it was really measured."""
+    kwh, is_added = F.col("units_consumed"), F.col("is_added")
+    return filled.groupBy("meter_id", F.to_date("timestamp").alias("date")).agg(
+        sum_where(~is_added & ~F.col("is_imputed"), kwh).alias("measured_kwh"),
+        sum_where(~is_added & F.col("is_imputed"), kwh).alias("imputed_kwh"),
+        sum_where(is_added, kwh).alias("added_kwh"),
+        F.count_if(is_added).alias("added_hours"),
+        F.sum(kwh).alias("total_kwh"),
+    )
+
+
 def _readings_before_gaps(readings: DataFrame) -> DataFrame:
     """The readings that are followed by an empty clock hour, with ``gap_start`` and ``missing_hours``.
 
@@ -77,13 +91,13 @@ def interpolate_invalid(readings: DataFrame) -> DataFrame:
     """
     time = F.col("timestamp")
     point = F.struct(epoch_seconds(time).alias("second"), F.col("units_consumed_raw").alias("kwh"))
-    points = readings.select(
-        "meter_id", time, F.to_date(time).alias("date"), F.when(F.col("is_valid"), point).alias("point")
-    )
-
     in_day = Window.partitionBy("meter_id", "date").orderBy(time)
-    invalid = points.withColumns({"before": previous_known("point", in_day), "after": next_known("point", in_day)})
-    invalid = invalid.where(F.isnull("point"))
+    points = materialize(
+        readings.select("meter_id", time, F.when(F.col("is_valid"), point).alias("point"))
+        .withColumn("date", F.to_date(time))
+        .withColumns({"before": previous_known("point", in_day), "after": next_known("point", in_day)})
+        .where("point IS NULL OR before IS NULL OR after IS NULL")
+    )
 
     by_date = Window.partitionBy("meter_id").orderBy("date")
     other_days = (
@@ -96,6 +110,7 @@ def interpolate_invalid(readings: DataFrame) -> DataFrame:
     age = epoch_seconds(time) - before.second
     on_line = before.kwh + (after.kwh - before.kwh) * (age / (after.second - before.second))
     method = F.when(on_line.isNotNull(), "LINEAR").when(before.isNotNull(), "PREVIOUS").when(after.isNotNull(), "NEXT")
+    invalid = points.where("point IS NULL")
     return invalid.join(other_days, ["meter_id", "date"], "left").select(
         "meter_id",
         time,
@@ -152,5 +167,5 @@ def gone_silent(bronze: DataFrame, households: DataFrame, allowed_seconds: int =
         .withColumn("silent_seconds", seconds_between(F.col("last_reading"), now))
         .where(F.col("silent_seconds") > allowed_seconds)
     )
-    located = with_household(silent, households)
+    located = with_household(silent, households, spread_by=None)
     return located.select("meter_id", "household_id", "city", "last_reading", "silent_seconds")

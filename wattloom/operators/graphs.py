@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattloom.operators.skew import with_group_totals
 from wattloom.sources.scratch import materialize
 
 
@@ -20,32 +21,30 @@ def links_by_two_shared_tags(tagged: DataFrame) -> DataFrame:
     item = F.struct("item", F.lit(None).cast(tag_type).alias("tag"))
     tag = F.struct(F.lit(None).cast(item_type).alias("item"), "tag")
     memberships = materialize(tagged.select("item", "tag").distinct())
-    tag_degrees = memberships.groupBy("tag").agg(F.count("*").alias("tag_degree")).where("tag_degree > 1")
-    item_degrees = memberships.groupBy("item").agg(F.count("*").alias("item_degree")).where("item_degree > 1")
     edges = (
-        memberships.join(tag_degrees, "tag")
-        .join(item_degrees, "item")
+        with_group_totals(memberships, ["tag"], "item", "tag_degree")
+        .where("tag_degree > 1")
+        .transform(with_group_totals, ["item"], "tag", "item_degree")
+        .where("item_degree > 1")
         .select(
             F.struct(F.col("item_degree").alias("degree"), item.alias("node")).alias("a"),
             F.struct(F.col("tag_degree").alias("degree"), tag.alias("node")).alias("b"),
         )
     )
 
-    steps = _both_ways(edges)
-    walks = materialize(
+    steps = _both_ways(materialize(edges))
+    walks = (
         steps.toDF("top", "middle")
         .where("middle < top")
         .join(steps.toDF("middle", "end"), "middle")
         .where("end < top")
         .select(*(F.col(name).node.alias(name) for name in ("top", "middle", "end")))
     )
-    cycles = walks.groupBy("top", "end").agg(F.count("*").alias("ways"), F.min("middle.item").alias("hub"))
-    cycles = cycles.where("ways > 1")
+    cycles = with_group_totals(walks, ["top", "end"], "middle").where("size > 1")
 
-    # Between two items the cycle is the link. Between two tags, every item on the way is tied to one of them.
-    direct = cycles.where(F.isnull("hub")).select(F.col("top.item").alias("a"), F.col("end.item").alias("b"))
-    through_tags = cycles.where(F.isnotnull("hub")).join(walks, ["top", "end"]).select("middle.item", "hub")
-    return direct.union(through_tags).where("a <> b")
+    # Between two items the cycle is the link. Between two tags, every item on the way is tied to the lowest.
+    links = cycles.select(F.coalesce("top.item", "middle.item"), F.coalesce("end.item", "lowest.item"))
+    return links.toDF("a", "b").where("a <> b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -67,20 +66,16 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(F.array(F.struct("a", "b"), backwards)))
 
 
-def _with_lowest_neighbour(edges: DataFrame) -> DataFrame:
-    lowest = edges.groupBy("a").agg(F.least(F.min("b"), "a").alias("lowest"))
-    return edges.join(lowest, "a")
-
-
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the lowest node of its neighbourhood."""
-    return _with_lowest_neighbour(_both_ways(edges)).where("b > a").select("b", "lowest").toDF("a", "b")
+    larger = with_group_totals(_both_ways(edges), ["a"], "b").where("b > a")
+    return larger.select("b", F.least("a", "lowest")).toDF("a", "b")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the lowest of them."""
     moved = F.when(F.col("b") == F.col("lowest"), F.col("a")).otherwise(F.col("b"))
-    return _with_lowest_neighbour(edges).select(moved, "lowest").toDF("a", "b").distinct()
+    return with_group_totals(edges, ["a"], "b").select(moved, "lowest").toDF("a", "b").distinct()
 
 
 def _is_star_forest(edges: DataFrame) -> bool:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from wattloom.functions.numbers import exceeds
 from wattloom.functions.parsing import empty_to_null, is_missing, parse_number
 from wattloom.operators.ranking import top_per_group
+from wattloom.operators.skew import look_up
 
 ATTRIBUTES = ["city", "house_type", "avg_daily_consumption"]
 
@@ -21,13 +22,16 @@ def parse_households(delivered: DataFrame) -> DataFrame:
     )
 
 
-def with_household(rows: DataFrame, households: DataFrame) -> DataFrame:
+def with_household(rows: DataFrame, households: DataFrame, spread_by: str | None = "timestamp") -> DataFrame:
     """Attach city, house type and declared daily use; unlisted households get nulls.
 
-    The dimension grows with the fleet, so it carries no broadcast hint. Spark broadcasts it while its
-    measured size allows; beyond that it shuffles, and adaptive execution splits a hot household.
+    The dimension grows with the fleet, so it is broadcast only while it is small enough. Beyond that a
+    household's rows are spread by ``spread_by``; pass None if each household has only a few.
     """
-    return rows.drop(*ATTRIBUTES).join(households.select("household_id", *ATTRIBUTES), "household_id", "left")
+    listed = households.select("household_id", *ATTRIBUTES)
+    if spread_by is None:
+        return rows.drop(*ATTRIBUTES).join(listed, "household_id", "left")
+    return look_up(rows.drop(*ATTRIBUTES), listed, ["household_id"], "left", spread_by)
 
 
 def household_changes(dimension: DataFrame, updates: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import wall_clock
 from wattloom.operators.cleaning import READING_KEY, parse_readings
+from wattloom.operators.skew import look_up
 
 APPLIED_ACTIONS = ("INSERT", "UPDATE")
 
@@ -20,9 +21,9 @@ def affected_meters(delivery: DataFrame) -> DataFrame:
     return parse_readings(delivery).select("meter_id").distinct()
 
 
-def only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows that match one of ``keys``, or all rows for None."""
-    return rows if keys is None else rows.join(keys, keys.columns, "left_semi")
+def only(rows: DataFrame, keys: DataFrame | None, spread_by: str = "timestamp") -> DataFrame:
+    """The rows of some meters or households, or all rows for None."""
+    return rows if keys is None else look_up(rows, keys, keys.columns, "left_semi", spread_by)
 
 
 def merge_actions(target: DataFrame, source: DataFrame, watermark: datetime | None) -> DataFrame:

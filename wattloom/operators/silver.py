@@ -1,4 +1,11 @@
-"""From Bronze rows to Silver rows, in four depths so that a job pays only for what it uses."""
+"""From Bronze rows to Silver rows, in four depths so that a job pays only for what it uses.
+
+The ``per_meter`` argument takes an operator that treats each meter on its own. The result is the same as
+applying it afterwards, but it runs while the ordinary meters are still partitioned by meter, which saves
+it a shuffle.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,26 +29,34 @@ IMPUTED_COLUMNS = [
     "is_imputed",
 ]
 
+Operator = Callable[[DataFrame], DataFrame]
+
+
+def _unchanged(readings: DataFrame) -> DataFrame:
+    return readings
+
 
-def imputed_readings(bronze: DataFrame) -> DataFrame:
+def imputed_readings(bronze: DataFrame, per_meter: Operator = _unchanged) -> DataFrame:
     """One typed reading per meter and time, with a usable value in ``units_consumed``.
 
     An invalid reading takes the meter's latest earlier valid value and is marked ``is_imputed``.
     Before the first valid value it becomes zero and is not marked.
     """
     return map_series(
-        parse_readings(bronze), busy_meters(bronze), lambda series: _impute(series).select(*IMPUTED_COLUMNS)
+        parse_readings(bronze), busy_meters(bronze), lambda series: per_meter(_impute(series).select(*IMPUTED_COLUMNS))
     )
 
 
-def measured_readings(bronze: DataFrame, baseline_days: int = STANDARD_RULES.baseline_days) -> DataFrame:
+def measured_readings(
+    bronze: DataFrame, baseline_days: int = STANDARD_RULES.baseline_days, per_meter: Operator = _unchanged
+) -> DataFrame:
     """Imputed readings with the measures that the anomaly rules compare against their thresholds."""
-    return measure_parsed(parse_readings(bronze), busy_meters(bronze), baseline_days)
+    return measure_parsed(parse_readings(bronze), busy_meters(bronze), baseline_days, per_meter)
 
 
-def flagged_readings(bronze: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
+def flagged_readings(bronze: DataFrame, rules: Rules = STANDARD_RULES, per_meter: Operator = _unchanged) -> DataFrame:
     """Measured readings with ``is_spike``, ``is_zero_extended`` and ``is_deviation``."""
-    return anomalies.flag_anomalies(measured_readings(bronze, rules.baseline_days), rules)
+    return measured_readings(bronze, rules.baseline_days, lambda rows: per_meter(anomalies.flag_anomalies(rows, rules)))
 
 
 def silver_readings(bronze: DataFrame, households: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -53,7 +68,9 @@ def silver_readings(bronze: DataFrame, households: DataFrame, rules: Rules = STA
     return enriched.select(*schemas.column_names(schemas.SILVER))
 
 
-def measure_parsed(parsed: DataFrame, busy: list[str] | None, baseline_days: int) -> DataFrame:
+def measure_parsed(
+    parsed: DataFrame, busy: list[str] | None, baseline_days: int, per_meter: Operator = _unchanged
+) -> DataFrame:
     """:func:`measured_readings` for readings that are already typed."""
 
     def measure(series: Series) -> DataFrame:
@@ -63,6 +80,7 @@ def measure_parsed(parsed: DataFrame, busy: list[str] | None, baseline_days: int
             .transform(anomalies.measure_rolling_mean, series.lane, baseline_days * DAY_SECONDS)
             .transform(anomalies.measure_weekly_pattern)
             .select(*IMPUTED_COLUMNS, *anomalies.MEASURES)
+            .transform(per_meter)
         )
 
     return map_series(parsed, busy, measure, baseline_days * DAY_HOURS)

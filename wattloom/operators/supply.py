@@ -6,19 +6,28 @@ from pyspark.sql import functions as F
 from wattloom.functions.clock import clock_hour, plus_hours
 from wattloom.operators.graphs import connected_components, links_by_two_shared_tags
 from wattloom.operators.households import with_household
+from wattloom.operators.skew import look_up, with_group_totals
+from wattloom.sources.scratch import materialize
 
 
-def area_failures(silver: DataFrame, least_dark_meters: int = 2, least_dark_pct: int = 20) -> DataFrame:
-    """Unbroken stretches of clock hours in which enough of a city's reporting meters are in an outage."""
-    meter_hours = (
+def dark_hours(silver: DataFrame) -> DataFrame:
+    """Per meter, known city and clock hour with a reading, whether the meter was in an outage."""
+    return (
         silver.where(F.isnotnull("city"))
-        .groupBy("city", clock_hour(F.col("timestamp")).alias("hour"), "meter_id")
+        .groupBy("meter_id", "city", clock_hour(F.col("timestamp")).alias("hour"))
         .agg(F.bool_or("is_zero_extended").alias("is_dark"))
     )
+
+
+def area_failures(hours: DataFrame, least_dark_meters: int = 2, least_dark_pct: int = 20) -> DataFrame:
+    """Unbroken stretches of :func:`dark_hours` in which enough of a city's reporting meters are dark."""
+    # Dark meters are needed by name. All the others of a city and hour shrink to one count.
+    dark_meter = F.when(F.col("is_dark"), F.col("meter_id")).alias("meter_id")
+    counts = materialize(hours.groupBy("city", "hour", dark_meter).count())
     dark = F.col("dark")
     affected_hours = (
-        meter_hours.groupBy("city", "hour")
-        .agg(F.count("*").alias("reporting"), F.count_if("is_dark").alias("dark"))
+        counts.groupBy("city", "hour")
+        .agg(F.sum("count").alias("reporting"), F.count("meter_id").alias("dark"))
         .where((dark >= least_dark_meters) & (dark * 100 >= F.col("reporting") * least_dark_pct))
     )
 
@@ -26,8 +35,7 @@ def area_failures(silver: DataFrame, least_dark_meters: int = 2, least_dark_pct:
     position = F.row_number().over(Window.partitionBy("city").orderBy("hour"))
     stretches = affected_hours.withColumn("stretch", plus_hours(F.col("hour"), -position))
     return (
-        meter_hours.where("is_dark")
-        .join(stretches, ["city", "hour"])
+        look_up(counts.where(F.isnotnull("meter_id")), stretches, ["city", "hour"], "inner", "meter_id")
         .groupBy("city", "stretch")
         .agg(
             F.min("hour").alias("outage_start"),
@@ -50,10 +58,9 @@ def supply_groups(outages: DataFrame, households: DataFrame) -> DataFrame:
         "city", clock_hour(F.col("outage_start")).alias("start"), clock_hour(F.col("outage_end")).alias("end")
     )
     tagged = (
-        with_household(outages, households)
+        with_household(outages, households, "outage_start")
         .where(F.isnotnull("city"))
         .select(F.col("meter_id").alias("item"), signature.alias("tag"))
     )
     members = connected_components(links_by_two_shared_tags(tagged)).toDF("meter_id", "group_id")
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_id").select("meter_id", "group_id", "group_size")
+    return with_group_totals(members, ["group_id"], "meter_id", "group_size").select(*members.columns, "group_size")

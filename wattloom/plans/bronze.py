@@ -55,7 +55,7 @@ class Bronze(Table):
         observation = Observation()
         writer = self._writer(rows.withColumn(LOAD_COLUMN, F.lit(load_id)), observation, [F.count("*").alias("rows")])
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-        self._create_if_absent()
+        self.create_if_absent()
         self.record_load(load_id)
         log.info("appended load %s to %s: %d rows", load_id, self.path, observation.get["rows"])
         return observation.get["rows"]

@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 
 from wattloom import schemas
 from wattloom.concurrency import for_each
+from wattloom.functions.clock import month_start, month_text
+from wattloom.functions.numbers import TOLERANCE
 from wattloom.operators import rollups
 from wattloom.operators.alerts import anomaly_alerts
+from wattloom.operators.anomalies import flag_count
 from wattloom.settings import STANDARD_RULES, Rules
 from wattloom.sources.scratch import materialize
 from wattloom.sources.tables import (
@@ -98,3 +101,30 @@ def gold_summary(gold: Mapping[str, Table]) -> DataFrame:
         for name, table in gold.items()
     )
     return reduce(DataFrame.union, summaries)
+
+
+def gold_balance(silver: Table, gold: Mapping[str, Table]) -> DataFrame:
+    """Per month, the energy and the anomalies in stored Silver and in the Gold tables, and whether they agree.
+
+    They stop agreeing when a table has missed an update, or after a backfill of only some dates.
+    """
+    sources = [
+        (silver, "timestamp", {"silver_kwh": F.sum("units_consumed"), "silver_flags": F.sum(flag_count())}),
+        (gold[DAILY], "date", {"daily_kwh": F.sum("total_kwh_daily"), "daily_anomalies": F.sum("anomaly_count")}),
+        (gold[MONTHLY], "month", {"monthly_kwh": F.sum("total_kwh_monthly")}),
+        (gold[ALERTS], "timestamp", {"alerts": F.count("*")}),
+    ]
+    months = (
+        table.read()
+        .groupBy(month_start(F.col(period)).alias("month"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        for table, period, totals in sources
+    )
+    energy, anomalies = ["silver_kwh", "daily_kwh", "monthly_kwh"], ["silver_flags", "daily_anomalies", "alerts"]
+    same_energy = F.greatest(*energy) - F.least(*energy) <= TOLERANCE * F.greatest(*energy)
+    return (
+        reduce(lambda left, right: left.join(right, "month", "full"), months)
+        .fillna(0)
+        .select(month_text(F.col("month")).alias("month"), *energy, *anomalies)
+        .withColumn("is_balanced", same_energy & (F.greatest(*anomalies) == F.least(*anomalies)))
+    )

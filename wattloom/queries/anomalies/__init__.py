@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.functions.clock import HOUR_SECONDS
 from wattloom.operators import alerts, baselines, episodes, evaluation, supply
+from wattloom.operators.households import with_household
 from wattloom.operators.rollups import daily_totals
 from wattloom.operators.silver import flagged_readings, imputed_readings, measured_readings, silver_readings
 from wattloom.settings import STANDARD_RULES, Rules
@@ -24,13 +25,16 @@ def alerts_with_custom_settings(spark: SparkSession, data_dir: str, rules: Rules
 
 def outage_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per outage, with its span, its end and the energy presumably not delivered."""
-    return episodes.outages(measured_readings(Dataset(spark, data_dir).readings()))
+    return measured_readings(Dataset(spark, data_dir).readings(), per_meter=episodes.outages)
 
 
 def area_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Supply failures: the periods in which much of a city reads zero together."""
     data = Dataset(spark, data_dir)
-    return supply.area_failures(silver_readings(data.readings(), data.households()))
+    hours = flagged_readings(
+        data.readings(), per_meter=lambda rows: supply.dark_hours(with_household(rows, data.households()))
+    )
+    return supply.area_failures(hours)
 
 
 def shared_outage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def shared_outage_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each meter's normal consumption for every hour of the week."""
-    baseline = baselines.hour_of_week_baseline(flagged_readings(Dataset(spark, data_dir).readings()))
+    baseline = flagged_readings(Dataset(spark, data_dir).readings(), per_meter=baselines.hour_of_week_baseline)
     table = Table(spark, f"{output_dir or scratch_folder(spark)}/weekly_baseline", baseline.schema)
     table.replace(baseline)
     return table.read()
@@ -48,12 +52,12 @@ def weekly_baseline(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def clipped_weekly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour-of-week baselines that anomalies don't distort."""
-    return baselines.clipped_baseline(imputed_readings(Dataset(spark, data_dir).readings()))
+    return imputed_readings(Dataset(spark, data_dir).readings(), per_meter=baselines.clipped_baseline)
 
 
 def deviations_from_past_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings that depart from the same hour in earlier weeks."""
-    return baselines.off_past_weeks(imputed_readings(Dataset(spark, data_dir).readings()))
+    return imputed_readings(Dataset(spark, data_dir).readings(), per_meter=baselines.off_past_weeks)
 
 
 def sustained_consumption_drops(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +79,7 @@ def alert_dashboard_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_alerting_meters(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
     """The meters with the most severe alerts in each city and month, for field crews."""
     data = Dataset(spark, data_dir)
-    return alerts.worst_meters(_alerts(data), data.households(), count)
+    return alerts.worst_meters(silver_readings(data.readings(), data.households()), count)
 
 
 def detection_recall(spark: SparkSession, data_dir: str) -> DataFrame:

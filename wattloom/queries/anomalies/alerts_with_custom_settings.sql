@@ -19,5 +19,6 @@ WITH measured AS (
     WHERE anomaly_type IS NOT NULL
 )
 SELECT *,
-    CASE WHEN abs(deviation_pct) >= 300 THEN 'HIGH' WHEN abs(deviation_pct) >= 100 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+    CASE WHEN abs(deviation_pct) >= 300 THEN 'HIGH' WHEN abs(deviation_pct) >= 100 THEN 'MEDIUM'
+        ELSE 'LOW' END AS severity
 FROM sized

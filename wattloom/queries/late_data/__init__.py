@@ -11,8 +11,8 @@ from wattloom.operators.alerts import alert_changes, anomaly_alerts
 from wattloom.operators.billing import restatements
 from wattloom.operators.late_data import affected_meters, only
 from wattloom.operators.silver import flagged_readings, imputed_readings, silver_readings
-from wattloom.plans.gold import DAILY, MONTHLY, gold_table
-from wattloom.plans.incremental import backfill_daily, load_new_files, update_gold, update_silver
+from wattloom.plans.gold import DAILY, MONTHLY, TRENDS, build_gold, gold_table
+from wattloom.plans.incremental import backfill_daily, load_new_files, restate_households, update_gold, update_silver
 from wattloom.plans.lake import Lake
 from wattloom.plans.merges import CurrentReadings, HouseholdRegister, watermark_of
 from wattloom.plans.refresh import refresh
@@ -114,3 +114,13 @@ def household_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
     register.start_with(data.households())
     register.merge(data.table("household_updates"))
     return register.table.read().drop("update_id")
+
+
+def gold_apply_household_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Carry the household updates into stored Silver and Gold; returns the trends table."""
+    data, lake = Dataset(spark, data_dir), Lake(spark, output_dir or scratch_folder(spark))
+    lake.silver.replace(silver_readings(data.readings(), data.households()))
+    build_gold(lake.silver, lake.gold)
+    households = household_upsert(spark, data_dir, lake.root)
+    restate_households(lake, households, households.where(F.col("action") != "KEPT"))
+    return lake.gold[TRENDS].read()

@@ -47,8 +47,8 @@ def silver_clean(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def gold_hourly_consumption(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish mean, least, greatest and total consumption per meter and hour."""
-    readings = imputed_readings(Dataset(spark, data_dir).readings())
-    return _publish(gold.HOURLY, rollups.hourly_consumption(readings), output_dir)
+    hours = imputed_readings(Dataset(spark, data_dir).readings(), per_meter=rollups.hourly_consumption)
+    return _publish(gold.HOURLY, hours, output_dir)
 
 
 def gold_daily_consumption(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -66,7 +66,7 @@ def gold_monthly_consumption(spark: SparkSession, data_dir: str, output_dir: str
 def gold_consumption_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish daily consumption with its seven-day moving average and each meter's city and house type."""
     data = Dataset(spark, data_dir)
-    days = with_household(rollups.meter_days(flagged_readings(data.readings())), data.households())
+    days = with_household(rollups.meter_days(flagged_readings(data.readings())), data.households(), "date")
     return _publish(gold.TRENDS, rollups.consumption_trends(days), output_dir)
 
 
@@ -83,6 +83,12 @@ def gold_publish_tables(spark: SparkSession, data_dir: str, output_dir: str | No
     return gold.gold_summary(_lake_with_gold(spark, data_dir, output_dir).gold)
 
 
+def layer_balance_check(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check month by month that stored Silver and Gold hold the same energy and the same anomalies."""
+    lake = _lake_with_gold(spark, data_dir, output_dir)
+    return gold.gold_balance(lake.silver, lake.gold)
+
+
 def export_gold_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the five stored Gold tables as CSV reports, and describe each as it reads back."""
     lake = _lake_with_gold(spark, data_dir, output_dir)

@@ -15,5 +15,6 @@ WITH raised AS (
     WHERE anomaly_type IS NOT NULL
 )
 SELECT *,
-    CASE WHEN abs(deviation_pct) >= 200 THEN 'HIGH' WHEN abs(deviation_pct) >= 75 THEN 'MEDIUM' ELSE 'LOW' END AS severity
+    CASE WHEN abs(deviation_pct) >= 200 THEN 'HIGH' WHEN abs(deviation_pct) >= 75 THEN 'MEDIUM'
+        ELSE 'LOW' END AS severity
 FROM sized

@@ -1,5 +1,6 @@
 WITH week_ago AS (
-    SELECT * FROM meter_readings WHERE ingestion_time <= (SELECT max(ingestion_time) - INTERVAL 7 DAY FROM meter_readings)
+    SELECT * FROM meter_readings
+    WHERE ingestion_time <= (SELECT max(ingestion_time) - INTERVAL 7 DAY FROM meter_readings)
 )
 SELECT 1 AS version, * FROM {gold_publish_tables over week_ago}
 UNION ALL SELECT 2, * FROM {gold_publish_tables}

@@ -18,13 +18,16 @@ def billing_determinants(
 def city_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's hourly load curve."""
     data = Dataset(spark, data_dir)
-    return demand.city_load(with_household(imputed_readings(data.readings()), data.households()))
+    hours = imputed_readings(
+        data.readings(), per_meter=lambda rows: demand.meter_hours(with_household(rows, data.households()), "city")
+    )
+    return demand.city_load(hours)
 
 
 def coincident_peak_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's monthly peak hour, and what every household contributed to it."""
     data = Dataset(spark, data_dir)
-    return demand.peak_shares(with_household(imputed_readings(data.readings()), data.households()))
+    return demand.peak_shares(imputed_readings(data.readings()), data.households())
 
 
 def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +37,7 @@ def load_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_load_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each meter's monthly peak demand and load factor, for sizing its connection."""
-    return demand.load_factors(imputed_readings(Dataset(spark, data_dir).readings()))
+    return imputed_readings(Dataset(spark, data_dir).readings(), per_meter=demand.load_factors)
 
 
 def typical_day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,11 @@ def approx_lateness_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.lateness_quantiles(arrival_lateness(spark, data_dir))
 
 
+def watermark_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a watermark of six hours up to two weeks would have cost in refused readings."""
+    return audit.watermark_losses(arrival_lateness(spark, data_dir))
+
+
 def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of valid readings per house type and month, for setting plausible limits."""
     data = Dataset(spark, data_dir)
@@ -74,22 +79,28 @@ def household_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_household_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which household each meter was booked to, and when."""
-    return episodes.household_periods(imputed_readings(Dataset(spark, data_dir).readings()))
+    return imputed_readings(Dataset(spark, data_dir).readings(), per_meter=episodes.household_periods)
 
 
 def fill_missing_hours(spark: SparkSession, data_dir: str, max_gap_hours: int = WEEK_HOURS) -> DataFrame:
     """Each meter's readings, completed by forward-filled ones for the hours in which nothing arrived."""
-    return coverage.fill_hours(imputed_readings(Dataset(spark, data_dir).readings()), max_gap_hours)
+    bronze = Dataset(spark, data_dir).readings()
+    return imputed_readings(bronze, per_meter=lambda readings: coverage.fill_hours(readings, max_gap_hours))
+
+
+def gap_filled_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals that don't sag where hours are missing, split into measured, imputed and added energy."""
+    return coverage.completed_days(fill_missing_hours(spark, data_dir))
 
 
 def impute_by_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid readings estimated from both neighbours, beside their forward fill and its age."""
-    return coverage.interpolate_invalid(imputed_readings(Dataset(spark, data_dir).readings()))
+    return imputed_readings(Dataset(spark, data_dir).readings(), per_meter=coverage.interpolate_invalid)
 
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours for which a meter delivered nothing, so that they can be requested again."""
-    return coverage.gaps(imputed_readings(Dataset(spark, data_dir).readings()))
+    return imputed_readings(Dataset(spark, data_dir).readings(), per_meter=coverage.gaps)
 
 
 def meter_completeness(
@@ -107,4 +118,5 @@ def silent_meters(spark: SparkSession, data_dir: str, allowed_seconds: int = DAY
 
 def stuck_meter_runs(spark: SparkSession, data_dir: str, least_run: int = 6) -> DataFrame:
     """Sensors that keep reporting the same non-zero value."""
-    return episodes.stuck_runs(imputed_readings(Dataset(spark, data_dir).readings()), least_run)
+    bronze = Dataset(spark, data_dir).readings()
+    return imputed_readings(bronze, per_meter=lambda readings: episodes.stuck_runs(readings, least_run))

@@ -1,5 +1,6 @@
 WITH readings AS (
-    SELECT *, timestamp::DATE AS date FROM {imputed_readings} WHERE timestamp::DATE BETWEEN '2023-12-25' AND '2024-03-03'
+    SELECT *, timestamp::DATE AS date FROM {imputed_readings}
+    WHERE timestamp::DATE BETWEEN '2023-12-25' AND '2024-03-03'
 ), calendar AS (
     SELECT meter_id, unnest(generate_series(min(date), DATE '2024-03-03', INTERVAL 1 DAY))::DATE AS date
     FROM readings

@@ -12,10 +12,14 @@ DELTA_SETTINGS = {
 
 
 def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
-    """Settings for one machine, where files are cheap to open and inputs are small."""
+    """Settings for one machine, where files are cheap to open and planning is a large part of a job."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",

@@ -54,6 +54,11 @@ class Table:
         """Note that the table now reflects one more load."""
         self.journal.record(LOAD + load_id)
 
+    def create_if_absent(self) -> None:
+        """Start as an empty table, to be filled piece by piece, unless there is one."""
+        if not self.is_complete:
+            self._mark_complete()
+
     def read(self) -> DataFrame:
         """All rows."""
         return self._scan().select(*self.schema.names)
@@ -79,8 +84,8 @@ class Table:
             raise FileNotFoundError(f"there is no completely written table at {self.path}")
         reader = self.spark.read.format(self.format)
         if self.format != "delta":
-            hidden = [StructField(name, StringType()) for name in self.partition_columns if name not in self.schema.names]
-            reader = reader.schema(StructType([*self.schema, *hidden]))
+            hidden = [name for name in self.partition_columns if name not in self.schema.names]
+            reader = reader.schema(StructType([*self.schema, *(StructField(name, StringType()) for name in hidden)]))
         return reader.load(self.path)
 
     def _writer(self, rows: DataFrame, observation: Observation, metrics: Sequence[Column]) -> DataFrameWriter:
@@ -93,10 +98,6 @@ class Table:
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows
 
-    def _create_if_absent(self) -> None:
-        if not self.is_complete:
-            self._mark_complete()
-
     def _mark_complete(self, **facts: Any) -> None:
         self.journal.record(COMPLETE, **facts)
 
@@ -148,14 +149,14 @@ class PartitionedTable(Table, ABC):
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         for name in set(partitions).intersection(self.partitions()).difference(observation.get["written"]):
             self._empty_partition(name)
-        self._create_if_absent()
+        self.create_if_absent()
 
     def revise(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions by ``change`` of them, losing nothing if the job is stopped.
 
         The partitions are copied aside first. :meth:`recover` puts them back after a stop.
         """
-        self._create_if_absent()
+        self.create_if_absent()
         self.recover()
         backup = self._backup()
         backup.replace(self.read_partitions(partitions), partitions=list(partitions))
@@ -173,7 +174,7 @@ class PartitionedTable(Table, ABC):
     def upsert(self, changes: DataFrame, keys: list[str]) -> None:
         """Insert the rows of ``changes``, one per key, in place of stored rows with the same keys."""
         changes = changes.select(*self.schema.names)
-        self._create_if_absent()
+        self.create_if_absent()
         if partitions := self.partitions_of(changes):
             self.revise(partitions, lambda stored: stored.join(changes, keys, "left_anti").unionByName(changes))
 
@@ -188,7 +189,8 @@ class PartitionedTable(Table, ABC):
 
     def _empty_partition(self, name: str) -> None:
         column = self.partition_columns[0]
-        nothing = self.spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema))
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        nothing = self.spark.range(0).select(*nulls)
         if self.format == "delta":
             writer = self._with_partition(nothing).write.option("replaceWhere", f"{column} = '{name}'")
             writer.save(self.path, self.format, "overwrite")

@@ -66,6 +66,7 @@ class RecentFeed:
             watermark = datetime.fromisoformat(newest) - timedelta(seconds=ALLOWED_LATENESS_SECONDS)
             open_from = (watermark - self.reach).date()
             is_needed = F.col("timestamp") >= wall_clock(open_from - self.history)
-            accepted, expired = previous.read().unionByName(accepted).where(is_needed), previous.read().where(~is_needed)
+            held = previous.read()
+            accepted, expired = held.unionByName(accepted).where(is_needed), held.where(~is_needed)
         current.replace(first_arrivals(accepted), [F.max("timestamp").cast("string").alias("newest")])
         return Recent(current.read(), open_from, expired)
