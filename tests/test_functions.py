@@ -24,7 +24,7 @@ def test_numbers_may_have_a_sign_an_exponent_and_spaces(spark):
 
 
 def test_other_text_has_no_number(spark):
-    junk = [None, "", " ", ".", "-", "e5", "0,4", "3 kWh"]
+    junk = [None, "", " ", ".", "-", "e5", "1e", "1 2", "+-1", "1.2.3", "0,4", "3 kWh"]
     castable = ["NaN", "inf", "Infinity", "1e999", "1d", "0x1p3", "1\n", "\t1"]
     assert set(applied(spark, parsing.parse_number, junk + castable)) == {None}
 

@@ -51,8 +51,8 @@ def hour_number(seconds: Column) -> Column:
 
 
 def clock_hour(time: Column) -> Column:
-    """The start of the clock hour that a time falls into."""
-    return plus_hours(wall_clock(EPOCH), hour_number(epoch_seconds(time)))
+    """The start of the clock hour that a time falls into. Spark allows one such window per projection."""
+    return F.window(time, "1 hour").start
 
 
 def hour_of_week(seconds: Column) -> Column:

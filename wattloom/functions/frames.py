@@ -38,27 +38,20 @@ def next_known(name: str, ordered: WindowSpec) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(ordered)
 
 
-def trailing_count(ordered: WindowSpec, span: int) -> Column:
-    """The number of rows whose ordering value is 1 to ``span`` below the current row's."""
-    return _trailing(F.count("*"), ordered, span)
+def trailing_sum_and_count(value: Column, ordered: WindowSpec, span: int) -> tuple[Column, Column]:
+    """The sum and the number of the rows whose ordering value is 1 to ``span`` below the current row's.
 
+    Each is the difference of two running totals. Every magnitude has running sums of its own, so neither
+    a long history nor one absurd reading that has left the range eats into the precision.
+    """
+    until_now, until_start = (ordered.rangeBetween(Window.unboundedPreceding, end) for end in (-1, -span - 1))
+    zero = F.lit(0)
 
-def trailing_sum(value: Column, ordered: WindowSpec, span: int) -> Column:
-    """The sum over the rows whose ordering value is 1 to ``span`` below the current row's.
+    def trailing(aggregate: Column) -> Column:
+        return F.coalesce(aggregate.over(until_now), zero) - F.coalesce(aggregate.over(until_start), zero)
 
-    It is the difference of two running sums. Each magnitude has running sums of its own, so neither a
-    long history nor one absurd reading that has left the range eats into the precision.
-    """
     parts = []
     for step in EXACT_STEPS:
         parts.append(F.rint(value / step) * step)
         value = value - parts[-1]
-    return total_of(_trailing(F.sum(part), ordered, span) for part in [*parts, value])
-
-
-def _trailing(aggregate: Column, ordered: WindowSpec, span: int) -> Column:
-    until_now, until_start = (
-        F.coalesce(aggregate.over(ordered.rangeBetween(Window.unboundedPreceding, end)), F.lit(0))
-        for end in (-1, -span - 1)
-    )
-    return until_now - until_start
+    return total_of(trailing(F.sum(part)) for part in [*parts, value]), trailing(F.count("*"))

@@ -5,9 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts also accept forms such as "2024-1-5T07", "1d" and "0x1p3", so the layout is checked first.
-TIME_LAYOUT = r"^(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-NUMBER_LAYOUT = r"^ *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
+# Spark's casts also accept forms such as "2024-1-5T07", "NaN", "1d" and "0x1p3", so the text is checked first.
+TIME_LAYOUT = r"^(?!0000)\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d\z"
+NOT_DECIMAL = r"[^0-9.eE +-]"
 QUOTED_FIELD = r'(?<![^,])(?:"[^"]*+")++(?![^,])'
 
 
@@ -32,7 +32,7 @@ def parse_number(text: Column) -> Column:
     Adding zero turns a negative zero into a plain one.
     """
     value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER_LAYOUT) & (F.abs(value) < math.inf), value + 0.0)
+    return F.when(~text.rlike(NOT_DECIMAL) & (F.abs(value) < math.inf), value + 0.0)
 
 
 def field_count(line: Column) -> Column:

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattloom.functions.frames import next_known, previous_known, throughout, trailing_count, trailing_sum
+from wattloom.functions.frames import next_known, previous_known, trailing_sum_and_count
 from wattloom.functions.numbers import exceeds, is_outlier, total_of
 from wattloom.settings import Rules
 
@@ -19,28 +19,20 @@ MEASURES = ["zero_run_length", "rolling_avg_7d", "history_rows", "pattern_mean",
 def measure_zero_runs(rows: DataFrame, in_slice: WindowSpec) -> DataFrame:
     """Add ``zero_run_length``: the length of the run of zeros a reading is in, 0 if it isn't zero.
 
-    A run is counted in readings, so time gaps don't end it.
+    A run is counted in readings, so time gaps don't end it. It lies between the ``position`` of the
+    nearest non-zero readings on either side.
     """
-    is_zero = F.col("units_consumed") == 0
-    rows = rows.withColumns(
-        {
-            "live_position": F.when(~is_zero, F.row_number().over(in_slice)),
-            "slice_size": F.count("*").over(throughout(in_slice)),
-        }
+    previous_live = F.coalesce(previous_known("live_position", in_slice), F.expr("-zeros_before"))
+    next_live = F.coalesce(next_known("live_position", in_slice), F.expr("slice_size + zeros_after + 1"))
+    return rows.withColumn("live_position", F.expr("if(units_consumed = 0, NULL, position)")).withColumn(
+        "zero_run_length", F.when(F.isnull("live_position"), next_live - previous_live - 1).otherwise(0)
     )
-    previous_live = F.coalesce(previous_known("live_position", in_slice), -F.col("zeros_before"))
-    next_live = F.coalesce(next_known("live_position", in_slice), F.col("slice_size") + F.col("zeros_after") + 1)
-    return rows.withColumn("zero_run_length", F.when(is_zero, next_live - previous_live - 1).otherwise(0))
 
 
 def measure_rolling_mean(rows: DataFrame, in_lane: WindowSpec, seconds: int) -> DataFrame:
     """Add ``rolling_avg_7d`` and ``history_rows`` over the readings 1 to ``seconds`` seconds earlier."""
-    rows = rows.withColumns(
-        {
-            "history_kwh": trailing_sum(F.col("units_consumed"), in_lane, seconds) + F.col("between_kwh"),
-            "history_rows": trailing_count(in_lane, seconds) + F.col("between_rows"),
-        }
-    )
+    kwh, count = trailing_sum_and_count(F.col("units_consumed"), in_lane, seconds)
+    rows = rows.withColumns({"history_kwh": kwh + F.col("between_kwh"), "history_rows": count + F.col("between_rows")})
     return rows.withColumn("rolling_avg_7d", F.try_divide("history_kwh", "history_rows"))
 
 

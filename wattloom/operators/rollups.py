@@ -37,16 +37,21 @@ def meter_days(flagged: DataFrame, attributes: tuple[str, ...] = ()) -> DataFram
     ``peak_hour`` is the hour of the meter's largest reading of the date over all its households; the
     earliest wins ties. ``attributes`` names household columns to carry along.
     """
-    peak = F.struct("units_consumed", (-F.hour("timestamp")).alias("earliness"))
-    days = flagged.groupBy("meter_id", F.to_date("timestamp").alias("date"), "household_id", *attributes).agg(
-        F.sum("units_consumed").alias("total_kwh_daily"),
-        F.avg("units_consumed").alias("avg_hourly_kwh"),
-        F.sum(flag_count()).alias("anomaly_count"),
-        F.max(peak).alias("peak"),
-        F.max("timestamp").alias("last_reading"),
+    days = (
+        flagged.withColumn("hour", F.hour("timestamp"))
+        .groupBy("meter_id", F.to_date("timestamp").alias("date"), "household_id", *attributes)
+        .agg(
+            F.sum("units_consumed").alias("total_kwh_daily"),
+            F.avg("units_consumed").alias("avg_hourly_kwh"),
+            F.sum(flag_count()).alias("anomaly_count"),
+            F.max("timestamp").alias("last_reading"),
+            per_clock_hour("max", "units_consumed").alias("hourly_peaks"),
+        )
     )
-    peak_of_day = F.max("peak").over(Window.partitionBy("meter_id", "date"))
-    return days.withColumn("peak_hour", -peak_of_day.earliness).drop("peak")
+    largest = F.array_max("hourly_peaks")
+    peak = F.struct(-largest, (F.array_position("hourly_peaks", largest) - 1).cast("int").alias("hour"))
+    peak_of_day = F.min(peak).over(Window.partitionBy("meter_id", "date"))
+    return days.withColumn("peak_hour", peak_of_day.hour).drop("hourly_peaks")
 
 
 def daily_consumption(days: DataFrame) -> DataFrame:

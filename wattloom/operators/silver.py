@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wattloom import schemas
 from wattloom.functions.clock import DAY_HOURS, DAY_SECONDS
+from wattloom.functions.frames import throughout
 from wattloom.operators import anomalies
 from wattloom.operators.cleaning import is_valid, last_valid_value, parse_readings
 from wattloom.operators.households import with_household
@@ -87,9 +88,14 @@ def measure_parsed(
 
 
 def _impute(series: Series) -> DataFrame:
+    """Fill invalid values. The same pass numbers the slice's rows; Spark drops that where nothing uses it."""
+    in_slice = series.slice
     rows = series.rows.withColumns(
-        {"is_valid": is_valid(), "fill": F.coalesce(last_valid_value(series.slice), "carried_kwh")}
-    )
-    return rows.withColumns(
-        {"units_consumed": F.coalesce("fill", F.lit(0.0)), "is_imputed": ~F.col("is_valid") & F.isnotnull("fill")}
+        {
+            "is_valid": is_valid(),
+            "fill": F.coalesce(last_valid_value(in_slice), "carried_kwh"),
+            "position": F.row_number().over(in_slice),
+            "slice_size": F.count("*").over(throughout(in_slice)),
+        }
     )
+    return rows.selectExpr("*", "coalesce(fill, 0) AS units_consumed", "NOT is_valid AND isnotnull(fill) AS is_imputed")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import clock_hour, plus_hours
+from wattloom.functions.clock import clock_hour, epoch_seconds, hour_number, plus_hours
 from wattloom.operators.graphs import connected_components, links_by_two_shared_tags
 from wattloom.operators.households import with_household
 from wattloom.operators.skew import look_up, with_group_totals
@@ -54,9 +54,8 @@ def supply_groups(outages: DataFrame, households: DataFrame) -> DataFrame:
     Two meters are linked if at least two of their outages began and ended in the same clock hours in
     the same city. A group is everything that such links connect.
     """
-    signature = F.struct(
-        "city", clock_hour(F.col("outage_start")).alias("start"), clock_hour(F.col("outage_end")).alias("end")
-    )
+    hours = (hour_number(epoch_seconds(F.col(name))).alias(name) for name in ("outage_start", "outage_end"))
+    signature = F.struct("city", *hours)
     tagged = (
         with_household(outages, households, "outage_start")
         .where(F.isnotnull("city"))

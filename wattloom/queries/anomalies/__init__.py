@@ -7,16 +7,11 @@ from wattloom.operators import alerts, baselines, episodes, evaluation, supply
 from wattloom.operators.households import with_household
 from wattloom.operators.rollups import daily_totals
 from wattloom.operators.silver import flagged_readings, imputed_readings, measured_readings, silver_readings
-from wattloom.settings import STANDARD_RULES, Rules
+from wattloom.settings import STANDARD_RULES, STRICT_RULES, Rules
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.scratch import scratch_folder
 from wattloom.sources.tables import Table
 
-# Quieter settings: a shorter baseline with a day of warm-up, and higher thresholds throughout.
-STRICT_RULES = Rules(
-    baseline_days=3, spike_factor=4, spike_warm_up=24, zero_run=6, deviation_sigmas=2.5, high_pct=300, medium_pct=100
-)
-
 
 def alerts_with_custom_settings(spark: SparkSession, data_dir: str, rules: Rules = STRICT_RULES) -> DataFrame:
     """The alerts under retuned thresholds and severity bands."""

@@ -1,7 +1,7 @@
 """The Bronze, Silver and Gold layers: each on its own, and refreshed together."""
 
 from contextlib import suppress
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +19,7 @@ from wattloom.plans.refresh import RefreshStopped, refresh
 from wattloom.plans.reports import export_reports, read_report, report_summary
 from wattloom.plans.silver import build_silver
 from wattloom.plans.snapshots import Snapshots
+from wattloom.settings import STANDARD_RULES, STRICT_RULES
 from wattloom.sources.csv_files import read_households
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.replay import deliver_as_csv, restore_deliveries
@@ -124,11 +125,10 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: st
 
 
 def refresh_transactional_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Commit the lake as it stood a week before the last load, then as it stands; describes Gold in both versions."""
+    """Commit one refresh under the standard rules and one under stricter ones; describes Gold in both versions."""
     data, snapshots = Dataset(spark, data_dir), Snapshots(spark, output_dir or scratch_folder(spark))
-    week_ago = data.readings().agg(F.max("_ingestion_time") - timedelta(days=7)).scalar()
-    snapshots.refresh(data.readings().where(F.col("_ingestion_time") <= week_ago), data.households())
-    snapshots.refresh(data.readings(), data.households())
+    for rules in (STANDARD_RULES, STRICT_RULES):
+        snapshots.refresh(data.readings(), data.households(), rules)
     summaries = (
         gold.gold_summary(snapshots.open(version).gold).select(F.lit(version).alias("version"), "*")
         for version in snapshots.versions()

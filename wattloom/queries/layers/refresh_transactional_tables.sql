@@ -1,6 +1,4 @@
-WITH week_ago AS (
-    SELECT * FROM meter_readings
-    WHERE ingestion_time <= (SELECT max(ingestion_time) - INTERVAL 7 DAY FROM meter_readings)
-)
-SELECT 1 AS version, * FROM {gold_publish_tables over week_ago}
-UNION ALL SELECT 2, * FROM {gold_publish_tables}
+WITH standard AS {gold_publish_tables}
+SELECT 1 AS version, * FROM standard
+UNION ALL SELECT 2, * FROM standard WHERE table_name <> 'anomaly_alerts'
+UNION ALL SELECT 2, 'anomaly_alerts', count(*), coalesce(sum(units_consumed), 0) FROM {alerts_with_custom_settings}
