@@ -53,7 +53,7 @@ def with_header(lines: DataFrame) -> DataFrame:
         .groupBy("source_file")
         .agg(F.min("line_no").alias("header_no"), F.min_by("line_text", "line_no").alias("header"))
     )
-    return look_up(lines, materialize(headers), ["source_file"], "inner", "line_no")
+    return look_up(lines, materialize(headers), ["source_file"], "inner", spread_by="line_no")
 
 
 def malformed_lines(lines: DataFrame, expected_fields: int = 4) -> DataFrame:

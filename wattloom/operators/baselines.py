@@ -26,10 +26,12 @@ def hour_of_week_baseline(flagged: DataFrame) -> DataFrame:
 def off_baseline(
     parsed: DataFrame, baseline: DataFrame, sigmas: float = SIGMAS, least_readings: int = 6
 ) -> DataFrame:
-    """The valid readings, of a table or a stream, that deviate from a stored hour-of-week baseline."""
+    """The distinct valid readings that deviate from a stored hour-of-week baseline."""
     value, mean, stddev = F.col("units_consumed_raw"), F.col("mean_kwh"), F.col("stddev_kwh")
     return (
         parsed.where(is_valid())
+        .select("meter_id", "timestamp", value)
+        .distinct()
         .withColumn("hour_of_week", hour_of_week(epoch_seconds(F.col("timestamp"))))
         .join(baseline.where(F.col("readings") >= least_readings), PATTERN_KEY)
         .where(is_outlier(value, mean, stddev, sigmas))

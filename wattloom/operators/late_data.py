@@ -21,9 +21,9 @@ def affected_meters(delivery: DataFrame) -> DataFrame:
     return parse_readings(delivery).select("meter_id").distinct()
 
 
-def only(rows: DataFrame, keys: DataFrame | None, spread_by: str = "timestamp") -> DataFrame:
+def only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     """The rows of some meters or households, or all rows for None."""
-    return rows if keys is None else look_up(rows, keys, keys.columns, "left_semi", spread_by)
+    return rows if keys is None else look_up(rows, keys, keys.columns, "left_semi")
 
 
 def merge_actions(target: DataFrame, source: DataFrame, watermark: datetime | None) -> DataFrame:

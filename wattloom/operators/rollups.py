@@ -9,6 +9,7 @@ from wattloom import schemas
 from wattloom.functions.clock import DAY_HOURS, HOUR_SECONDS, month_text
 from wattloom.functions.frames import throughout
 from wattloom.functions.numbers import rounded
+from wattloom.functions.vectors import per_clock_hour
 from wattloom.operators.anomalies import flag_count
 from wattloom.settings import UTC_OFFSET
 

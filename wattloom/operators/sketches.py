@@ -42,10 +42,11 @@ def active_meters(parsed: DataFrame, households: DataFrame, trailing_days: int =
     Each day is sketched once and its sketch is merged into the following days. A merged theta sketch
     depends only on the set of meters, so repeated rows and their order change nothing.
     """
+    meter_days = parsed.groupBy("meter_id", "household_id", F.to_date("timestamp").alias("date")).count()
     days = (
-        with_household(parsed, households)
-        .groupBy("city", F.to_date("timestamp").alias("date"))
-        .agg(F.count("*").alias("readings"), F.theta_sketch_agg("meter_id", DISTINCT_SKETCH_BITS).alias("meters"))
+        with_household(meter_days, households, spread_by="date")
+        .groupBy("city", "date")
+        .agg(F.sum("count").alias("readings"), F.theta_sketch_agg("meter_id", DISTINCT_SKETCH_BITS).alias("meters"))
     )
 
     def distinct(sketches: Column) -> Column:

@@ -14,16 +14,19 @@ LOOKUP_SALTS = 16
 GROUP_SALTS = 1_024
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str) -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str | None = None) -> DataFrame:
     """Join many rows per key to a table with one row per key, as an inner, left, semi or anti join.
 
     The lookup table is broadcast if its size is within ``spark.sql.autoBroadcastJoinThreshold``. Beyond
-    that both sides are shuffled, and each key's rows are spread by their ``spread_by`` column.
+    that both sides are shuffled, and each key's rows are spread by the partition they come from, which
+    separates even identical copies. If they differ in a column, name it in ``spread_by``: Spark can then
+    still move later filters ahead of the join.
     """
     if _fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    salt = _salt(F.col(spread_by) if spread_by else F.spark_partition_id(), LOOKUP_SALTS)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return rows.withColumn("salt", _salt(spread_by, LOOKUP_SALTS)).join(copies, [*keys, "salt"], how).drop("salt")
+    return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
 
 
 def with_group_totals(rows: DataFrame, keys: list[str], member: str, size: str = "size") -> DataFrame:
@@ -38,7 +41,7 @@ def with_group_totals(rows: DataFrame, keys: list[str], member: str, size: str =
     return salted.drop("lowest").join(totals, [*keys, "salt"]).drop("salt")
 
 
-def _salt(column: str, salts: int) -> Column:
+def _salt(column: Column | str, salts: int) -> Column:
     return F.pmod(F.xxhash64(column), salts).cast("int")
 
 

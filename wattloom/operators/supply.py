@@ -35,7 +35,7 @@ def area_failures(hours: DataFrame, least_dark_meters: int = 2, least_dark_pct:
     position = F.row_number().over(Window.partitionBy("city").orderBy("hour"))
     stretches = affected_hours.withColumn("stretch", plus_hours(F.col("hour"), -position))
     return (
-        look_up(counts.where(F.isnotnull("meter_id")), stretches, ["city", "hour"], "inner", "meter_id")
+        look_up(counts.where(F.isnotnull("meter_id")), stretches, ["city", "hour"], "inner", spread_by="meter_id")
         .groupBy("city", "stretch")
         .agg(
             F.min("hour").alias("outage_start"),
@@ -57,7 +57,7 @@ def supply_groups(outages: DataFrame, households: DataFrame) -> DataFrame:
     hours = (hour_number(epoch_seconds(F.col(name))).alias(name) for name in ("outage_start", "outage_end"))
     signature = F.struct("city", *hours)
     tagged = (
-        with_household(outages, households, "outage_start")
+        with_household(outages, households, spread_by="outage_start")
         .where(F.isnotnull("city"))
         .select(F.col("meter_id").alias("item"), signature.alias("tag"))
     )

@@ -25,5 +25,5 @@ def start_deviations(
     known, so the stream holds no state that would grow for ever.
     """
     add = upsert_into(table, [*READING_KEY, "units_consumed"])
-    writer = resumable_writer(off_baseline(parse_readings(stream), baseline), checkpoint, every)
-    return writer.foreachBatch(lambda batch, batch_id: add(batch.distinct(), batch_id)).start()
+    writer = resumable_writer(parse_readings(stream), checkpoint, every)
+    return writer.foreachBatch(lambda batch, batch_id: add(off_baseline(batch, baseline), batch_id)).start()
