@@ -1,11 +1,13 @@
 """What is normal for a meter, and departures from it that the standard rules miss."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import epoch_seconds, hour_of_week
 from wattloom.functions.numbers import exceeds, is_outlier, population_stddev
-from wattloom.functions.vectors import array_sum, let
+from wattloom.functions.vectors import let
 from wattloom.operators.cleaning import is_valid
 from wattloom.settings import STANDARD_RULES
 
@@ -67,55 +69,53 @@ def off_past_weeks(readings: DataFrame, sigmas: float = SIGMAS, least_history: i
 def clipped_baseline(readings: DataFrame, sigmas: float = SIGMAS) -> DataFrame:
     """Hour-of-week baselines of the valid readings, with outliers removed again and again until none is left.
 
-    Readings are unique per second, so a group gains at most 3,600 values a week. That is small enough to
-    clip inside one expression, instead of with a Spark job for each repetition.
+    Equal values are counted first, and readings are unique per second, so a group gains at most 3,600
+    entries a week. That is small enough to clip inside one expression, instead of with a Spark job for each
+    repetition. What remains is always a range of values, so the fold carries only that range's summary.
     """
+    tallies = F.col("tallies")
 
     def step(state: Column, _: Column) -> Column:
-        def next_state(kept: Column) -> Column:
-            shrank = F.size(kept) < F.size(state.kept)
-            return _clipping_state(kept, state.rounds + shrank.cast("int"), shrank)
+        def is_out(kwh: Column) -> Column:
+            return is_outlier(kwh, state.mean_kwh, state.stddev_kwh, sigmas)
 
-        return F.when(state.shrinking, let(_inliers(state.kept, sigmas), next_state)).otherwise(state)
+        remaining = F.filter(tallies, lambda tally: tally.kwh.between(state.low, state.high) & ~is_out(tally.kwh))
+        clipped = let(remaining, lambda kept: _summary(kept, state.rounds + 1))
+        return F.when(is_out(state.low) | is_out(state.high), clipped).otherwise(state)
 
-    values = F.col("values")
     return (
         readings.where("is_valid")
+        .groupBy(*PATTERN_KEY, F.col("units_consumed_raw").alias("kwh"))
+        .agg(F.count("*").alias("times"))
         .groupBy(*PATTERN_KEY)
-        .agg(F.collect_list("units_consumed_raw").alias("values"))
-        # Every repetition but the last removes a value, so one step per value is always enough.
-        .withColumn("clipped", F.aggregate(values, _clipping_state(values, F.lit(0), F.lit(True)), step))
-        .withColumn("moments", _moments(F.col("clipped.kept")))
-        .select(
-            *PATTERN_KEY,
-            F.size(values).cast("long").alias("readings"),
-            F.size("clipped.kept").cast("long").alias("kept_readings"),
-            "clipped.rounds",
-            "moments.*",
-        )
+        .agg(F.sum("times").alias("readings"), F.collect_list(F.struct("kwh", "times")).alias("tallies"))
+        # Every repetition removes a value, so one step per value is always enough.
+        .withColumn("clipped", F.aggregate(tallies, _summary(tallies, F.lit(0)), step))
+        .select(*PATTERN_KEY, "readings", "clipped.*")
+        .drop("low", "high")
     )
 
 
-def _clipping_state(kept: Column, rounds: Column, shrinking: Column) -> Column:
-    return F.struct(kept.alias("kept"), rounds.alias("rounds"), shrinking.alias("shrinking"))
-
+def _summary(tallies: Column, rounds: Column) -> Column:
+    """Count, mean, spread and range of tallied values. The spread is exactly zero if there is only one value."""
+    count = F.aggregate(tallies, F.lit(0).cast("long"), lambda total, tally: total + tally.times)
 
-def _inliers(values: Column, sigmas: float) -> Column:
-    def within(moments: Column) -> Column:
-        return F.filter(values, lambda value: ~is_outlier(value, moments.mean_kwh, moments.stddev_kwh, sigmas))
+    def mean_of(term: Callable[[Column], Column]) -> Column:
+        weighted = F.aggregate(tallies, F.lit(0.0), lambda total, tally: total + term(tally.kwh) * tally.times)
+        return F.try_divide(weighted, count)
 
-    return let(_moments(values), within)
-
-
-def _moments(values: Column) -> Column:
-    """An array's mean and population standard deviation, which is exactly zero if all values are equal."""
-
-    def with_stddev(mean: Column) -> Column:
-        squares = F.aggregate(values, F.lit(0.0), lambda total, value: total + (value - mean) * (value - mean))
-        stddev = F.when(F.array_min(values) < F.array_max(values), F.sqrt(squares / F.size(values))).otherwise(0.0)
-        return F.struct(mean.alias("mean_kwh"), stddev.alias("stddev_kwh"))
+    def around(mean: Column) -> Column:
+        variance = mean_of(lambda kwh: (kwh - mean) * (kwh - mean))
+        return F.struct(
+            count.alias("kept_readings"),
+            rounds.alias("rounds"),
+            mean.alias("mean_kwh"),
+            F.when(F.size(tallies) > 1, F.sqrt(variance)).otherwise(0.0).alias("stddev_kwh"),
+            F.array_min(tallies.kwh).alias("low"),
+            F.array_max(tallies.kwh).alias("high"),
+        )
 
-    return let(F.try_divide(array_sum(values), F.size(values)), with_stddev)
+    return let(mean_of(lambda kwh: kwh), around)
 
 
 def sustained_drops(

@@ -85,8 +85,8 @@ def map_series(
     if not busy:
         return compute(_by_meter(parsed))
     is_busy = F.col("meter_id").isin(busy)
-    ordinary = compute(_by_meter(parsed.where(~is_busy)))
-    return ordinary.unionByName(compute(_by_hour(parsed.where(is_busy), baseline_hours)))
+    sliced = compute(_by_hour(parsed.where(is_busy), baseline_hours))
+    return sliced.unionByName(compute(_by_meter(parsed.where(~is_busy))))
 
 
 def _by_meter(parsed: DataFrame) -> Series:

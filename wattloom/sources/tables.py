@@ -18,6 +18,9 @@ log = logging.getLogger(__name__)
 DEFAULT_FORMAT = "parquet"
 MIN_BUCKETS = 16
 
+# With few shuffle slots several partitions would hash to one writer. Adaptive execution merges the empty slots.
+MIN_WRITE_SLOTS = 128
+
 COMPLETE = "complete"
 OBSOLETE = "obsolete"
 LOAD = "load-"
@@ -179,7 +182,8 @@ class PartitionedTable(Table, ABC):
             self.revise(partitions, lambda stored: stored.join(changes, keys, "left_anti").unionByName(changes))
 
     def _distributed(self, rows: DataFrame) -> DataFrame:
-        return self._with_partition(rows).hint("rebalance", *self.partition_columns)
+        slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_WRITE_SLOTS)
+        return self._with_partition(rows).hint("rebalance", slots, *self.partition_columns)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.partition_columns, *self.order)
