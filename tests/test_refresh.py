@@ -5,7 +5,8 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bronze, data_files, households, series, values_of
+from tests.builders import bronze, data_files, frame, households, series, values_of
+from wattloom import schemas
 from wattloom.cli import main
 from wattloom.operators import rollups
 from wattloom.plans.gold import DAILY, HOURLY, MONTHLY
@@ -74,6 +75,12 @@ def test_a_ready_made_query_stores_its_result(run, sample_dir):
     assert run(f"query silver_quality_summary --data {sample_dir}", "result") == {"total_rows": 1}
 
 
+def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
+    frame(spark, series([1, 5]), schemas.ARRIVALS).write.parquet(str(tmp_path / "arrivals"))
+    run("stream spikes", "arrivals", "lake")
+    assert values_of(spark.read.parquet(str(tmp_path / "lake/live/spikes")), "units_consumed") == [5]
+
+
 def test_a_repeated_household_is_refused_before_anything_is_written(run, tmp_path):
     (tmp_path / "households" / "second.csv").write_text(HOUSEHOLDS)
     with pytest.raises(ValueError, match="H1"):

@@ -9,8 +9,9 @@ from dataclasses import asdict, fields
 from datetime import date, datetime
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from wattloom.operators.landing import arrivals_as_bronze
 from wattloom.plans.bronze import Bronze, ingest
 from wattloom.plans.gold import DAILY, build_gold, gold_balance, gold_tables
 from wattloom.plans.incremental import backfill_daily, load_new_files
@@ -22,7 +23,11 @@ from wattloom.queries.catalog import QUERIES
 from wattloom.session import build_session, local_settings
 from wattloom.settings import Rules
 from wattloom.sources.csv_files import read_households
+from wattloom.sources.streams import stream_arrivals
 from wattloom.sources.tables import DEFAULT_FORMAT
+from wattloom.streaming.feed import feed_table, start_feed, start_late_readings
+from wattloom.streaming.layers import start_bronze, start_silver
+from wattloom.streaming.live_tables import LiveCityLoad, LiveHourlyConsumption, LiveOutages, LiveSpikes
 
 Options = argparse.Namespace
 
@@ -90,6 +95,40 @@ def _check(spark: SparkSession, options: Options) -> Any:
     return [month.asDict() for month in gold_balance(lake.silver, lake.gold).where("NOT is_balanced").collect()]
 
 
+def _stream(spark: SparkSession, options: Options) -> Any:
+    """Keep one table of a lake current from a folder of arriving Parquet files of stamped readings."""
+    lake, rules, every = Lake(spark, options.lake, options.format), _rules(options), options.every
+    stream = arrivals_as_bronze(stream_arrivals(spark, options.arrivals))
+    path, checkpoint = f"{lake.root}/live/{options.table}", f"{lake.root}/checkpoints/{options.table}"
+
+    def households() -> DataFrame:
+        if not options.households:
+            raise SystemExit(f"the {options.table} stream needs --households")
+        return read_households(spark, options.households)
+
+    match options.table:
+        case "bronze":
+            queries = [start_bronze(stream, lake.bronze, f"{lake.root}/checkpoints/landing", every)]
+        case "silver":
+            queries = [start_silver(stream, lake, households(), f"{lake.root}/checkpoints/landing", rules, every)]
+        case "feed":
+            queries = [
+                start_feed(stream, feed_table(spark, path), checkpoint, every),
+                start_late_readings(stream, f"{path}_late", f"{checkpoint}_late", every),
+            ]
+        case "hourly":
+            queries = [LiveHourlyConsumption(spark, path, checkpoint).start(stream, every)]
+        case "city_load":
+            queries = [LiveCityLoad(spark, path, checkpoint, households()).start(stream, every)]
+        case "spikes":
+            queries = [LiveSpikes(spark, path, checkpoint, rules).start(stream, every)]
+        case _:
+            queries = [LiveOutages(spark, path, checkpoint, rules).start(stream, every)]
+    for query in queries:
+        query.awaitTermination()
+    return {"table": options.table}
+
+
 def _query(spark: SparkSession, options: Options) -> Any:
     """Run a ready-made query over a folder of raw tables and store its result as Parquet."""
     QUERIES[options.name](spark, options.data).write.parquet(options.result)
@@ -133,5 +172,9 @@ def _parser() -> argparse.ArgumentParser:
     for flag in ("--first-date", "--last-date"):
         backfill.add_argument(flag, type=date.fromisoformat, required=True)
     command("check", _check, "lake")
+    stream = command("stream", _stream, "arrivals", "lake", with_rules=True)
+    stream.add_argument("table", choices=["bronze", "silver", "feed", "hourly", "city_load", "spikes", "outages"])
+    stream.add_argument("--households", metavar="PATH", help="needed for silver and city_load")
+    stream.add_argument("--every", help="an interval such as '5 minutes' (default: catch up and end)")
     command("query", _query, "data", "result").add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
     return parser

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames; reading and writing tables is left to the caller."""
+"""Transformations from DataFrames to DataFrames.
+
+They publish nothing. Those that read a reduced result more than once keep it in scratch space, and so run
+Spark jobs when they are called.
+"""

@@ -21,6 +21,7 @@ MIN_BUCKETS = 16
 # With few shuffle slots several partitions would hash to one writer. Adaptive execution merges the empty slots.
 MIN_WRITE_SLOTS = 128
 
+JOURNAL = "_journal"
 COMPLETE = "complete"
 OBSOLETE = "obsolete"
 LOAD = "load-"
@@ -41,7 +42,7 @@ class Table:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.format = table_format
-        self.journal = Journal(spark, f"{path}/_journal")
+        self.journal = Journal(spark, f"{path}/{JOURNAL}")
 
     @property
     def is_complete(self) -> bool:
@@ -58,8 +59,8 @@ class Table:
         self.journal.record(LOAD + load_id)
 
     def create_if_absent(self) -> None:
-        """Start as an empty table, to be filled piece by piece, unless there is one."""
-        if not self.is_complete:
+        """Start as an empty table, to be filled piece by piece, unless the folder holds one or part of one."""
+        if not self.is_complete and set(Folder(self.spark, self.path).names()) <= {JOURNAL}:
             self._mark_complete()
 
     def read(self) -> DataFrame:
@@ -143,8 +144,8 @@ class PartitionedTable(Table, ABC):
     def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and empty those of ``partitions`` that get no row.
 
-        A new table is created. A stop during the final renames can leave some of these partitions
-        missing, so the rows must be reproducible without them; otherwise use :meth:`revise`.
+        A stop during the final renames can leave some of these partitions missing, so the rows must be
+        reproducible without them; otherwise use :meth:`revise`.
         """
         column = self.partition_columns[0]
         observation = Observation()
@@ -152,14 +153,12 @@ class PartitionedTable(Table, ABC):
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
         for name in set(partitions).intersection(self.partitions()).difference(observation.get["written"]):
             self._empty_partition(name)
-        self.create_if_absent()
 
     def revise(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions by ``change`` of them, losing nothing if the job is stopped.
 
         The partitions are copied aside first. :meth:`recover` puts them back after a stop.
         """
-        self.create_if_absent()
         self.recover()
         backup = self._backup()
         backup.replace(self.read_partitions(partitions), partitions=list(partitions))
