@@ -1,4 +1,4 @@
-"""Small hand-made inputs."""
+"""Small inputs, made up for the tests."""
 
 from collections.abc import Iterable, Sequence
 from datetime import datetime, timedelta

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.awkward_data import write_awkward_tables
+from tests.awkward_data import write_awkward_tables, write_tables
 from wattloom.operators.series import BUSY_METER_ROWS_SETTING
 from wattloom.session import build_session, local_settings
 
@@ -57,3 +57,10 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     folder = tmp_path_factory.mktemp("awkward")
     write_awkward_tables(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_tables(folder)
+    return str(folder)

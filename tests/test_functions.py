@@ -1,4 +1,4 @@
-"""Parsing, clock arithmetic and rounding."""
+"""Parsing, clock arithmetic and rounding. The malformed texts are made up for the tests."""
 
 import math
 from datetime import datetime

@@ -8,7 +8,7 @@ import pytest
 
 from tests.builders import frame
 from tests.comparison import by_sql
-from wattloom.learning import clusters, daily_forecast
+from wattloom.learning import clusters, daily_forecast, house_types
 from wattloom.learning.linear import LinearModel
 from wattloom.learning.neighbours import nearest_shapes
 from wattloom.queries import models
@@ -83,12 +83,12 @@ def test_clusters_are_tight_and_their_means_are_stored(spark, medium_dir, tmp_pa
     np.testing.assert_allclose(np.stack(stored.mean_shape), means)
 
 
-@pytest.mark.parametrize("distinct", [1, 3, 5])
+@pytest.mark.parametrize("distinct", [1, 3, 6])
 def test_repeated_shapes_still_fill_as_many_clusters_as_they_can(spark, distinct):
     points = np.full((300, 24), 1 / 24)
-    points[1:distinct, 0] += np.logspace(-1, -7, 4)[: distinct - 1]
+    points[1:distinct, 0] += np.logspace(-1, -9, 5)[: distinct - 1]
     shapes = as_shapes(spark, pd.DataFrame(points, index=map(str, range(300))))
-    assert clusters.cluster_means(shapes, clusters.fit_centres(shapes, restarts=1)).count() == distinct
+    assert clusters.cluster_means(shapes, clusters.fit_centres(shapes, restarts=1)).count() == min(distinct, 5)
 
 
 def test_the_forecast_model_beats_the_moving_average_on_later_days(spark, medium_dir, tmp_path):
@@ -139,6 +139,14 @@ def test_house_types_of_held_out_households_are_mostly_right(spark, large_dir):
     assert set(typed.predicted_type) <= set(typed.house_type[typed.usage == "TRAIN"])
 
 
+@pytest.mark.parametrize("types", [[], ["Flat"], ["Flat", "Farmhouse"]])
+def test_house_types_are_predicted_from_however_few_known_types(spark, types):
+    rows = [(name, name, "TRAIN", float(size)) for size, name in enumerate(types)] + [("new", None, "PREDICT", 5.0)]
+    examples = frame(spark, rows, "household_id string, house_type string, usage string, size double")
+    predicted = house_types.predict_types(examples.withColumns(dict.fromkeys(house_types.FEATURES, examples.size)))
+    assert predicted.where("usage = 'PREDICT'").first().predicted_type == (types[-1] if types else None)
+
+
 def test_unusual_days_match_a_singular_value_decomposition(spark, data_dir):
     hours = hours_by_sql(data_dir, ["meter_id", "date"], "sum")
     centred = (shares(hours) - shares(hours).mean()).to_numpy()

@@ -15,6 +15,7 @@ from wattloom.plans.refresh import StageFailed, refresh
 from wattloom.plans.reports import read_report
 from wattloom.plans.snapshots import Snapshots
 
+# Both files are made up for the tests, the junk line included.
 READINGS = "m,h,t,kWh\n007,H1,2024-01-01 00:00:00,1\n007,H1,2024-01-01 01:00:00,5\n007,H1,2024-01-01 02:00:00,\njunk\n"
 HOUSEHOLDS = "household_id,city,house_type,avg_daily_consumption\nH1,Aton,Flat,24\n"
 

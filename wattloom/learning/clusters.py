@@ -18,8 +18,10 @@ def fit_centres(shapes: DataFrame, clusters: int = 5, restarts: int = 4) -> Cent
 
     ``shapes`` is read many times, so it should be stored.
     """
-    if shapes.isEmpty():
-        return []
+    some_shapes = [row.shape for row in shapes.select("shape").distinct().take(clusters + 1)]
+    if len(some_shapes) <= clusters:
+        return sorted(some_shapes)
+
     points = shapes.select(array_to_vector("shape").alias("features"))
     fits = for_each(
         shapes.sparkSession, range(restarts), lambda seed: KMeans(k=clusters, seed=seed, maxIter=50).fit(points)

@@ -1,13 +1,11 @@
 """Infer a household's house type from nothing but when and how much it consumes."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import DAY_HOURS, WEEK_HOURS, is_weekend
 from wattloom.functions.numbers import sum_where
-from wattloom.learning.linear import MAX_ITERATIONS, RIDGE, as_vector
+from wattloom.learning.linear import fit_multinomial
 
 PART_HOURS = 3
 DAY_PARTS = [f"from_{start}h" for start in range(0, DAY_HOURS, PART_HOURS)]
@@ -52,14 +50,7 @@ def household_examples(readings: DataFrame, households: DataFrame, least_reading
 
 def predict_types(examples: DataFrame) -> DataFrame:
     """Fit a multinomial logistic regression to the TRAIN households, and give every household a type."""
-    rows = examples.select("household_id", "house_type", "usage", as_vector(FEATURES))
-    training = rows.where(F.col("usage") == "TRAIN")
-    indexer = StringIndexer(inputCol="house_type", outputCol="label").fit(training)
-    types = list(indexer.labels)
-    if len(types) < 2:
-        return rows.drop("features").withColumn("predicted_type", F.lit(next(iter(types), None)).cast("string"))
-
-    classifier = LogisticRegression(family="multinomial", regParam=RIDGE, maxIter=MAX_ITERATIONS)
-    predicted = F.lit(types)[F.col("prediction").cast("int")]
-    scored = classifier.fit(indexer.transform(training)).transform(rows)
-    return scored.select("household_id", "house_type", "usage", predicted.alias("predicted_type"))
+    models = fit_multinomial(examples.where(F.col("usage") == "TRAIN"), FEATURES, "house_type")
+    scored = [F.struct(model.score().alias("score"), F.lit(name).alias("name")) for name, model in models.items()]
+    predicted = F.array_max(F.array(*scored))["name"] if scored else F.lit(None).cast("string")
+    return examples.select("household_id", "house_type", "usage", predicted.alias("predicted_type"))
