@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattloom.concurrency import for_each
 from wattloom.functions.vectors import distance, elementwise, vector
+from wattloom.learning.training import for_many_passes
 
 Centres = list[Sequence[float]]
 
@@ -22,7 +23,7 @@ def fit_centres(shapes: DataFrame, clusters: int = 5, restarts: int = 4) -> Cent
     if len(some_shapes) <= clusters:
         return sorted(some_shapes)
 
-    points = shapes.select(array_to_vector("shape").alias("features"))
+    points = for_many_passes(shapes.select(array_to_vector("shape").alias("features")))
     fits = for_each(
         shapes.sparkSession, range(restarts), lambda seed: KMeans(k=clusters, seed=seed, maxIter=50).fit(points)
     )

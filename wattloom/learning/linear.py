@@ -6,11 +6,11 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StringIndexer
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.learning.training import as_vector, for_many_passes
 from wattloom.sources.tables import Table
 
 WEIGHTS = "feature string, weight double"
@@ -52,7 +52,7 @@ class LinearModel:
 
 def fit_least_squares(examples: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
     """Regress ``target`` on the features in one pass. Without any variation the model is a constant."""
-    rows = examples.select(_as_vector(features), target.alias("label"))
+    rows = examples.select(as_vector(features), target.alias("label"))
     low, high = rows.agg(F.min("label"), F.max("label")).first()
     if low == high:
         return LinearModel(low or 0.0, {})
@@ -62,11 +62,11 @@ def fit_least_squares(examples: DataFrame, features: Sequence[str], target: Colu
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], outcome: Column) -> LinearModel:
     """Fit the log-odds of a boolean ``outcome``. With only one class seen, it is the smoothed base rate."""
-    rows = examples.select(_as_vector(features), outcome.cast("double").alias("label"))
+    rows = examples.select(as_vector(features), outcome.cast("double").alias("label"))
     positives, negatives = examples.agg(F.count_if(outcome), F.count_if(~outcome)).first()
     if not positives or not negatives:
         return LinearModel(math.log((positives + 1) / (negatives + 1)), {})
-    fitted = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(rows)
+    fitted = LogisticRegression(regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(for_many_passes(rows))
     return LinearModel(fitted.intercept, dict(zip(features, fitted.coefficients.toArray().tolist())))
 
 
@@ -75,12 +75,8 @@ def fit_multinomial(examples: DataFrame, features: Sequence[str], label: str) ->
     indexer = StringIndexer(inputCol=label, outputCol="label").fit(examples)
     if len(indexer.labels) < 2:
         return dict.fromkeys(indexer.labels, LinearModel(0.0, {}))
-    rows = indexer.transform(examples).select(_as_vector(features), "label")
-    fitted = LogisticRegression(family="multinomial", regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(rows)
+    rows = indexer.transform(examples).select(as_vector(features), "label")
+    fitted = LogisticRegression(family="multinomial", regParam=RIDGE, maxIter=MAX_ITERATIONS).fit(for_many_passes(rows))
     intercepts, coefficients = fitted.interceptVector.toArray().tolist(), fitted.coefficientMatrix.toArray().tolist()
     classes = zip(indexer.labels, intercepts, coefficients)
     return {name: LinearModel(intercept, dict(zip(features, weights))) for name, intercept, weights in classes}
-
-
-def _as_vector(features: Sequence[str]) -> Column:
-    return array_to_vector(F.array(*features).cast("array<double>")).alias("features")

@@ -24,9 +24,9 @@ def measure_zero_runs(rows: DataFrame, in_slice: WindowSpec) -> DataFrame:
     """
     previous_live = F.coalesce(previous_known("live_position", in_slice), F.expr("-zeros_before"))
     next_live = F.coalesce(next_known("live_position", in_slice), F.expr("slice_size + zeros_after + 1"))
-    return rows.withColumn("live_position", F.expr("if(units_consumed = 0, NULL, position)")).withColumn(
-        "zero_run_length", F.when(F.isnull("live_position"), next_live - previous_live - 1).otherwise(0)
-    )
+    length = F.when(F.isnull("live_position"), next_live - previous_live - 1).otherwise(0)
+    live_position = F.expr("if(units_consumed = 0, NULL, position)")
+    return rows.withColumn("live_position", live_position).withColumn("zero_run_length", length)
 
 
 def measure_rolling_mean(rows: DataFrame, in_lane: WindowSpec, seconds: int) -> DataFrame:

@@ -34,6 +34,9 @@ class Series:
     * ``zeros_before`` and ``zeros_after``: the zero readings that adjoin the slice on either side;
     * ``between_kwh`` and ``between_rows``: the part of the rolling mean's range outside the row's lane.
 
+    A week before 10:20 on a Tuesday is 10:20 on the Tuesday before. Both of these 10 o'clock slices are in
+    the row's lane, where their parts are summed reading by reading; the 167 hours between them count whole.
+
     Attributes:
         rows: The readings.
         slice_keys: Columns that identify a stretch of successive readings of a meter.

@@ -1,7 +1,8 @@
 """Joins for keys of which one may hold a large share of all rows.
 
 Adaptive execution splits a hot join key only if both sides come straight from a shuffle and nothing after
-the join relies on its partitioning. Salting spreads the key in every case.
+the join relies on its partitioning. Salting spreads the key in every case, and it brings about those two
+conditions, so a share that is still too large is split further.
 """
 
 from pyspark.sql import Column, DataFrame, Window
