@@ -63,31 +63,26 @@ def gold_tables(spark: SparkSession, root: str, table_format: str = DEFAULT_FORM
     return {name: gold_table(spark, root, name, table_format) for name in GOLD}
 
 
-def build_gold(silver: Table, gold: Mapping[str, Table], rules: Rules = STANDARD_RULES) -> dict[str, int]:
-    """Replace the five Gold tables from stored Silver, and return each one's row count.
+def gold_rows(silver: DataFrame, rules: Rules = STANDARD_RULES) -> dict[str, DataFrame]:
+    """The rows of the five Gold tables that follow from stored Silver rows.
 
     Silver is scanned three times, each time for a few columns: for the hours, the alerts, and the
     meter-days that the other three tables share.
     """
-    spark, readings, loads = silver.spark, silver.read(), sorted(silver.loads)
-
-    def from_meter_days() -> dict[str, DataFrame]:
-        days = materialize(rollups.meter_days(readings, rollups.TREND_ATTRIBUTES))
-        return {
-            DAILY: rollups.daily_consumption(days),
-            MONTHLY: rollups.monthly_consumption(days),
-            TRENDS: rollups.consumption_trends(days),
-        }
+    days = materialize(rollups.meter_days(silver, rollups.TREND_ATTRIBUTES))
+    return {
+        HOURLY: rollups.hourly_consumption(silver),
+        DAILY: rollups.daily_consumption(days),
+        MONTHLY: rollups.monthly_consumption(days),
+        TRENDS: rollups.consumption_trends(days),
+        ALERTS: anomaly_alerts(silver, rules),
+    }
 
-    def from_readings() -> dict[str, DataFrame]:
-        return {HOURLY: rollups.hourly_consumption(readings), ALERTS: anomaly_alerts(readings, rules)}
 
-    def write(contents: dict[str, DataFrame]) -> dict[str, int]:
-        return for_each(spark, contents, lambda name: gold[name].replace(contents[name], loads=loads)["total_rows"])
-
-    written = for_each(spark, [from_meter_days, from_readings], lambda derive: write(derive()))
-    counts = written[from_meter_days] | written[from_readings]
-    return {name: counts[name] for name in GOLD}
+def build_gold(silver: Table, gold: Mapping[str, Table], rules: Rules = STANDARD_RULES) -> dict[str, int]:
+    """Replace the five Gold tables from stored Silver, and return each one's row count."""
+    rows, loads = gold_rows(silver.read(), rules), sorted(silver.loads)
+    return for_each(silver.spark, GOLD, lambda name: gold[name].replace(rows[name], loads=loads)["total_rows"])
 
 
 def gold_summary(gold: Mapping[str, Table]) -> DataFrame:
