@@ -28,9 +28,12 @@ from wattloom.sources.tables import DEFAULT_FORMAT
 from wattloom.streaming.feed import feed_table, start_feed, start_late_readings
 from wattloom.streaming.layers import start_bronze, start_silver
 from wattloom.streaming.live_tables import LiveCityLoad, LiveHourlyConsumption, LiveOutages, LiveSpikes
+from wattloom.streaming.sessions import ReportingSessions
 
 Options = argparse.Namespace
 
+STREAMED_TABLES = ("bronze", "silver", "feed", "hourly", "city_load", "spikes", "outages", "sessions")
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one job and print what it reports as JSON."""
@@ -122,8 +125,10 @@ def _stream(spark: SparkSession, options: Options) -> Any:
             queries = [LiveCityLoad(spark, path, checkpoint, households()).start(stream, every)]
         case "spikes":
             queries = [LiveSpikes(spark, path, checkpoint, rules).start(stream, every)]
-        case _:
+        case "outages":
             queries = [LiveOutages(spark, path, checkpoint, rules).start(stream, every)]
+        case _:
+            queries = [ReportingSessions(spark, path, checkpoint).start(stream, every)]
     for query in queries:
         query.awaitTermination()
     return {"table": options.table}
@@ -173,7 +178,7 @@ def _parser() -> argparse.ArgumentParser:
         backfill.add_argument(flag, type=date.fromisoformat, required=True)
     command("check", _check, "lake")
     stream = command("stream", _stream, "arrivals", "lake", with_rules=True)
-    stream.add_argument("table", choices=["bronze", "silver", "feed", "hourly", "city_load", "spikes", "outages"])
+    stream.add_argument("table", choices=STREAMED_TABLES)
     stream.add_argument("--households", metavar="PATH", help="needed for silver and city_load")
     stream.add_argument("--every", help="an interval such as '5 minutes' (default: catch up and end)")
     command("query", _query, "data", "result").add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
