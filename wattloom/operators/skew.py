@@ -14,6 +14,11 @@ LOOKUP_SALTS = 16
 # Group totals repeat nothing, so they can afford many more.
 GROUP_SALTS = 1_024
 
+# Where the keys' sizes are known, the largest HOT_KEYS get one salt for so many rows, up to a limit.
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 64
+MOST_SALTS = 65_536
+
 
 def look_up(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, spread_by: str | None = None) -> DataFrame:
     """Join many rows per key to a table with one row per key, as an inner, left, semi or anti join.
@@ -23,13 +28,34 @@ def look_up(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, sprea
     separates even identical copies. If they differ in a column, name it in ``spread_by``: Spark can then
     still move later filters ahead of the join.
     """
-    if _fits_broadcast(lookup):
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     salt = _salt(F.col(spread_by) if spread_by else F.spark_partition_id(), LOOKUP_SALTS)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
     return rows.withColumn("salt", salt).join(copies, [*keys, "salt"], how).drop("salt")
 
 
+def join_by_size(
+    rows: DataFrame, totals: DataFrame, keys: list[str], how: str = "inner", spread_by: Column | str | None = None
+) -> DataFrame:
+    """Join rows to ``totals``, which has one row per key and in ``size`` the number of rows with that key.
+
+    A key's number of salts follows its size, so ordinary keys are not repeated at all. Only the salt counts of
+    the :data:`HOT_KEYS` largest keys are broadcast; any other key holds less than that fraction of the rows.
+    ``totals`` is read more than once and should be stored. ``spread_by`` is as in :func:`look_up`.
+    """
+    if fits_broadcast(totals):
+        return rows.join(F.broadcast(totals), keys, how)
+    salts = F.least(F.ceil(F.col("size") / ROWS_PER_SALT), F.lit(MOST_SALTS)).cast("int")
+    hot = totals.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), *keys).limit(HOT_KEYS)
+    hot = F.broadcast(hot.select(*keys, salts.alias("salt")))
+    count = F.coalesce("salt", F.lit(1))
+    origin = F.spark_partition_id() if spread_by is None else spread_by
+    spread = rows.join(hot, keys, "left").withColumn("salt", _salt(origin, count))
+    copies = totals.join(hot, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return spread.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def with_group_totals(rows: DataFrame, keys: list[str], member: str, size: str = "size") -> DataFrame:
     """Add the ``size`` of each row's group and its ``lowest`` member, without gathering a group in one task."""
     group = Window.partitionBy(*keys)
@@ -42,11 +68,11 @@ def with_group_totals(rows: DataFrame, keys: list[str], member: str, size: str =
     return salted.drop("lowest").join(totals, [*keys, "salt"]).drop("salt")
 
 
-def _salt(column: Column | str, salts: int) -> Column:
+def _salt(column: Column | str, salts: Column | int) -> Column:
     return F.pmod(F.xxhash64(column), salts).cast("int")
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
+def fits_broadcast(table: DataFrame) -> bool:
     """True if Spark's estimate of the table's size, from the files behind it, is within the session's limit."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
