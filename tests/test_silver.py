@@ -126,3 +126,13 @@ def test_with_too_many_busy_meters_all_are_sliced(spark, awkward_dir, monkeypatc
     data.spark.conf.set(layouts.BUSY_METER_ROWS_SETTING, "100")
     assert layouts.busy_meters(data.readings()) is None
     assert_same_rows(silver_readings(data.readings(), data.households()), by_sql("silver_clean", awkward_dir))
+
+
+def test_fault_values_of_any_size_affect_only_the_means_that_cover_them(either_layout):
+    # The large values are typical of faulty meters; some lie exactly whole weeks apart.
+    faults = {5: 3.4e38, 173: 65535.0, 300: 99999.0, 341: 3.4e38, 700: 1e308, 710: 1e308, 868: 1e308, 1100: 65535.0}
+    values = [faults.get(hour, 1.0) for hour in range(1_400)]
+    means = values_of(measured_readings(bronze(either_layout, series(values))), "rolling_avg_7d")
+    histories = (values[max(hour - 168, 0) : hour] for hour in range(1, len(values)))
+    expected = [math.fsum(value / len(history) for value in history) for history in histories]
+    assert means[1:] == pytest.approx(expected, rel=1e-13)

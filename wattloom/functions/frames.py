@@ -4,13 +4,10 @@ Spark re-aggregates a sliding or forward-looking frame for every row, which is q
 that reports every second. Frames that only grow, and offsets, are evaluated in one pass.
 """
 
-from pyspark.sql import Column, Window, WindowSpec
-from pyspark.sql import functions as F
-
-from wattloom.functions.numbers import total_of
+from collections.abc import Sequence
 
-# Grids on which values are split before they enter a running sum. Multiples of a power of two add exactly.
-EXACT_STEPS = (2.0**16, 2.0**-16)
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
 
 def so_far(ordered: WindowSpec) -> WindowSpec:
@@ -38,20 +35,24 @@ def next_known(name: str, ordered: WindowSpec) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(ordered)
 
 
-def trailing_sum_and_count(value: Column, ordered: WindowSpec, span: int) -> tuple[Column, Column]:
-    """The sum and the number of the rows whose ordering value is 1 to ``span`` below the current row's.
+def with_trailing_totals(rows: DataFrame, value: Column, keys: Sequence[str], span: int) -> DataFrame:
+    """Add ``trailing_sum`` and ``trailing_rows`` over a key's rows whose ``second`` is 1 to ``span`` below the row's own.
 
-    Each is the difference of two running totals. Every magnitude has running sums of its own, so neither
-    a long history nor one absurd reading that has left the range eats into the precision.
+    Seconds are unique per key, and ``block`` is the second divided by ``span``, rounded down. The range is then the start
+    of the row's own block and the end of the block before. Both are running totals, the latter taken backwards through
+    pairs of blocks. Nothing is ever subtracted, so a value outside the range, however large, has no effect.
     """
-    until_now, until_start = (ordered.rangeBetween(Window.unboundedPreceding, end) for end in (-1, -span - 1))
-    zero = F.lit(0)
-
-    def trailing(aggregate: Column) -> Column:
-        return F.coalesce(aggregate.over(until_now), zero) - F.coalesce(aggregate.over(until_start), zero)
-
-    parts = []
-    for step in EXACT_STEPS:
-        parts.append(F.rint(value / step) * step)
-        value = value - parts[-1]
-    return total_of(trailing(F.sum(part)) for part in [*parts, value]), trailing(F.count("*"))
+    block, zero = F.col("block"), F.lit(0)
+    own_block = earlier(Window.partitionBy(*keys, block).orderBy("second"))
+    rows = rows.withColumns({"trailing_sum": F.sum(value).over(own_block), "trailing_rows": F.count("*").over(own_block)})
+    for shift in (0, 1):
+        is_later = F.pmod(block + shift, 2) == 1
+        backwards = so_far(Window.partitionBy(*keys, "pair").orderBy(F.desc("phase"), block))
+        rest = {"trailing_sum": F.sum(F.when(~is_later, value)), "trailing_rows": F.count_if(~is_later)}
+        rows = rows.withColumns({"pair": F.shiftright(block + shift, 1), "phase": F.pmod("second", span)}).withColumns(
+            {
+                name: F.coalesce(name, zero) + F.coalesce(F.when(is_later, total.over(backwards)), zero)
+                for name, total in rest.items()
+            }
+        )
+    return rows.drop("pair", "phase")

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 TOLERANCE = 1e-9
 TOLERANCE_PLACES = 9
 
+# Values times this power of two keep all their digits, and billions of them add up without overflow.
+SUM_SCALE = 2.0**-32
+
 
 def exceeds(value: Column, limit: Column | float) -> Column:
     """True if ``value`` is above ``limit`` by more than rounding noise."""

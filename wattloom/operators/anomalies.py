@@ -1,13 +1,14 @@
 """The three anomaly rules: what they measure on a meter's history, and when they fire."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattloom.functions.frames import next_known, previous_known, trailing_sum_and_count
-from wattloom.functions.numbers import exceeds, is_outlier, total_of
+from wattloom.functions.frames import next_known, previous_known, with_trailing_totals
+from wattloom.functions.numbers import SUM_SCALE, exceeds, is_outlier, total_of
 from wattloom.settings import Rules
 
 # Each anomaly type and the Silver flag that stands for it.
@@ -29,11 +30,14 @@ def measure_zero_runs(rows: DataFrame, in_slice: WindowSpec) -> DataFrame:
     return rows.withColumn("live_position", live_position).withColumn("zero_run_length", length)
 
 
-def measure_rolling_mean(rows: DataFrame, in_lane: WindowSpec, seconds: int) -> DataFrame:
+def measure_rolling_mean(rows: DataFrame, lane_keys: Sequence[str], seconds: int) -> DataFrame:
     """Add ``rolling_avg_7d`` and ``history_rows`` over the readings 1 to ``seconds`` seconds earlier."""
-    kwh, count = trailing_sum_and_count(F.col("units_consumed"), in_lane, seconds)
-    rows = rows.withColumns({"history_kwh": kwh + F.col("between_kwh"), "history_rows": count + F.col("between_rows")})
-    return rows.withColumn("rolling_avg_7d", F.try_divide("history_kwh", "history_rows"))
+    scaled_sum = F.col("trailing_sum") + F.col("between_sum")
+    return (
+        with_trailing_totals(rows, F.col("units_consumed") * SUM_SCALE, lane_keys, seconds)
+        .withColumn("history_rows", F.col("trailing_rows") + F.col("between_rows"))
+        .withColumn("rolling_avg_7d", F.try_divide(scaled_sum, "history_rows") / SUM_SCALE)
+    )
 
 
 def measure_weekly_pattern(rows: DataFrame) -> DataFrame:

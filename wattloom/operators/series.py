@@ -3,18 +3,19 @@
 Filling, zero runs and rolling means all walk through a meter's readings in time order. For an ordinary
 meter that is one small window partition, and one shuffle serves every step. A *busy* meter, such as an
 estate's gateway with a large share of all rows, is cut into clock hours instead. An hour holds at most
-3,600 distinct readings, and what it needs from the rest of the history fits in five numbers that are
+3,600 distinct readings, and what it needs from the rest of the history fits in six numbers that are
 worked out from one summary row per hour. Both layouts give the same results.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wattloom.functions.clock import WEEK_HOURS, epoch_seconds, hour_number, hour_of_week
+from wattloom.functions.clock import HOUR_SECONDS, WEEK_HOURS, epoch_seconds, hour_number, hour_of_week
 from wattloom.functions.frames import earlier, next_known, previous_known, throughout
+from wattloom.functions.numbers import SUM_SCALE
 from wattloom.operators.cleaning import copy_preference, last_valid_value, latest_copies
 
 BUSY_METER_ROWS_SETTING = "spark.wattloom.busyMeterRows"
@@ -28,11 +29,13 @@ MAX_LISTED_METERS = 1_000
 class Series:
     """Deduplicated readings, cut into slices that are small enough for one window partition each.
 
-    Beside the parsed columns, ``second`` and ``hour_of_week``, every row carries its slice's surroundings:
+    Beside the parsed columns, ``second``, ``hour_of_week`` and ``block`` (which counts whole lengths of the
+    rolling mean), every row carries its slice's surroundings:
 
     * ``carried_kwh``: the meter's last valid value before the slice, null if there is none;
     * ``zeros_before`` and ``zeros_after``: the zero readings that adjoin the slice on either side;
-    * ``between_kwh`` and ``between_rows``: the part of the rolling mean's range outside the row's lane.
+    * ``next_hour``: the number of the clock hour in which the meter's next slice starts, null if there is none;
+    * ``between_sum`` (scaled) and ``between_rows``: the part of the rolling mean's range outside the row's lane.
 
     A week before 10:20 on a Tuesday is 10:20 on the Tuesday before. Both of these 10 o'clock slices are in
     the row's lane, where their parts are summed reading by reading; the 167 hours between them count whole.
@@ -49,13 +52,8 @@ class Series:
 
     @property
     def slice(self) -> WindowSpec:
-        """A slice in time order."""
-        return Window.partitionBy(*self.slice_keys).orderBy("second")
-
-    @property
-    def lane(self) -> WindowSpec:
-        """A lane in time order."""
-        return Window.partitionBy(*self.lane_keys).orderBy("second")
+        """A slice in time order. Naming the block lets a window per block use the same sort."""
+        return Window.partitionBy(*self.slice_keys).orderBy("block", "second")
 
 
 def busy_meters(readings: DataFrame) -> list[str] | None:
@@ -86,25 +84,26 @@ def map_series(
     if busy is None:
         return compute(_by_hour(parsed, baseline_hours))
     if not busy:
-        return compute(_by_meter(parsed))
+        return compute(_by_meter(parsed, baseline_hours))
     is_busy = F.col("meter_id").isin(busy)
     sliced = compute(_by_hour(parsed.where(is_busy), baseline_hours))
-    return sliced.unionByName(compute(_by_meter(parsed.where(~is_busy))))
+    return sliced.unionByName(compute(_by_meter(parsed.where(~is_busy), baseline_hours)))
 
 
-def _by_meter(parsed: DataFrame) -> Series:
+def _by_meter(parsed: DataFrame, baseline_hours: int) -> Series:
     """Each meter is a single slice, with nothing around it. One sort serves deduplication and windows."""
-    preferred_first = Window.partitionBy("meter_id").orderBy("second", *copy_preference())
+    preferred_first = Window.partitionBy("meter_id").orderBy("block", "second", *copy_preference())
     rows = (
         parsed.repartition("meter_id")
         .withColumn("second", epoch_seconds(F.col("timestamp")))
+        .withColumn("block", _block(baseline_hours))
         .withColumn("is_repeat", F.lag("second").over(preferred_first).eqNullSafe(F.col("second")))
         .where("NOT is_repeat")
         .withColumns(
             {
                 "hour_of_week": hour_of_week(F.col("second")),
-                "carried_kwh": F.lit(None),
-                **dict.fromkeys(["zeros_before", "zeros_after", "between_kwh", "between_rows"], F.lit(0)),
+                **dict.fromkeys(["carried_kwh", "next_hour"], F.lit(None)),
+                **dict.fromkeys(["zeros_before", "zeros_after", "between_sum", "between_rows"], F.lit(0)),
             }
         )
     )
@@ -121,12 +120,18 @@ def _by_hour(parsed: DataFrame, baseline_hours: int) -> Series:
         .repartition("meter_id", "hour")
     )
     rows = rows.join(_surroundings(_hour_summaries(rows), baseline_hours), ["meter_id", "hour"], "left")
-    rows = rows.withColumns({"hour_of_week": hour_of_week(second), "lane": F.pmod("hour", baseline_hours)})
+    rows = rows.withColumns(
+        {"hour_of_week": hour_of_week(second), "lane": F.pmod("hour", baseline_hours), "block": _block(baseline_hours)}
+    )
     # A one-week baseline has the same lanes as the weekly pattern, so the two share a shuffle.
     lane = "hour_of_week" if baseline_hours == WEEK_HOURS else "lane"
     return Series(rows, slice_keys=("meter_id", "hour"), lane_keys=("meter_id", lane))
 
 
+def _block(baseline_hours: int) -> Column:
+    return F.floor(F.col("second") / (baseline_hours * HOUR_SECONDS))
+
+
 def _hour_summaries(rows: DataFrame) -> DataFrame:
     """One row per meter and hour, describing the hour as far as it can be filled from within."""
     in_hour = Window.partitionBy("meter_id", "hour").orderBy("second")
@@ -137,7 +142,7 @@ def _hour_summaries(rows: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("size"),
             F.count_if(F.isnull("filled")).alias("unfilled"),
-            F.coalesce(F.sum("filled"), F.lit(0.0)).alias("filled_kwh"),
+            F.coalesce(F.sum(F.col("filled") * SUM_SCALE), F.lit(0.0)).alias("filled_sum"),
             F.max_by("filled", "second").alias("closing_kwh"),
             F.min(live_position).alias("first_live"),
             F.max(live_position).alias("last_live"),
@@ -162,7 +167,7 @@ def _surroundings(hours: DataFrame, baseline_hours: int) -> DataFrame:
     opening_kwh = unfilled * F.coalesce("carried_kwh", F.lit(0.0))
     hours = hours.withColumns(
         {
-            "kwh": F.col("filled_kwh") + opening_kwh,
+            "hour_sum": F.col("filled_sum") + unfilled * (F.zeroifnull("carried_kwh") * SUM_SCALE),
             "first_live": offset + F.when(opening_kwh > 0, 1).otherwise(F.col("first_live")),
             "last_live": offset + F.coalesce("last_live", F.when(opening_kwh > 0, unfilled)),
         }
@@ -174,8 +179,9 @@ def _surroundings(hours: DataFrame, baseline_hours: int) -> DataFrame:
         "meter_id",
         "hour",
         "carried_kwh",
+        F.lead("hour").over(in_order).alias("next_hour"),
         (offset - previous_live).alias("zeros_before"),
         (next_live - offset - size - 1).alias("zeros_after"),
-        F.coalesce(F.sum("kwh").over(in_between), F.lit(0.0)).alias("between_kwh"),
+        F.coalesce(F.sum("hour_sum").over(in_between), F.lit(0.0)).alias("between_sum"),
         F.coalesce(F.sum(size).over(in_between), F.lit(0)).alias("between_rows"),
     )

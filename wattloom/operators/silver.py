@@ -78,7 +78,7 @@ def measure_parsed(
         return (
             _impute(series)
             .transform(anomalies.measure_zero_runs, series.slice)
-            .transform(anomalies.measure_rolling_mean, series.lane, baseline_days * DAY_SECONDS)
+            .transform(anomalies.measure_rolling_mean, series.lane_keys, baseline_days * DAY_SECONDS)
             .transform(anomalies.measure_weekly_pattern)
             .select(*IMPUTED_COLUMNS, *anomalies.MEASURES)
             .transform(per_meter)
