@@ -143,3 +143,20 @@ def test_household_columns_are_found_by_name(spark, tmp_path):
     listed = read_households(spark, str(file))
     assert listed.columns == schemas.column_names(schemas.DELIVERED_HOUSEHOLDS)
     assert list(map(tuple, listed.collect())) == [("007", "Aton", None, None)]
+
+
+@pytest.mark.parametrize("piece_bytes", [60, 1 << 20])
+def test_a_line_of_tabs_is_a_header_or_a_row_like_any_other(spark, tmp_path, piece_bytes):
+    # The deliveries are made up for the test. Small pieces make several tasks share each file.
+    readings = [f"M{number},H1,t,{number}" for number in range(20)]
+    (tmp_path / "first.csv").write_text("\n".join(["  ", "\t", *readings]))
+    (tmp_path / "middle.csv").write_text("\n".join(["header", *readings[:9], "\t", "", *readings[9:]]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", piece_bytes)
+    meters = [row.meter_id for row in read_deliveries(session, str(tmp_path)).collect()]
+    assert sorted(meters) == sorted(["\t", *2 * [f"M{number}" for number in range(20)]])
+
+
+def test_a_quoted_line_break_stays_inside_its_household(spark, tmp_path):
+    write_csv(frame(spark, [("H1", "Upper\nTown", "Flat", "24")], schemas.DELIVERED_HOUSEHOLDS), str(tmp_path))
+    assert list(map(tuple, read_households(spark, str(tmp_path)).collect())) == [("H1", "Upper\nTown", "Flat", 24)]
