@@ -133,3 +133,12 @@ def test_household_feeds_may_be_repeated_and_come_out_of_order(spark, tmp_path):
         register.merge(frame(spark, feed, schemas.HOUSEHOLD_UPDATES))
         assert list(map(tuple, register.table.read().collect())) == [("H1", "Newtown", None, None, "UPDATED", at(1), 2)]
     assert values_of(register.unaddressed.read(), "city", by=["update_id"]) == ["Nowhere"]
+
+
+@pytest.mark.parametrize("order", [(1, 2), (2, 1)])
+def test_a_new_household_counts_as_inserted_in_any_order_of_feeds(spark, tmp_path, order):
+    register = HouseholdRegister(spark, str(tmp_path))
+    register.start_with(households(spark, []))
+    for number in order:
+        register.merge(frame(spark, [(number, "H9", f"Town {number}", None, None, at(number))], schemas.HOUSEHOLD_UPDATES))
+    assert values_of(register.table.read(), "city", "action", by=["household_id"]) == [("Town 2", "INSERTED")]

@@ -38,12 +38,13 @@ def household_changes(dimension: DataFrame, updates: DataFrame) -> DataFrame:
     """The records that a feed of updates puts into the dimension, marked INSERTED or UPDATED.
 
     A household's latest update wins, then the highest ``update_id``, and replaces all attributes.
-    It is left out if the dimension already holds that update or a later one.
+    It is left out if the dimension already holds that update or a later one. A household that came with an update
+    stays INSERTED, so the order in which feeds are merged doesn't matter.
     """
     addressed = updates.where(~is_missing(F.col("household_id")))
     latest = top_per_group(addressed, ["household_id"], [F.desc("updated_at"), F.desc("update_id")], 1)
     version = F.struct("updated_at", "update_id")
-    stored = dimension.select("household_id", version.alias("stored_version"))
+    stored = dimension.select("household_id", version.alias("stored_version"), "action")
     is_new = F.isnull("stored_version")
     return (
         parse_households(latest)
@@ -52,7 +53,7 @@ def household_changes(dimension: DataFrame, updates: DataFrame) -> DataFrame:
         .select(
             "household_id",
             *ATTRIBUTES,
-            F.when(is_new, "INSERTED").otherwise("UPDATED").alias("action"),
+            F.when(is_new | (F.col("action") == "INSERTED"), "INSERTED").otherwise("UPDATED").alias("action"),
             "updated_at",
             "update_id",
         )
