@@ -117,19 +117,17 @@ def reconcile_loads(bronze: DataFrame) -> DataFrame:
 def conflicting_copies(parsed: DataFrame) -> DataFrame:
     """One row per reading that came more than once: how its copies differ and which value was kept.
 
-    Few readings are repeated, so their keys are found first by a plain count and only those are compared.
+    The input is read once, and equal copies are merged before the shuffle, so a reading may have any number of them.
     """
     value = F.col("units_consumed_raw")
-    repeated = materialize(parsed.groupBy(*READING_KEY).count().where("count > 1").drop("count"))
-    copies = look_up(parsed, repeated, READING_KEY, "left_semi")
-    versions = copies.groupBy(*READING_KEY, value).agg(
+    versions = parsed.groupBy(*READING_KEY, value).agg(
         F.count("*").alias("copies"),
         F.min("ingestion_time").alias("first_ingested"),
         F.max("ingestion_time").alias("last_ingested"),
     )
     kept = F.max(F.struct("last_ingested", value)).units_consumed_raw
     has_valid_copy, kept_is_valid = ((number >= 0).eqNullSafe(True) for number in (F.max(value), kept))
-    return versions.groupBy(*READING_KEY).agg(
+    readings = versions.groupBy(*READING_KEY).agg(
         F.sum("copies").alias("copies"),
         F.count(value).alias("distinct_values"),
         F.min(value).alias("min_units"),
@@ -139,6 +137,7 @@ def conflicting_copies(parsed: DataFrame) -> DataFrame:
         F.min("first_ingested").alias("first_ingested"),
         F.max("last_ingested").alias("last_ingested"),
     )
+    return readings.where("copies > 1")
 
 
 def lateness_seconds() -> Column:

@@ -2,53 +2,60 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.clock import (
     DAY_HOURS,
     DAY_SECONDS,
+    EPOCH,
     WEEK_HOURS,
-    clock_hour,
     epoch_seconds,
     hour_number,
     plus_hours,
     seconds_between,
+    wall_clock,
 )
 from wattloom.functions.frames import next_known, previous_known
 from wattloom.functions.numbers import sum_where
-from wattloom.operators.cleaning import parse_readings
+from wattloom.operators.cleaning import is_valid, latest_copies, parse_readings
 from wattloom.operators.households import with_household
 from wattloom.operators.ranking import top_per_group
 from wattloom.sources.scratch import materialize
 
 
 def gaps(readings: DataFrame) -> DataFrame:
-    """The stretches of whole clock hours between two readings of a meter in which it delivered nothing."""
-    gap_end = plus_hours(F.col("gap_start"), F.col("missing_hours"))
-    return _readings_before_gaps(readings).select(
-        "meter_id", "gap_start", gap_end.alias("gap_end"), "missing_hours", "household_id"
+    """The stretches of whole clock hours between two imputed readings of a meter in which it delivered nothing."""
+    return readings.where("empty_hours > 0").select(
+        "meter_id",
+        _start_of_later_hour(F.lit(1)).alias("gap_start"),
+        _start_of_later_hour(F.col("empty_hours") + 1).alias("gap_end"),
+        F.col("empty_hours").alias("missing_hours"),
+        "household_id",
     )
 
 
 def fill_hours(readings: DataFrame, max_gap_hours: int = WEEK_HOURS) -> DataFrame:
-    """The readings, plus a copy of the last one at the start of each empty hour, marked ``is_added``.
+    """Imputed readings, plus an invalid copy of the last one at the start of each empty hour, marked ``is_added``.
 
     Gaps longer than ``max_gap_hours`` stay wholly open.
     """
-    added = (
-        _readings_before_gaps(readings)
-        .where(F.col("missing_hours") <= max_gap_hours)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("missing_hours") - 1)))
+    added = F.when(F.col("empty_hours") <= max_gap_hours, F.col("empty_hours")).otherwise(0)
+    is_added = F.col("step") > 0
+    return (
+        readings.withColumn("step", F.explode(F.sequence(F.lit(0), added)))
         .withColumns(
             {
-                "timestamp": plus_hours(F.col("gap_start"), F.col("step")),
-                "is_imputed": F.col("is_valid") | F.col("is_imputed"),
+                "timestamp": F.when(is_added, _start_of_later_hour(F.col("step"))).otherwise(F.col("timestamp")),
+                "units_consumed_raw": F.when(~is_added, F.col("units_consumed_raw")),
+                "ingestion_time": F.when(~is_added, F.col("ingestion_time")),
+                "is_imputed": F.col("is_imputed") | (is_added & F.col("is_valid")),
+                "is_valid": F.col("is_valid") & ~is_added,
+                "is_added": is_added,
             }
         )
+        .drop("step", "empty_hours", "hour_of_week")
     )
-    columns = ["meter_id", "household_id", "timestamp", "units_consumed", "is_imputed"]
-    return readings.select(*columns, F.lit(False).alias("is_added")).union(added.select(*columns, F.lit(True)))
 
 
 def completed_days(filled: DataFrame) -> DataFrame:
@@ -63,24 +70,8 @@ def completed_days(filled: DataFrame) -> DataFrame:
     )
 
 
-def _readings_before_gaps(readings: DataFrame) -> DataFrame:
-    """The readings that are followed by an empty clock hour, with ``gap_start`` and ``missing_hours``.
-
-    Successors are looked up within each day. Only each day's first and last reading, and those before
-    a gap, go on to the meter's window.
-    """
-    in_day = Window.partitionBy("meter_id", "date").orderBy("timestamp")
-    in_meter = Window.partitionBy("meter_id").orderBy("timestamp")
-    time = F.col("timestamp")
-    missing_hours = F.col("next_hour") - F.col("hour") - 1
-    return (
-        readings.withColumns({"date": F.to_date(time), "hour": hour_number(epoch_seconds(time))})
-        .withColumns({"next_hour": F.lead("hour").over(in_day), "opens_day": F.row_number().over(in_day) == 1})
-        .where(F.col("opens_day") | F.isnull("next_hour") | (missing_hours > 0))
-        .withColumn("next_hour", F.coalesce("next_hour", F.lead("hour").over(in_meter)))
-        .where(missing_hours > 0)
-        .withColumns({"gap_start": plus_hours(clock_hour(time), 1), "missing_hours": missing_hours})
-    )
+def _start_of_later_hour(hours: Column) -> Column:
+    return plus_hours(wall_clock(EPOCH), hour_number(epoch_seconds(F.col("timestamp"))) + hours)
 
 
 def interpolate_invalid(readings: DataFrame) -> DataFrame:
@@ -121,21 +112,22 @@ def interpolate_invalid(readings: DataFrame) -> DataFrame:
     )
 
 
-def completeness(readings: DataFrame, first_date: date, last_date: date) -> DataFrame:
+def completeness(bronze: DataFrame, first_date: date, last_date: date) -> DataFrame:
     """Hours read per meter and date, from the meter's first reading in the period to the period's end.
 
     A day's hours are gathered as the bits of one integer, and each day with readings emits the empty
     dates that follow it, so neither a distinct count nor a calendar join is needed.
     """
     hour_bit = F.expr("shiftleft(1, hour(timestamp))")
+    # Well-formed times sort as text, so the scan itself skips what lies outside the period.
+    in_period = bronze.where(F.col("timestamp").between(f"{first_date} 00:00:00", f"{last_date} 23:59:59"))
     days = (
-        readings.withColumn("read_on", F.to_date("timestamp"))
-        .where(F.col("read_on").between(first_date, last_date))
-        .groupBy("meter_id", "read_on")
+        latest_copies(parse_readings(in_period))
+        .groupBy("meter_id", F.to_date("timestamp").alias("read_on"))
         .agg(
             F.count("*").alias("readings"),
             F.bit_count(F.bit_or(hour_bit)).alias("hours_received"),
-            F.bit_count(F.bit_or(F.when(F.col("is_valid"), hour_bit).otherwise(0))).alias("hours_valid"),
+            F.bit_count(F.bit_or(F.when(is_valid(), hour_bit).otherwise(0))).alias("hours_valid"),
         )
     )
     next_read = F.lead("read_on").over(Window.partitionBy("meter_id").orderBy("read_on"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattloom import schemas
-from wattloom.functions.clock import DAY_HOURS, DAY_SECONDS
+from wattloom.functions.clock import DAY_HOURS, DAY_SECONDS, hour_number
 from wattloom.functions.frames import throughout
 from wattloom.operators import anomalies
 from wattloom.operators.cleaning import is_valid, last_valid_value, parse_readings
@@ -28,6 +28,8 @@ IMPUTED_COLUMNS = [
     "units_consumed",
     "is_valid",
     "is_imputed",
+    "ingestion_time",
+    "empty_hours",
 ]
 
 Operator = Callable[[DataFrame], DataFrame]
@@ -41,7 +43,8 @@ def imputed_readings(bronze: DataFrame, per_meter: Operator = _unchanged) -> Dat
     """One typed reading per meter and time, with a usable value in ``units_consumed``.
 
     An invalid reading takes the meter's latest earlier valid value and is marked ``is_imputed``.
-    Before the first valid value it becomes zero and is not marked.
+    Before the first valid value it becomes zero and is not marked. ``empty_hours`` counts the clock hours
+    without a reading that lie between this one and the meter's next.
     """
     return map_series(
         parse_readings(bronze), busy_meters(bronze), lambda series: per_meter(_impute(series).select(*IMPUTED_COLUMNS))
@@ -88,12 +91,14 @@ def measure_parsed(
 
 
 def _impute(series: Series) -> DataFrame:
-    """Fill invalid values. The same pass numbers the slice's rows; Spark drops that where nothing uses it."""
+    """Fill invalid values. The same pass numbers the rows and measures gaps; Spark drops what nothing uses."""
     in_slice = series.slice
+    next_hour = F.coalesce(hour_number(F.lead("second").over(in_slice)), "next_hour")
     rows = series.rows.withColumns(
         {
             "is_valid": is_valid(),
             "fill": F.coalesce(last_valid_value(in_slice), "carried_kwh"),
+            "empty_hours": F.greatest(next_hour - hour_number(F.col("second")) - 1, F.lit(0)),
             "position": F.row_number().over(in_slice),
             "slice_size": F.count("*").over(throughout(in_slice)),
         }

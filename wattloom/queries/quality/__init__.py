@@ -84,8 +84,8 @@ def meter_household_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_hours(spark: SparkSession, data_dir: str, max_gap_hours: int = WEEK_HOURS) -> DataFrame:
     """Each meter's readings, completed by forward-filled ones for the hours in which nothing arrived."""
-    bronze = Dataset(spark, data_dir).readings()
-    return imputed_readings(bronze, per_meter=lambda readings: coverage.fill_hours(readings, max_gap_hours))
+    filled = coverage.fill_hours(imputed_readings(Dataset(spark, data_dir).readings()), max_gap_hours)
+    return filled.select("meter_id", "household_id", "timestamp", "units_consumed", "is_imputed", "is_added")
 
 
 def gap_filled_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,14 +100,14 @@ def impute_by_interpolation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reading_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of hours for which a meter delivered nothing, so that they can be requested again."""
-    return imputed_readings(Dataset(spark, data_dir).readings(), per_meter=coverage.gaps)
+    return coverage.gaps(imputed_readings(Dataset(spark, data_dir).readings()))
 
 
 def meter_completeness(
     spark: SparkSession, data_dir: str, first_date: date = date(2023, 12, 25), last_date: date = date(2024, 3, 3)
 ) -> DataFrame:
     """How many hours were really read per meter and day, including days on which nothing came."""
-    return coverage.completeness(imputed_readings(Dataset(spark, data_dir).readings()), first_date, last_date)
+    return coverage.completeness(Dataset(spark, data_dir).readings(), first_date, last_date)
 
 
 def silent_meters(spark: SparkSession, data_dir: str, allowed_seconds: int = DAY_SECONDS) -> DataFrame:
