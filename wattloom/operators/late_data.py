@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattloom.functions.clock import wall_clock
 from wattloom.operators.cleaning import READING_KEY, parse_readings
-from wattloom.operators.skew import look_up
+from wattloom.operators.skew import fits_broadcast, join_by_size
 
 APPLIED_ACTIONS = ("INSERT", "UPDATE")
 
@@ -21,9 +21,21 @@ def affected_meters(delivery: DataFrame) -> DataFrame:
     return parse_readings(delivery).select("meter_id").distinct()
 
 
-def only(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
-    """The rows of some meters or households, or all rows for None."""
-    return rows if keys is None else look_up(rows, keys, keys.columns, "left_semi")
+def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The stored rows of some meters or households. If these are too many to broadcast, large ones are salted by size."""
+    return _matching(rows, keys, "left_semi")
+
+
+def all_but(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that :func:`only` leaves out."""
+    return _matching(rows, keys, "left_anti")
+
+
+def _matching(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, how)
+    sizes = rows.groupBy(keys.columns).agg(F.count("*").alias("size")).join(keys, keys.columns, "left_semi")
+    return join_by_size(rows, sizes, keys.columns, how)
 
 
 def merge_actions(target: DataFrame, source: DataFrame, watermark: datetime | None) -> DataFrame:

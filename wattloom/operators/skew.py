@@ -42,7 +42,8 @@ def join_by_size(
 
     A key's number of salts follows its size, so ordinary keys are not repeated at all. Only the salt counts of
     the :data:`HOT_KEYS` largest keys are broadcast; any other key holds less than that fraction of the rows.
-    ``totals`` is read more than once and should be stored. ``spread_by`` is as in :func:`look_up`.
+    ``totals`` is read twice, so it should be stored or come straight from a shuffle.
+    ``spread_by`` is as in :func:`look_up`.
     """
     if fits_broadcast(totals):
         return rows.join(F.broadcast(totals), keys, how)
