@@ -1,4 +1,4 @@
-"""Full refreshes: from the command line, after a failure, and as versions."""
+"""Full refreshes: from the command line, and after a failure."""
 
 import json
 
@@ -13,7 +13,6 @@ from wattloom.plans.gold import DAILY, HOURLY, MONTHLY
 from wattloom.plans.lake import Lake
 from wattloom.plans.refresh import StageFailed, refresh
 from wattloom.plans.reports import read_report
-from wattloom.plans.snapshots import Snapshots
 
 # Both files are made up for the tests, the junk line included.
 READINGS = "m,h,t,kWh\n007,H1,2024-01-01 00:00:00,1\n007,H1,2024-01-01 01:00:00,5\n007,H1,2024-01-01 02:00:00,\njunk\n"
@@ -104,18 +103,3 @@ def test_a_failed_refresh_resumes_without_rewriting_finished_stages(spark, tmp_p
     assert [report.run for report in refresh(lake, *inputs)] == [1, 1, 1, 1]
     assert finished.isdisjoint(data_files(lake.silver.path))
     assert values_of(lake.gold[HOURLY].read(), "sum_kwh", by=["hour_start"]) == [1, 5]
-
-
-def test_readers_see_only_whole_versions_and_keep_the_old_ones(spark, tmp_path, monkeypatch):
-    snapshots = Snapshots(spark, str(tmp_path))
-    with pytest.raises(LookupError):
-        snapshots.open()
-    snapshots.refresh(bronze(spark, series([1])), households(spark))
-    with monkeypatch.context() as patch, pytest.raises(StageFailed):
-        break_the_hourly_table(patch)
-        snapshots.refresh(bronze(spark, series([2])), households(spark))
-    assert values_of(snapshots.open().silver.read(), "units_consumed") == [1]
-
-    assert snapshots.refresh(bronze(spark, series([3])), households(spark)) == 2
-    assert values_of(snapshots.open().silver.read(), "units_consumed") == [3]
-    assert values_of(snapshots.open(1).silver.read(), "units_consumed") == [1]

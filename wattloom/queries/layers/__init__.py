@@ -18,8 +18,6 @@ from wattloom.plans.lake import Lake
 from wattloom.plans.refresh import RefreshStopped, refresh
 from wattloom.plans.reports import export_reports, read_report, report_summary
 from wattloom.plans.silver import build_silver
-from wattloom.plans.snapshots import Snapshots
-from wattloom.settings import STANDARD_RULES, STRICT_RULES
 from wattloom.sources.csv_files import read_households
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.replay import deliver_as_csv, restore_deliveries
@@ -124,18 +122,6 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: st
     return reduce(DataFrame.union, sizes)
 
 
-def refresh_transactional_tables(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Commit one refresh under the standard rules and one under stricter ones; describes Gold in both versions."""
-    data, snapshots = Dataset(spark, data_dir), Snapshots(spark, output_dir or scratch_folder(spark))
-    for rules in (STANDARD_RULES, STRICT_RULES):
-        snapshots.refresh(data.readings(), data.households(), rules)
-    summaries = (
-        gold.gold_summary(snapshots.open(version).gold).select(F.lit(version).alias("version"), "*")
-        for version in snapshots.versions()
-    )
-    return reduce(DataFrame.union, summaries)
-
-
 def _publish(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
     spark = rows.sparkSession
     table = gold.gold_table(spark, output_dir or scratch_folder(spark), name)
