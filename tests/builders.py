@@ -65,3 +65,8 @@ def values_of(rows: DataFrame, *columns: str, by: Sequence[str] = ("meter_id", "
 def data_files(folder: str | Path) -> set[Path]:
     """The data files under a table's folder. Spark gives every file that it writes a new name."""
     return set(Path(folder).glob("[!_]*/**/part-*")) | set(Path(folder).glob("_*=*/**/part-*"))
+
+
+def all_data_files(folder: str | Path) -> set[Path]:
+    """The data files anywhere under a folder, those of working tables and backups included."""
+    return set(Path(folder).rglob("part-*"))

@@ -1,16 +1,19 @@
 """Updating stored tables gives what rebuilding them would, however often it is repeated or interrupted."""
 
+from datetime import date
+
 import pytest
 
 from tests.builders import START, arrival, at, bronze, data_files, frame, households, series, values_of
 from tests.comparison import assert_same_rows
 from wattloom import schemas
 from wattloom.plans.bronze import Bronze, ingest_new_files
-from wattloom.plans.gold import ALERTS, DAILY, MONTHLY, gold_balance
-from wattloom.plans.incremental import restate_households, update_gold, update_silver
+from wattloom.plans.gold import ALERTS, DAILY, HOURLY, MONTHLY, gold_balance
+from wattloom.plans.incremental import update_gold, update_silver, withdraw_files
 from wattloom.plans.lake import Lake
 from wattloom.plans.merges import CurrentReadings, HouseholdRegister
 from wattloom.plans.refresh import refresh
+from wattloom.settings import STANDARD_RULES, Rules
 from wattloom.sources.tables import PartitionedTable
 
 # M1 has the only alert and M2 is the only meter of H2. The others are enough to share their buckets.
@@ -37,9 +40,9 @@ def lake(spark, tmp_path):
     return lake
 
 
-def update(lake):
-    update_silver(lake, households(lake.spark))
-    update_gold(lake)
+def update(lake, rules=STANDARD_RULES):
+    update_silver(lake, households(lake.spark), rules)
+    update_gold(lake, rules)
 
 
 def assert_same_tables(lake, other):
@@ -82,6 +85,77 @@ def test_an_update_that_lost_partitions_is_repaired_by_the_next(lake, rebuilt, m
     assert_same_tables(lake, rebuilt)
 
 
+def test_an_update_spares_the_months_without_a_changed_row_and_reads_no_earlier_load(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    refresh(lake, bronze(spark, [arrival(hour, 1) for hour in (10, 800, 1_600)]), households(spark), with_reports=False)
+    tables = (lake.silver, lake.gold[HOURLY], lake.gold[DAILY])
+    before = [data_files(table.path) for table in tables]
+    for file in data_files(lake.bronze.path):
+        file.write_text("deliberately corrupted for the test")
+
+    lake.bronze.append(bronze(spark, [arrival(10, 9, delay=0.5), arrival(1_601, 2)]), "a losing copy and news")
+    update(lake)
+    assert values_of(lake.silver.read(), "units_consumed") == [1, 1, 1, 2]
+    for table, files in zip(tables, before):
+        assert {file.parent.name for file in files - data_files(table.path)} == {"period=2024-03"}
+
+
+def test_changed_rules_are_applied_to_all_meters(spark, tmp_path):
+    lake, readings = Lake(spark, str(tmp_path)), bronze(spark, series([1, 5]))
+    refresh(lake, readings, households(spark), rules=Rules(spike_factor=9), with_reports=False)
+    lake.bronze.append(bronze(spark, series([1, 5], meter="M2")), "late")
+    update(lake)
+    assert values_of(lake.gold[ALERTS].read(), "meter_id") == ["M1", "M2"]
+
+
+def test_a_late_reading_takes_the_place_of_a_filled_hour(spark, tmp_path):
+    lake, filling = Lake(spark, str(tmp_path)), Rules(fill_gap_hours=168)
+    refresh(lake, bronze(spark, [arrival(0, 1), arrival(3, 2)]), households(spark), rules=filling, with_reports=False)
+    lake.bronze.append(bronze(spark, [arrival(1.5, 3, delay=50)]), "late")
+    update_silver(lake, households(spark), filling)
+    stored = values_of(lake.silver.read(), "timestamp", "units_consumed", "is_imputed")
+    assert stored == [(at(0), 1, False), (at(1.5), 3, False), (at(2), 3, True), (at(3), 2, False)]
+
+
+def test_a_withdrawn_file_stays_in_bronze_and_out_of_every_later_update(spark, tmp_path, rebuilt):
+    faulty = [(*row[:5], "faulty.csv") for row in (arrival(1, 50, delay=200), arrival(5, 1, meter="ghost", household="H7"))]
+    lake, names = Lake(spark, str(tmp_path)), frame(spark, [("faulty.csv",), ("unknown.csv",)], "_source_file string")
+    refresh(lake, bronze(spark, HISTORY + faulty), households(spark), with_reports=False)
+    withdraw_files(lake, names, households(spark))
+    lake.bronze.append(bronze(spark, LATE + faulty), "late, with the faulty file again")
+    update(lake)
+    assert_same_tables(lake, rebuilt)
+    assert lake.bronze.read().where("_source_file = 'faulty.csv'").count() == 4
+
+    before = data_files(lake.silver.path)
+    withdraw_files(lake, names, households(spark))
+    assert data_files(lake.silver.path) == before
+
+
+def test_a_compaction_that_is_stopped_loses_nothing_and_is_finished_by_the_next(spark, tmp_path, monkeypatch):
+    def lose_files(name, rows):
+        Bronze._overwrite_partition(lake.bronze, name, rows.limit(0))
+        raise ConnectionError
+
+    lake, loads = Lake(spark, str(tmp_path)), [[arrival(hour, ""), arrival(hour + 48, 1)] for hour in range(3)]
+    lake.bronze.append(bronze(spark, loads[0]), "0")
+    update_silver(lake, households(spark))
+    for number in (1, 2):
+        lake.bronze.append(bronze(spark, loads[number]), str(number))
+    later = {file for file in data_files(lake.bronze.path) if "2024-01-03" in str(file)}
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(lake.bronze, "_overwrite_partition", lose_files)
+        lake.bronze.compact(date(2024, 1, 2))
+    assert_same_rows(lake.bronze.read(), bronze(spark, sum(loads, [])))
+
+    assert lake.bronze.compact(date(2024, 1, 2)) == []
+    assert_same_rows(lake.bronze.read(), bronze(spark, sum(loads, [])))
+    assert len(later) == 3 and len(data_files(lake.bronze.path) - later) == 1
+    assert lake.bronze.append(bronze(spark, loads[1]), "1") == 0
+    update_silver(lake, households(spark))
+    assert lake.silver.read().count() == 6
+
+
 def test_replacing_bronze_makes_the_next_update_a_rebuild(spark, lake):
     lake.bronze.start_with(bronze(spark, series([3])))
     update(lake)
@@ -92,7 +166,8 @@ def test_a_changed_household_reaches_silver_trends_and_alerts(spark, tmp_path):
     readings, moved = bronze(spark, HISTORY + series([0, 0, 0], meter="M3")), households(spark, [("H1", "B", "", "48")])
     lake, rebuilt = Lake(spark, str(tmp_path / "restated")), Lake(spark, str(tmp_path / "rebuilt"))
     refresh(lake, readings, households(spark), with_reports=False)
-    restate_households(lake, moved, changed=moved)
+    update_silver(lake, moved)
+    update_gold(lake)
     refresh(rebuilt, readings, moved, with_reports=False)
     assert_same_tables(lake, rebuilt)
 

@@ -5,14 +5,16 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bronze, data_files, frame, households, series, values_of
+from tests.builders import all_data_files, at, bronze, data_files, frame, households, series, values_of
 from wattloom import schemas
 from wattloom.cli import main
 from wattloom.operators import rollups
 from wattloom.plans.gold import DAILY, HOURLY, MONTHLY
 from wattloom.plans.lake import Lake
-from wattloom.plans.refresh import StageFailed, refresh
+from wattloom.plans.refresh import RefreshStopped, StageFailed, refresh
 from wattloom.plans.reports import read_report
+from wattloom.sources.csv_files import read_csv
+from wattloom.streaming.sessions import ReportingSessions
 
 # Both files are made up for the tests, the junk line included.
 READINGS = "m,h,t,kWh\n007,H1,2024-01-01 00:00:00,1\n007,H1,2024-01-01 01:00:00,5\n007,H1,2024-01-01 02:00:00,\njunk\n"
@@ -75,10 +77,47 @@ def test_a_ready_made_query_stores_its_result(run, sample_dir):
     assert run(f"query silver_quality_summary --data {sample_dir}", "result") == {"total_rows": 1}
 
 
-def test_a_stream_catches_up_and_ends(spark, run, tmp_path):
-    frame(spark, series([1, 5]), schemas.ARRIVALS).write.parquet(str(tmp_path / "arrivals"))
-    run("stream spikes", "arrivals", "lake")
-    assert values_of(spark.read.parquet(str(tmp_path / "lake/live/spikes")), "units_consumed") == [5]
+def test_a_stream_catches_up_and_ends_in_the_chosen_format(spark, run, tmp_path):
+    frame(spark, series([1, 5, "junk"]), schemas.ARRIVALS).write.parquet(str(tmp_path / "arrivals"))
+    run("--format orc stream all", "arrivals", "lake", "households")
+    assert {file.suffix for file in all_data_files(tmp_path / "lake")} == {".orc"}
+    assert values_of(spark.read.orc(str(tmp_path / "lake/live/all/spike_alerts")), "units_consumed") == [5]
+
+
+def test_streamed_sessions_are_readable_with_the_open_ones(spark, run, tmp_path):
+    frame(spark, series([1, 5], step=20), schemas.ARRIVALS).write.parquet(str(tmp_path / "arrivals"))
+    run("stream sessions", "arrivals", "lake")
+    sessions = ReportingSessions(spark, str(tmp_path / "lake/live/sessions"), str(tmp_path / "unused"))
+    assert values_of(sessions.read(), "is_open", by=["first_arrival"]) == [False, True]
+
+
+def test_a_refresh_can_fill_hours_and_publish_a_forecast(spark, run, tmp_path):
+    (tmp_path / "readings" / "second.csv").write_text("header\n007,H1,2024-01-01 05:00:00,1\n")
+    run("refresh --fill-gap-hours 168 --forecast 2024-01-02T01:00", "readings", "households", "lake")
+    report = read_csv(spark, str(tmp_path / "lake/reports/daily_forecast"), schemas.FORECAST)
+    assert list(map(tuple, report.collect())) == [("007", at(25).date(), at(25), 1 + 5 + 5 + 2 * 5 + 1, 1, None)]
+
+
+def test_a_stored_model_forecasts_from_readings_that_came_after_it(spark, run, tmp_path):
+    inputs = ("readings", "households", "lake")
+    run("refresh", *inputs)
+    run("train", "lake", "model")
+    (tmp_path / "readings" / "week.csv").write_text("header\n" + "".join(f"M2,H1,{at(24 * day)},4\n" for day in range(7)))
+    assert run("load-new", *inputs) == {"added_rows": 7}
+    run("forecast --first-date 2024-01-01 --last-date 2024-01-31", "lake", "model", "result")
+    assert list(map(tuple, spark.read.parquet(str(tmp_path / "result")).collect())) == [("M2", at(168).date(), None, 4, 4)]
+
+
+def test_a_refresh_is_not_resumed_with_other_inputs_or_rules(spark, run, tmp_path):
+    inputs = ("readings", "households", "lake")
+    with pytest.raises(RefreshStopped):
+        refresh(Lake(spark, str(tmp_path / "lake")), *(str(tmp_path / name) for name in inputs[:2]), stop_in="gold")
+    with pytest.raises(ValueError, match="the rules have"):
+        run("refresh --resume --spike-factor 9", *inputs)
+    (tmp_path / "households" / "first.csv").write_text(HOUSEHOLDS.replace("Aton", "Beton"))
+    (tmp_path / "readings" / "second.csv").write_text(READINGS)
+    with pytest.raises(ValueError, match="files of readings and households"):
+        run("refresh --resume", *inputs)
 
 
 def test_a_repeated_household_is_refused_before_anything_is_written(run, tmp_path):

@@ -89,7 +89,11 @@ def test_journal_entries_are_written_once_and_left_behind_together(spark, tmp_pa
     journal.record("load-a/b: c", rows=3)
     with pytest.raises(FileExistsError):
         journal.record("load-a/b: c", rows=4)
-    assert (journal.names("load-"), journal.facts("load-a/b: c")) == ({"a/b: c"}, {"rows": 3})
+    assert journal.facts("load-a/b: c") == {"rows": 3}
+    for number in range(10):
+        assert journal.count("step-") == number
+        journal.record(f"step-{number + 1}", rows=number)
+    assert values_of(journal.read("step-", "rows int"), "rows", by=["rows"]) == list(range(10))
     journal.start_over()
     assert "load-a/b: c" not in journal
 

@@ -1,6 +1,7 @@
 """The command line: one subcommand per job."""
 
 import argparse
+import inspect
 import json
 import logging
 import os
@@ -10,29 +11,32 @@ from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattloom.operators.landing import arrivals_as_bronze
+from wattloom.operators.rollups import totals_of_daily
 from wattloom.plans.bronze import Bronze, ingest
+from wattloom.plans.forecasts import forecast_from_model, train_forecast_model
 from wattloom.plans.gold import DAILY, build_gold, gold_balance, gold_tables
-from wattloom.plans.incremental import backfill_daily, load_new_files
+from wattloom.plans.incremental import backfill_daily, load_new_files, withdraw_files
 from wattloom.plans.lake import Lake
 from wattloom.plans.refresh import refresh
 from wattloom.plans.reports import export_reports
-from wattloom.plans.silver import build_silver, silver_table
+from wattloom.plans.silver import Silver, build_silver
 from wattloom.queries.catalog import QUERIES
 from wattloom.session import build_session, local_settings
-from wattloom.settings import Rules
+from wattloom.settings import Rules, wall_clock_now
 from wattloom.sources.csv_files import read_households
 from wattloom.sources.streams import stream_arrivals
 from wattloom.sources.tables import DEFAULT_FORMAT
-from wattloom.streaming.feed import feed_table, start_feed, start_late_readings
 from wattloom.streaming.layers import start_bronze, start_silver
+from wattloom.streaming.live import LiveJob, LiveStage
 from wattloom.streaming.live_tables import LiveCityLoad, LiveHourlyConsumption, LiveOutages, LiveSpikes
 from wattloom.streaming.sessions import ReportingSessions
 
 Options = argparse.Namespace
 
-STREAMED_TABLES = ("bronze", "silver", "feed", "hourly", "city_load", "spikes", "outages", "sessions")
+STREAMED_TABLES = ("bronze", "silver", "all", "feed", "hourly", "city_load", "spikes", "outages", "sessions")
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -51,13 +55,13 @@ def _bronze(spark: SparkSession, options: Options) -> Any:
 
 def _silver(spark: SparkSession, options: Options) -> Any:
     """Build the Silver table from Bronze and the household file."""
-    bronze, silver = Bronze(spark, options.bronze, options.format), silver_table(spark, options.silver, options.format)
+    bronze, silver = Bronze(spark, options.bronze, options.format), Silver(spark, options.silver, options.format)
     return build_silver(bronze, read_households(spark, options.households), silver, _rules(options))
 
 
 def _gold(spark: SparkSession, options: Options) -> Any:
     """Build the five Gold tables from Silver."""
-    silver = silver_table(spark, options.silver, options.format)
+    silver = Silver(spark, options.silver, options.format)
     return build_gold(silver, gold_tables(spark, options.gold, options.format), _rules(options))
 
 
@@ -74,6 +78,7 @@ def _refresh(spark: SparkSession, options: Options) -> Any:
         options.households,
         rules=_rules(options),
         loaded_at=options.loaded_at,
+        forecast_at=options.forecast,
         resume=options.resume,
     )
     return [asdict(report) for report in reports]
@@ -98,46 +103,82 @@ def _check(spark: SparkSession, options: Options) -> Any:
     return [month.asDict() for month in gold_balance(lake.silver, lake.gold).where("NOT is_balanced").collect()]
 
 
+def _withdraw(spark: SparkSession, options: Options) -> Any:
+    """Take faulty delivered files out of Silver and Gold; Bronze keeps their rows."""
+    files = spark.tvf.explode(F.lit(options.files)).toDF("_source_file")
+    withdraw_files(Lake(spark, options.lake, options.format), files, _households(spark, options), _rules(options))
+    return {"withdrawn": options.files}
+
+
+def _compact(spark: SparkSession, options: Options) -> Any:
+    """Merge the small files of Bronze's earlier dates."""
+    return {"dates": Lake(spark, options.lake, options.format).bronze.compact(options.before)}
+
+
+def _train(spark: SparkSession, options: Options) -> Any:
+    """Train the next-day model on the daily table and store it."""
+    train_forecast_model(_daily_totals(spark, options), options.model, options.before)
+    return {"model": options.model}
+
+
+def _forecast(spark: SparkSession, options: Options) -> Any:
+    """Forecast a range of dates from the daily table with a stored model, and store the result as Parquet."""
+    forecasts = forecast_from_model(options.model, _daily_totals(spark, options), options.first_date, options.last_date)
+    return _store(forecasts, options.result)
+
+
 def _stream(spark: SparkSession, options: Options) -> Any:
-    """Keep one table of a lake current from a folder of arriving Parquet files of stamped readings."""
+    """Keep tables of a lake current from a folder of arriving Parquet files of stamped readings."""
     lake, rules, every = Lake(spark, options.lake, options.format), _rules(options), options.every
     stream = arrivals_as_bronze(stream_arrivals(spark, options.arrivals))
-    path, checkpoint = f"{lake.root}/live/{options.table}", f"{lake.root}/checkpoints/{options.table}"
-
-    def households() -> DataFrame:
-        if not options.households:
-            raise SystemExit(f"the {options.table} stream needs --households")
-        return read_households(spark, options.households)
-
+    root, landing = f"{lake.root}/live/{options.table}", f"{lake.root}/checkpoints/landing"
+    definitions = {
+        "hourly": LiveHourlyConsumption,
+        "city_load": lambda: LiveCityLoad(_households(spark, options)),
+        "spikes": lambda: LiveSpikes(rules),
+        "outages": lambda: LiveOutages(rules),
+    }
     match options.table:
         case "bronze":
-            queries = [start_bronze(stream, lake.bronze, f"{lake.root}/checkpoints/landing", every)]
+            queries = [start_bronze(stream, lake.bronze, landing, every)]
         case "silver":
-            queries = [start_silver(stream, lake, households(), f"{lake.root}/checkpoints/landing", rules, every)]
+            queries = [start_silver(stream, lake, _households(spark, options), landing, rules, every)]
+        case "all":
+            queries = LiveStage(spark, root, _households(spark, options), rules, options.format).start(stream, every)
         case "feed":
-            queries = [
-                start_feed(stream, feed_table(spark, path), checkpoint, every),
-                start_late_readings(stream, f"{path}_late", f"{checkpoint}_late", every),
-            ]
-        case "hourly":
-            queries = [LiveHourlyConsumption(spark, path, checkpoint).start(stream, every)]
-        case "city_load":
-            queries = [LiveCityLoad(spark, path, checkpoint, households()).start(stream, every)]
-        case "spikes":
-            queries = [LiveSpikes(spark, path, checkpoint, rules).start(stream, every)]
-        case "outages":
-            queries = [LiveOutages(spark, path, checkpoint, rules).start(stream, every)]
-        case _:
-            queries = [ReportingSessions(spark, path, checkpoint).start(stream, every)]
-    for query in queries:
-        query.awaitTermination()
+            queries = [LiveJob(spark, root, [], options.format, publish_feed=True).start(stream, every)]
+        case "sessions":
+            sessions = ReportingSessions(spark, root, f"{root}/checkpoints/sessions", table_format=options.format)
+            queries = [sessions.start(stream, every)]
+        case name:
+            queries = [LiveJob(spark, root, [definitions[name]()], options.format).start(stream, every)]
+    # Waiting in turns brings out a failure of either query while the other is still running.
+    while not all([query.awaitTermination(1) for query in queries]):
+        pass
     return {"table": options.table}
 
 
 def _query(spark: SparkSession, options: Options) -> Any:
     """Run a ready-made query over a folder of raw tables and store its result as Parquet."""
-    QUERIES[options.name](spark, options.data).write.parquet(options.result)
-    return {"total_rows": spark.read.parquet(options.result).count()}
+    query = QUERIES[options.name]
+    if options.tables and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} stores no tables or models")
+    return _store(query(spark, options.data, **({"output_dir": options.tables} if options.tables else {})), options.result)
+
+
+def _store(result: DataFrame, path: str) -> dict[str, int]:
+    result.write.parquet(path)
+    return {"total_rows": result.sparkSession.read.parquet(path).count()}
+
+
+def _daily_totals(spark: SparkSession, options: Options) -> DataFrame:
+    return totals_of_daily(Lake(spark, options.lake, options.format).gold[DAILY].read())
+
+
+def _households(spark: SparkSession, options: Options) -> DataFrame:
+    if not options.households:
+        raise SystemExit("this job needs --households")
+    return read_households(spark, options.households)
 
 
 def _rules(options: Options) -> Rules:
@@ -149,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--format",
         default=os.environ.get("TABLE_FORMAT", DEFAULT_FORMAT),
-        help="format of all stored layers: parquet, orc or delta (default: $TABLE_FORMAT, else parquet)",
+        help="format of all stored tables: parquet, orc or delta (default: $TABLE_FORMAT, else parquet)",
     )
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
     commands = parser.add_subparsers(required=True, metavar="JOB")
@@ -172,14 +213,27 @@ def _parser() -> argparse.ArgumentParser:
     command("export", _export, "gold", "reports")
     full = command("refresh", _refresh, "readings", "households", "lake", with_rules=True)
     full.add_argument("--resume", action="store_true", help="keep the stages that the last refresh finished")
+    full.add_argument(
+        "--forecast",
+        nargs="?",
+        type=datetime.fromisoformat,
+        const=wall_clock_now(),
+        metavar="TIME",
+        help="also publish the day's forecast, as issued at this time or now",
+    )
     command("load-new", _load_new, "readings", "households", "lake", with_rules=True)
-    backfill = command("backfill", _backfill, "lake")
-    for flag in ("--first-date", "--last-date"):
-        backfill.add_argument(flag, type=date.fromisoformat, required=True)
+    command("withdraw", _withdraw, "households", "lake", with_rules=True).add_argument("files", nargs="+", metavar="FILE")
+    command("compact", _compact, "lake").add_argument("--before", type=date.fromisoformat, required=True)
+    command("train", _train, "lake", "model").add_argument("--before", type=date.fromisoformat, default=date.max)
+    for dated in (command("backfill", _backfill, "lake"), command("forecast", _forecast, "lake", "model", "result")):
+        for flag in ("--first-date", "--last-date"):
+            dated.add_argument(flag, type=date.fromisoformat, required=True)
     command("check", _check, "lake")
     stream = command("stream", _stream, "arrivals", "lake", with_rules=True)
     stream.add_argument("table", choices=STREAMED_TABLES)
-    stream.add_argument("--households", metavar="PATH", help="needed for silver and city_load")
+    stream.add_argument("--households", metavar="PATH", help="needed for silver, all and city_load")
     stream.add_argument("--every", help="an interval such as '5 minutes' (default: catch up and end)")
-    command("query", _query, "data", "result").add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
+    query = command("query", _query, "data", "result")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="%(choices)s")
+    query.add_argument("--tables", metavar="PATH", help="keep the tables and models that the query stores, here")
     return parser

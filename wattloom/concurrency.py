@@ -10,10 +10,12 @@ from pyspark.sql import SparkSession
 Key = TypeVar("Key")
 Result = TypeVar("Result")
 
+MOST_AT_ONCE = 8
+
 
 def for_each(spark: SparkSession, keys: Iterable[Key], job: Callable[[Key], Result]) -> dict[Key, Result]:
-    """Run ``job`` for a handful of keys at once, under the caller's job group. The first failure is raised."""
+    """Run ``job`` for each key, several at once, under the caller's job group. The first failure is raised."""
     keys = list(keys)
-    with ThreadPoolExecutor(max(len(keys), 1)) as pool:
+    with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
         return {key: future.result() for key, future in running.items()}

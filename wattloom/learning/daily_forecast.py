@@ -19,6 +19,14 @@ FEATURES = [*(f"lag_{days}" for days in LAGS), "same_weekday", "four_weeks", "we
 USUAL_CHANGE = 0.5
 
 
+def with_days_ahead(totals: DataFrame) -> DataFrame:
+    """The totals, and a null total for each date that has none but follows one, so that it can be forecast."""
+    next_date = F.lead("date").over(Window.partitionBy("meter_id").orderBy("date"))
+    today, ahead = F.struct("date", "total_kwh"), F.struct(F.date_add("date", 1).alias("date"), F.lit(None).alias("total_kwh"))
+    days = F.when(F.col("next_date") == ahead.date, F.array(today)).otherwise(F.array(today, ahead))
+    return totals.withColumn("next_date", next_date).select("meter_id", F.inline(days))
+
+
 def forecast_examples(totals: DataFrame) -> DataFrame:
     """One row per daily total that follows seven days with totals. Its features use only earlier days."""
     by_day = Window.partitionBy("meter_id").orderBy("day")
@@ -35,7 +43,7 @@ def forecast_examples(totals: DataFrame) -> DataFrame:
             F.array(*same_weekdays).alias("weekdays"),
             F.collect_list(total).over(by_day.rangeBetween(-max(SAME_WEEKDAY_LAGS), -1)).alias("month"),
         )
-        .where(F.col("days_spanned") == len(LAGS))
+        .where((F.col("days_spanned") == len(LAGS)) & F.forall("week", lambda day: day.isNotNull()))
         .withColumn("level", array_median(F.col("week")))
     )
     return histories.select(

@@ -1,10 +1,12 @@
 """The household dimension: typing it, attaching it, updating it and checking it against the readings."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattloom.functions.clock import month_text
 from wattloom.functions.numbers import exceeds
 from wattloom.functions.parsing import empty_to_null, is_missing, parse_number
+from wattloom.operators.as_of import as_of
 from wattloom.operators.ranking import top_per_group
 from wattloom.operators.skew import look_up
 
@@ -60,6 +62,35 @@ def household_changes(dimension: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def household_versions(households: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version of every listed or updated household, in force from ``valid_from`` until before ``valid_to``.
+
+    A first version has no start, and null attributes if the household is unlisted. Of a household's updates at the same
+    time, the one with the highest ``update_id`` counts.
+    """
+    addressed = updates.where(~is_missing(F.col("household_id")))
+    winners = top_per_group(addressed, ["household_id", "updated_at"], [F.desc("update_id")], 1)
+    later = parse_households(winners).select("household_id", F.col("updated_at").alias("valid_from"), *ATTRIBUTES)
+    first = households.select("household_id", *ATTRIBUTES).join(addressed.select("household_id").distinct(), "household_id", "full")
+    valid_to = F.lead("valid_from").over(Window.partitionBy("household_id").orderBy("valid_from")).alias("valid_to")
+    return later.unionByName(first, allowMissingColumns=True).select("household_id", "valid_from", valid_to, *ATTRIBUTES)
+
+
+def use_by_version(readings: DataFrame, versions: DataFrame) -> DataFrame:
+    """Readings and energy per month under each of :func:`household_versions`. Unknown households have one, of nulls."""
+    totals = (F.sum("readings").alias("readings"), F.sum("total_kwh").alias("total_kwh"))
+    moments = readings.groupBy("household_id", "timestamp").agg(
+        F.count("*").alias("readings"), F.sum("units_consumed").alias("total_kwh")
+    )
+    starts = versions.where("valid_from IS NOT NULL").withColumn("timestamp", F.col("valid_from"))
+    version = F.struct("valid_from").alias("version")
+    months = as_of(moments, starts, "household_id", "valid_from").groupBy(
+        "household_id", version, month_text(F.col("timestamp")).alias("month")
+    )
+    described = months.agg(*totals).join(versions.select("*", version), ["household_id", "version"], "left")
+    return described.select("household_id", "valid_from", "month", "valid_to", *ATTRIBUTES, "readings", "total_kwh")
+
+
 def household_issues(readings: DataFrame, households: DataFrame) -> DataFrame:
     """One row per household and fault: not listed, never read, or listed with an unusable attribute."""
     activity = (

@@ -101,3 +101,8 @@ def daily_totals(readings: DataFrame) -> DataFrame:
     return readings.groupBy("meter_id", F.to_date("timestamp").alias("date")).agg(
         F.sum("units_consumed").alias("total_kwh")
     )
+
+
+def totals_of_daily(daily: DataFrame) -> DataFrame:
+    """:func:`daily_totals` from the daily table instead of the readings."""
+    return daily.groupBy("meter_id", "date").agg(F.sum("total_kwh_daily").alias("total_kwh"))

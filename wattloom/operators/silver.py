@@ -15,8 +15,10 @@ from wattloom.functions.clock import DAY_HOURS, DAY_SECONDS, hour_number
 from wattloom.functions.frames import throughout
 from wattloom.operators import anomalies
 from wattloom.operators.cleaning import is_valid, last_valid_value, parse_readings
-from wattloom.operators.households import with_household
+from wattloom.operators.coverage import fill_hours
+from wattloom.operators.households import ATTRIBUTES, with_household
 from wattloom.operators.series import Series, busy_meters, map_series
+from wattloom.operators.skew import fits_broadcast
 from wattloom.settings import STANDARD_RULES, Rules
 
 IMPUTED_COLUMNS = [
@@ -46,9 +48,7 @@ def imputed_readings(bronze: DataFrame, per_meter: Operator = _unchanged) -> Dat
     Before the first valid value it becomes zero and is not marked. ``empty_hours`` counts the clock hours
     without a reading that lie between this one and the meter's next.
     """
-    return map_series(
-        parse_readings(bronze), busy_meters(bronze), lambda series: per_meter(_impute(series).select(*IMPUTED_COLUMNS))
-    )
+    return _impute_parsed(parse_readings(bronze), busy_meters(bronze), per_meter)
 
 
 def measured_readings(
@@ -59,8 +59,8 @@ def measured_readings(
 
 
 def flagged_readings(bronze: DataFrame, rules: Rules = STANDARD_RULES, per_meter: Operator = _unchanged) -> DataFrame:
-    """Measured readings with ``is_spike``, ``is_zero_extended`` and ``is_deviation``."""
-    return measured_readings(bronze, rules.baseline_days, lambda rows: per_meter(anomalies.flag_anomalies(rows, rules)))
+    """Measured readings with ``is_spike``, ``is_zero_extended`` and ``is_deviation``, after any filling of hours."""
+    return _flag_parsed(parse_readings(bronze), busy_meters(bronze), rules, per_meter)
 
 
 def silver_readings(bronze: DataFrame, households: DataFrame, rules: Rules = STANDARD_RULES) -> DataFrame:
@@ -72,6 +72,16 @@ def silver_readings(bronze: DataFrame, households: DataFrame, rules: Rules = STA
     return enriched.select(*schemas.column_names(schemas.SILVER))
 
 
+def silver_by_meter(parsed: DataFrame, busy: list[str] | None, households: DataFrame, rules: Rules) -> DataFrame:
+    """Silver rows with their ``ingestion_time``, from typed readings, and still partitioned by meter for storing.
+
+    Households that are too many to broadcast are therefore joined before the shuffle by meter rather than after it.
+    """
+    if fits_broadcast(households.select("household_id", *ATTRIBUTES)):
+        return with_household(_flag_parsed(parsed, busy, rules), households)
+    return _flag_parsed(with_household(parsed, households), busy, rules)
+
+
 def measure_parsed(
     parsed: DataFrame, busy: list[str] | None, baseline_days: int, per_meter: Operator = _unchanged
 ) -> DataFrame:
@@ -83,13 +93,28 @@ def measure_parsed(
             .transform(anomalies.measure_zero_runs, series.slice)
             .transform(anomalies.measure_rolling_mean, series.lane_keys, baseline_days * DAY_SECONDS)
             .transform(anomalies.measure_weekly_pattern)
-            .select(*IMPUTED_COLUMNS, *anomalies.MEASURES)
+            .select(*_columns_for(parsed), *anomalies.MEASURES)
             .transform(per_meter)
         )
 
     return map_series(parsed, busy, measure, baseline_days * DAY_HOURS)
 
 
+def _flag_parsed(parsed: DataFrame, busy: list[str] | None, rules: Rules, per_meter: Operator = _unchanged) -> DataFrame:
+    if rules.fill_gap_hours:
+        filled = fill_hours(_impute_parsed(parsed, busy), rules.fill_gap_hours)
+        parsed = filled.select([name for name in parsed.columns if name in filled.columns])
+    return measure_parsed(parsed, busy, rules.baseline_days, lambda rows: per_meter(anomalies.flag_anomalies(rows, rules)))
+
+
+def _impute_parsed(parsed: DataFrame, busy: list[str] | None, per_meter: Operator = _unchanged) -> DataFrame:
+    return map_series(parsed, busy, lambda series: per_meter(_impute(series).select(_columns_for(parsed))))
+
+
+def _columns_for(parsed: DataFrame) -> list[str]:
+    return [*IMPUTED_COLUMNS, *(name for name in ATTRIBUTES if name in parsed.columns)]
+
+
 def _impute(series: Series) -> DataFrame:
     """Fill invalid values. The same pass numbers the rows and measures gaps; Spark drops what nothing uses."""
     in_slice = series.slice

@@ -2,65 +2,167 @@
 
 import logging
 import uuid
-from collections.abc import Collection
-from datetime import datetime
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
+from typing import Any
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wattloom import schemas
+from wattloom.concurrency import for_each
 from wattloom.functions.clock import wall_clock
 from wattloom.operators.landing import add_lineage
+from wattloom.operators.late_data import all_but, only
 from wattloom.settings import wall_clock_now
 from wattloom.sources.csv_files import read_deliveries
 from wattloom.sources.tables import DEFAULT_FORMAT, Table
 
 log = logging.getLogger(__name__)
 
+DATE_COLUMN = "_ingestion_date"
 LOAD_COLUMN = "_load_id"
+LOAD = "load-"
 FILES = "files-"
 
+TARGET_FILE_BYTES = 128 << 20
+
 
 class Bronze(Table):
     """The Bronze table, partitioned by date of arrival and, within a date, by load.
 
     A load has folders of its own, so landing it never touches another, and landing it again after a
-    failure replaces what the failed attempt left.
+    failure replaces what the failed attempt left. The table's state lists the few loads that are unfinished,
+    so no step has to go through all that have landed.
     """
 
-    partition_columns = ("_ingestion_date", LOAD_COLUMN)
+    partition_columns = (DATE_COLUMN, LOAD_COLUMN)
 
     def __init__(self, spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT) -> None:
         super().__init__(spark, path, schemas.BRONZE, table_format)
 
     def read(self) -> DataFrame:
         """The rows of all loads that have landed completely."""
-        return self.read_loads(self.loads)
-
-    def read_loads(self, load_ids: Collection[str]) -> DataFrame:
-        """The rows of some loads."""
-        return self._scan().where(F.col(LOAD_COLUMN).isin(*load_ids)).select(*self.schema.names)
-
-    def start_with(self, rows: DataFrame, load_id: str | None = None) -> int:
-        """Replace the table by a single load of Bronze rows, and return their number."""
+        return self._landed(None)
+
+    def read_in_force(self) -> DataFrame:
+        """The rows of all files that have not been withdrawn."""
+        return self._in_force(self.read())
+
+    def read_added(self, events: Sequence[dict[str, Any]]) -> DataFrame:
+        """The rows in force that some events added. If a date was compacted meanwhile, all its rows stand in for them."""
+        compacted = {day for event in events for day in event.get("compacted", ())}
+        added = [(day, event["folder"]) for event in events for day in event.get("dates", ())]
+        return self._in_force(self._landed({day if day in compacted else f"{day}/{folder}" for day, folder in added}))
+
+    def read_withdrawn(self, events: Sequence[dict[str, Any]]) -> DataFrame | None:
+        """The rows that some events withdrew, or None if they are no withdrawals."""
+        withdrawals = [event["withdrawal"] for event in events if "withdrawal" in event]
+        return only(self.read(), self._withdrawn_files(withdrawals)) if withdrawals else None
+
+    @property
+    def unfinished(self) -> list[str]:
+        """The ids of the loads that were begun and have not landed."""
+        return self.state.get("unfinished", [])
+
+    def has_landed(self, load_id: str) -> bool:
+        """True if the load is completely in the table."""
+        was_begun = LOAD + load_id in self.journal or load_id == self.state.get("first_load")
+        return was_begun and load_id not in self.unfinished
+
+    def start_with(self, rows: DataFrame, load_id: str | None = None, file_per_delivery: bool = False) -> int:
+        """Replace the table by one load of Bronze rows, and return their number.
+
+        With ``file_per_delivery``, no data file mixes source files, as if each had been landed on its own.
+        """
         load_id = load_id or _new_load_id()
-        return self.replace(rows.withColumn(LOAD_COLUMN, F.lit(load_id)), loads=[load_id])["total_rows"]
+        rows = rows.withColumn(LOAD_COLUMN, F.lit(_folder_name(load_id)))
+        if file_per_delivery:
+            rows = rows.withColumn(LOAD_COLUMN, F.md5("_source_file")).hint("rebalance", LOAD_COLUMN)
+        return self.replace(rows, first_load=load_id)["total_rows"]
+
+    def begin(self, load_id: str) -> None:
+        """Announce a load, so that whatever is written for it stays unseen until :meth:`append` has finished."""
+        self.create_if_absent()
+        self.finish_compaction()
+        if load_id not in self.unfinished:
+            self.note_change(unfinished=[*self.unfinished, load_id])
+        if LOAD + load_id not in self.journal:
+            self.journal.record(LOAD + load_id)
 
     def append(self, rows: DataFrame, load_id: str) -> int:
         """Add a load of Bronze rows unless one with this id has landed, and return the number added."""
-        if load_id in self.loads:
+        if self.has_landed(load_id):
             log.info("load %s is already in %s", load_id, self.path)
             return 0
-        self.create_if_absent()
-        observation = Observation()
-        writer = self._writer(rows.withColumn(LOAD_COLUMN, F.lit(load_id)), observation, [F.count("*").alias("rows")])
+        self.begin(load_id)
+        observation, folder = Observation(), _folder_name(load_id)
+        metrics = [F.count("*").alias("rows"), F.collect_set(DATE_COLUMN).cast("array<string>").alias("dates")]
+        writer = self._writer(rows.withColumn(LOAD_COLUMN, F.lit(folder)), observation, metrics)
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-        self.record_load(load_id)
+        others = [other for other in self.unfinished if other != load_id]
+        self.note_change({"folder": folder, "dates": observation.get["dates"]}, unfinished=others)
         log.info("appended load %s to %s: %d rows", load_id, self.path, observation.get["rows"])
         return observation.get["rows"]
 
-    def _distributed(self, rows: DataFrame) -> DataFrame:
+    def withdraw(self, files: DataFrame) -> None:
+        """Put the files named in a column ``_source_file`` out of force for good. Their rows stay in the table."""
+        number = self.state.get("withdrawals", 0) + 1
+        files.select("_source_file").distinct().write.parquet(f"{self.path}/_withdrawn/{number}", "overwrite")
+        self.note_change({"withdrawal": number}, withdrawals=number)
+
+    def file_sizes(self) -> DataFrame:
+        """Per date, the number of its data ``files`` and their ``bytes``."""
+        files = self.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(self.path)
+        day = F.regexp_extract("path", f"{DATE_COLUMN}=([^/]+)/{LOAD_COLUMN}=[^/]+/[^/]+$", 1).try_cast("date")
+        return files.groupBy(day.alias(DATE_COLUMN)).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
+    def compact(self, before: date, file_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+        """Merge the files of each earlier date into one per ``file_bytes``, and return the dates that needed it.
+
+        Their rows are copied aside first, and readers use that copy until the last date has been replaced. So a
+        compaction that is stopped loses nothing, and the next writer finishes it.
+        """
+        self.finish_compaction()
+        sizes = self.file_sizes().withColumn("wanted", F.ceil(F.col("bytes") / file_bytes))
+        fragmented = sizes.where((F.col(DATE_COLUMN) < before) & (F.col("files") > F.col("wanted")))
+        plan = {str(row[DATE_COLUMN]): row.wanted for row in fragmented.collect()}
+        if plan:
+            self._copy_aside().start_with(self._landed(plan))
+            self.note_change({"compacted": sorted(plan)}, compacting=plan)
+            self.finish_compaction()
+        return sorted(plan)
+
+    def finish_compaction(self) -> None:
+        """Replace the files of the dates that are being compacted, if there are any."""
+        if plan := self.state.get("compacting"):
+            copy = self._copy_aside()
+            for_each(self.spark, plan, lambda day: self._overwrite_partition(day, copy._scan([day]).coalesce(plan[day])))
+            self.note_change(compacting={})
+            copy.start_with(self._landed([]))
+
+    def _landed(self, partitions: Collection[str] | None) -> DataFrame:
+        state = self.state
+        rows = self._scan(partitions).where(~F.col(LOAD_COLUMN).isin(*map(_folder_name, state.get("unfinished", ()))))
+        if compacting := state.get("compacting"):
+            elsewhere = rows.where(~F.col(DATE_COLUMN).cast("string").isin(*compacting))
+            rows = elsewhere.unionByName(self._copy_aside()._scan(partitions))
+        return rows.select(*self.schema.names)
+
+    def _in_force(self, rows: DataFrame) -> DataFrame:
+        withdrawals = range(1, self.state.get("withdrawals", 0) + 1)
+        return all_but(rows, self._withdrawn_files(withdrawals)) if withdrawals else rows
+
+    def _withdrawn_files(self, withdrawals: Sequence[int]) -> DataFrame:
+        folders = (f"{self.path}/_withdrawn/{number}" for number in withdrawals)
+        return self.spark.read.schema("_source_file string").parquet(*folders).distinct()
+
+    def _copy_aside(self) -> "Bronze":
+        return Bronze(self.spark, f"{self.path}/_compacting/rows", self.format)
+
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names, LOAD_COLUMN)
 
 
@@ -69,7 +171,7 @@ def ingest(deliveries: str, bronze: Bronze, loaded_at: datetime | None = None) -
     delivered = read_deliveries(bronze.spark, deliveries)
     load_id, loaded_at = _new_load_id(), loaded_at or wall_clock_now()
     rows = bronze.start_with(add_lineage(delivered, wall_clock(loaded_at)), load_id)
-    bronze.journal.record(FILES + load_id, files=_files_of(delivered), loaded_at=loaded_at.isoformat())
+    bronze.journal.record(FILES + load_id, files=files_of(delivered), loaded_at=loaded_at.isoformat())
     return rows
 
 
@@ -79,25 +181,31 @@ def ingest_new_files(deliveries: str, bronze: Bronze, loaded_at: datetime | None
     The files of a load are recorded before it lands, so a stopped run is finished with the same files
     and the same stamp, whatever has arrived since.
     """
-    journal = bronze.journal
-    loads = {load_id: journal.facts(FILES + load_id) for load_id in journal.names(FILES)}
-    known = {file for load in loads.values() for file in load["files"]}
-    if new_files := [file for file in _files_of(read_deliveries(bronze.spark, deliveries)) if file not in known]:
+    spark, journal = bronze.spark, bronze.journal
+    present = pa.table({"file": pa.array(files_of(read_deliveries(spark, deliveries)), pa.string())})
+    known = journal.read(FILES, "files array<string>").select(F.explode("files").alias("file"))
+    if new_files := sorted(file for (file,) in spark.createDataFrame(present).join(known, "file", "anti").collect()):
         load_id = _new_load_id()
-        loads[load_id] = {"files": new_files, "loaded_at": (loaded_at or wall_clock_now()).isoformat()}
-        journal.record(FILES + load_id, **loads[load_id])
+        bronze.begin(load_id)
+        journal.record(FILES + load_id, files=new_files, loaded_at=(loaded_at or wall_clock_now()).isoformat())
 
     added = 0
-    for load_id in loads.keys() - bronze.loads:
-        delivered = read_deliveries(bronze.spark, deliveries, loads[load_id]["files"])
-        stamp = wall_clock(datetime.fromisoformat(loads[load_id]["loaded_at"]))
-        added += bronze.append(add_lineage(delivered, stamp), load_id)
+    for load_id in bronze.unfinished:
+        if load := journal.facts(FILES + load_id):
+            stamp = wall_clock(datetime.fromisoformat(load["loaded_at"]))
+            added += bronze.append(add_lineage(read_deliveries(spark, deliveries, load["files"]), stamp), load_id)
     return added
 
 
-def _files_of(delivered: DataFrame) -> list[str]:
-    return sorted(map(unquote, delivered.inputFiles()))
+def files_of(rows: DataFrame) -> list[str]:
+    """The sorted paths of the files that some rows are read from."""
+    return sorted(map(unquote, rows.inputFiles()))
 
 
 def _new_load_id() -> str:
     return uuid.uuid4().hex
+
+
+def _folder_name(load_id: str) -> str:
+    """A name for a load's folders that needs no escaping, whatever characters its id has."""
+    return uuid.uuid5(uuid.NAMESPACE_OID, load_id).hex

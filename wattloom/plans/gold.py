@@ -1,7 +1,7 @@
 """Gold: the five business tables."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,7 @@ from wattloom.settings import STANDARD_RULES, Rules
 from wattloom.sources.scratch import materialize
 from wattloom.sources.tables import (
     DEFAULT_FORMAT,
+    BucketedMonthlyTable,
     BucketedTable,
     ChronologicalTable,
     MonthlyTable,
@@ -44,7 +45,7 @@ class GoldSpec:
 
 
 GOLD = {
-    HOURLY: GoldSpec(schemas.HOURLY, BucketedTable, ("meter_id", "hour_start"), "hour_start", "sum_kwh"),
+    HOURLY: GoldSpec(schemas.HOURLY, BucketedMonthlyTable, ("meter_id", "hour_start"), "hour_start", "sum_kwh"),
     DAILY: GoldSpec(schemas.DAILY, MonthlyTable, ("date", "meter_id"), "date", "total_kwh_daily"),
     MONTHLY: GoldSpec(schemas.MONTHLY, BucketedTable, ("household_id", "month"), "month", "total_kwh_monthly"),
     TRENDS: GoldSpec(schemas.TRENDS, BucketedTable, ("meter_id", "date"), "date", "total_kwh_daily"),
@@ -81,8 +82,13 @@ def gold_rows(silver: DataFrame, rules: Rules = STANDARD_RULES) -> dict[str, Dat
 
 def build_gold(silver: Table, gold: Mapping[str, Table], rules: Rules = STANDARD_RULES) -> dict[str, int]:
     """Replace the five Gold tables from stored Silver, and return each one's row count."""
-    rows, loads = gold_rows(silver.read(), rules), sorted(silver.loads)
-    return for_each(silver.spark, GOLD, lambda name: gold[name].replace(rows[name], loads=loads)["total_rows"])
+    return prepare_gold(silver, gold, rules)()
+
+
+def prepare_gold(silver: Table, gold: Mapping[str, Table], rules: Rules) -> Callable[[], dict[str, int]]:
+    """Do the work that the Gold tables share, and return the function that writes them."""
+    rows, origin = gold_rows(silver.read(), rules), {"source": silver.version, "rules": asdict(rules)}
+    return lambda: for_each(silver.spark, GOLD, lambda name: gold[name].replace(rows[name], **origin)["total_rows"])
 
 
 def gold_summary(gold: Mapping[str, Table]) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 
 from wattloom.plans.bronze import Bronze
+from wattloom.plans.forecasts import forecast_table
 from wattloom.plans.gold import gold_tables
-from wattloom.plans.silver import silver_table
+from wattloom.plans.silver import Silver
 from wattloom.sources.journal import Journal
 from wattloom.sources.tables import DEFAULT_FORMAT
 
@@ -16,7 +17,8 @@ class Lake:
         self.spark = spark
         self.root = root
         self.bronze = Bronze(spark, f"{root}/bronze", table_format)
-        self.silver = silver_table(spark, f"{root}/silver", table_format)
+        self.silver = Silver(spark, f"{root}/silver", table_format)
         self.gold = gold_tables(spark, f"{root}/gold", table_format)
+        self.forecast = forecast_table(spark, f"{root}/gold", table_format)
         self.reports = f"{root}/reports"
         self.journal = Journal(spark, f"{root}/_journal")

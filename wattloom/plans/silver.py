@@ -1,24 +1,54 @@
 """Silver: one cleaned, enriched and flagged row per meter and time."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import schemas
+from wattloom.concurrency import for_each
 from wattloom.operators.audit import quality_counts
-from wattloom.operators.cleaning import READING_KEY
-from wattloom.operators.silver import silver_readings
+from wattloom.operators.cleaning import READING_KEY, parse_readings
+from wattloom.operators.households import ATTRIBUTES
+from wattloom.operators.series import busy_meters
+from wattloom.operators.silver import silver_by_meter
 from wattloom.plans.bronze import Bronze
 from wattloom.settings import STANDARD_RULES, Rules
-from wattloom.sources.tables import DEFAULT_FORMAT, BucketedTable
+from wattloom.sources.tables import DEFAULT_FORMAT, BucketedMonthlyTable, Version, checksum
+
+
+class Silver(BucketedMonthlyTable):
+    """The Silver table, organised by meter and month.
+
+    Each row keeps the arrival stamp of its winning copy, so a new load can be merged without going back to Bronze.
+    The table's state names the rules, the households and the version of Bronze that its rows reflect.
+    """
 
+    private_columns = ("ingestion_time",)
 
-def silver_table(spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT) -> BucketedTable:
-    """The Silver table at a path, organised by meter."""
-    return BucketedTable(spark, path, schemas.SILVER, READING_KEY, table_format)
+    def __init__(self, spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT) -> None:
+        super().__init__(spark, path, f"{schemas.SILVER}, ingestion_time timestamp_ntz", READING_KEY, table_format)
 
 
-def build_silver(
-    bronze: Bronze, households: DataFrame, silver: BucketedTable, rules: Rules = STANDARD_RULES
+def build_silver(bronze: Bronze, households: DataFrame, silver: Silver, rules: Rules = STANDARD_RULES) -> dict[str, int]:
+    """Replace Silver from all of Bronze that is in force. Returns the counts of all, invalid, imputed and flagged rows."""
+    return store_silver(bronze.read_in_force(), households, silver, rules, bronze.version)
+
+
+def store_silver(
+    bronze_rows: DataFrame,
+    households: DataFrame,
+    silver: Silver,
+    rules: Rules = STANDARD_RULES,
+    source: Version | None = None,
 ) -> dict[str, int]:
-    """Replace Silver from all of Bronze. Returns the counts of all, invalid, imputed and flagged rows."""
-    loads = sorted(bronze.loads)
-    return silver.replace(silver_readings(bronze.read_loads(loads), households, rules), quality_counts(), loads=loads)
+    """:func:`build_silver` for Bronze rows from anywhere."""
+    probes = {"busy": lambda: busy_meters(bronze_rows), "households": lambda: household_checksum(households)}
+    found = for_each(silver.spark, probes, lambda name: probes[name]())
+    rows = silver_by_meter(parse_readings(bronze_rows), found["busy"], households, rules)
+    origin = {"source": source, "rules": asdict(rules), "households": found["households"]}
+    return silver.replace(rows, quality_counts(), shuffle=found["busy"] is None, **origin)
+
+
+def household_checksum(households: DataFrame) -> int:
+    """A number that changes with any household's attributes."""
+    return households.agg(checksum(["household_id", *ATTRIBUTES])).collect()[0][0]

@@ -1,12 +1,25 @@
 """Forecasts of the next day and the next week, and their backtests."""
 
+from collections.abc import Sequence
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattloom import schemas
+from wattloom.functions.clock import wall_clock
 from wattloom.operators import forecasts
 from wattloom.operators.rollups import daily_totals
 from wattloom.operators.silver import imputed_readings
+from wattloom.plans.forecasts import FORECAST, publish_forecast
+from wattloom.plans.lake import Lake
+from wattloom.plans.reports import export_reports
 from wattloom.queries.planning import city_hourly_load
+from wattloom.sources.csv_files import read_csv
 from wattloom.sources.dataset import Dataset
+from wattloom.sources.scratch import scratch_folder
+
+NIGHTLY_RUNS = tuple(datetime(2024, 3, day, 1) for day in (2, 3, 4))
 
 
 def forecast_sma(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,5 +52,17 @@ def forecast_city_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.city_load_forecast(city_hourly_load(spark, data_dir))
 
 
+def gold_publish_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs: Sequence[datetime] = NIGHTLY_RUNS
+) -> DataFrame:
+    """Publish the daily forecast on several nights, each knowing only what had arrived; returns the last report."""
+    readings, lake = Dataset(spark, data_dir).readings(), Lake(spark, output_dir or scratch_folder(spark))
+    for run in runs:
+        known = readings.where(F.col("_ingestion_time") < wall_clock(run))
+        publish_forecast(lake.forecast, daily_totals(imputed_readings(known)), run)
+        export_reports(spark, {FORECAST: lake.forecast}, lake.reports)
+    return read_csv(spark, f"{lake.reports}/{FORECAST}", schemas.FORECAST)
+
+
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_totals(imputed_readings(Dataset(spark, data_dir).readings()))

@@ -1,5 +1,6 @@
 """Late, corrected and newly delivered data, merged into what is already stored."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,18 +10,27 @@ from wattloom.functions.clock import wall_clock
 from wattloom.operators import rollups
 from wattloom.operators.alerts import alert_changes, anomaly_alerts
 from wattloom.operators.billing import restatements
+from wattloom.operators.households import household_versions, use_by_version
 from wattloom.operators.late_data import affected_meters, only
 from wattloom.operators.silver import flagged_readings, imputed_readings, silver_readings
 from wattloom.plans.gold import DAILY, MONTHLY, TRENDS, build_gold, gold_table
-from wattloom.plans.incremental import backfill_daily, load_new_files, restate_households, update_gold, update_silver
+from wattloom.plans.incremental import (
+    backfill_daily,
+    load_new_files,
+    restate_households,
+    update_gold,
+    update_silver,
+    withdraw_files,
+)
 from wattloom.plans.lake import Lake
 from wattloom.plans.merges import CurrentReadings, HouseholdRegister, watermark_of
 from wattloom.plans.refresh import refresh
-from wattloom.plans.silver import build_silver
+from wattloom.plans.silver import build_silver, store_silver
 from wattloom.queries.layers import LOAD_TIME
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.replay import restore_deliveries
 from wattloom.sources.scratch import materialize, scratch_folder
+from wattloom.sources.tables import BucketedTable
 
 
 def bronze_append_loads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -119,8 +129,30 @@ def household_upsert(spark: SparkSession, data_dir: str, output_dir: str | None
 def gold_apply_household_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Carry the household updates into stored Silver and Gold; returns the trends table."""
     data, lake = Dataset(spark, data_dir), Lake(spark, output_dir or scratch_folder(spark))
-    lake.silver.replace(silver_readings(data.readings(), data.households()))
+    store_silver(data.readings(), data.households(), lake.silver)
     build_gold(lake.silver, lake.gold)
-    households = household_upsert(spark, data_dir, lake.root)
-    restate_households(lake, households, households.where(F.col("action") != "KEPT"))
+    restate_households(lake, household_upsert(spark, data_dir, lake.root))
+    update_gold(lake)
     return lake.gold[TRENDS].read()
+
+
+def withdraw_bad_delivery(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    arrival_dates: Sequence[date] = (date(2024, 2, 14), date(2024, 2, 15)),
+) -> DataFrame:
+    """Take every file that brought a row on some dates back out of Silver and Gold; returns the daily table."""
+    data, lake = Dataset(spark, data_dir), Lake(spark, output_dir or scratch_folder(spark))
+    refresh(lake, data.readings(), data.households(), with_reports=False)
+    withdraw_files(lake, lake.bronze.read().where(F.col("_ingestion_date").isin(*arrival_dates)), data.households())
+    return lake.gold[DAILY].read()
+
+
+def consumption_by_household_version(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store every version of the households, and total each month's use under the version in force at the time."""
+    data, root = Dataset(spark, data_dir), output_dir or scratch_folder(spark)
+    versions = household_versions(data.households(), data.table("household_updates"))
+    history = BucketedTable(spark, f"{root}/household_history", versions.schema, ["household_id", "valid_from"])
+    history.replace(versions)
+    return use_by_version(imputed_readings(data.readings()), history.read())

@@ -1,23 +1,26 @@
 """The Bronze, Silver and Gold layers: each on its own, and refreshed together."""
 
 from contextlib import suppress
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.clock import WEEK_HOURS, month_text
+from wattloom.functions.numbers import total_of
 from wattloom.operators import rollups
 from wattloom.operators.alerts import anomaly_alerts
 from wattloom.operators.households import with_household
 from wattloom.operators.landing import DELIVERED_FIELDS
 from wattloom.operators.silver import flagged_readings, imputed_readings, silver_readings
 from wattloom.plans import gold
-from wattloom.plans.bronze import ingest
+from wattloom.plans.bronze import DATE_COLUMN, TARGET_FILE_BYTES, ingest
 from wattloom.plans.lake import Lake
 from wattloom.plans.refresh import RefreshStopped, refresh
 from wattloom.plans.reports import export_reports, read_report, report_summary
-from wattloom.plans.silver import build_silver
+from wattloom.plans.silver import build_silver, store_silver
+from wattloom.settings import Rules
 from wattloom.sources.csv_files import read_households
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.replay import deliver_as_csv, restore_deliveries
@@ -122,6 +125,39 @@ def refresh_resume_after_stop(spark: SparkSession, data_dir: str, output_dir: st
     return reduce(DataFrame.union, sizes)
 
 
+def refresh_with_filled_hours(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, max_gap_hours: int = WEEK_HOURS
+) -> DataFrame:
+    """Refresh with absent hours filled into Silver; returns the monthly report and the Silver rows behind each line."""
+    data, lake = Dataset(spark, data_dir), Lake(spark, output_dir or scratch_folder(spark))
+    refresh(lake, data.readings(), data.households(), rules=Rules(fill_gap_hours=max_gap_hours))
+    months = lake.silver.read().groupBy("household_id", month_text(F.col("timestamp")).alias("month"))
+    behind = months.agg(F.count("*").alias("silver_rows"), F.count_if("is_imputed").alias("imputed_rows"))
+    return read_report(spark, lake.reports, gold.MONTHLY).join(behind, ["household_id", "month"])
+
+
+def compact_bronze(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    before: date = date(2024, 3, 1),
+    file_bytes: int = TARGET_FILE_BYTES,
+) -> DataFrame:
+    """Store Bronze with a file per delivery, then merge the files of the earlier dates; describes each date."""
+    bronze = Lake(spark, output_dir or scratch_folder(spark)).bronze
+    bronze.start_with(Dataset(spark, data_dir).readings(), file_per_delivery=True)
+    files_before = materialize(bronze.file_sizes().select(DATE_COLUMN, F.col("files").alias("files_before")))
+    bronze.compact(before, file_bytes)
+    files_after = bronze.file_sizes().select(DATE_COLUMN, F.col("files").alias("files_after"))
+    contents = bronze.read().groupBy(DATE_COLUMN).agg(
+        (F.col(DATE_COLUMN) < before).alias("is_compacted"),
+        F.count("*").alias("row_count"),
+        F.count_distinct("_source_file").alias("source_files"),
+        F.sum(total_of(F.zeroifnull(F.length(name)) for name in DELIVERED_FIELDS)).alias("text_chars"),
+    )
+    return contents.join(files_before, DATE_COLUMN).join(files_after, DATE_COLUMN)
+
+
 def _publish(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
     spark = rows.sparkSession
     table = gold.gold_table(spark, output_dir or scratch_folder(spark), name)
@@ -131,6 +167,6 @@ def _publish(name: str, rows: DataFrame, output_dir: str | None) -> DataFrame:
 
 def _lake_with_gold(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lake:
     data, lake = Dataset(spark, data_dir), Lake(spark, output_dir or scratch_folder(spark))
-    lake.silver.replace(silver_readings(data.readings(), data.households()))
+    store_silver(data.readings(), data.households(), lake.silver)
     gold.build_gold(lake.silver, lake.gold)
     return lake

@@ -11,9 +11,14 @@ from wattloom.learning.neighbours import nearest_shapes
 from wattloom.learning.shapes import day_shapes, meter_shapes
 from wattloom.learning.unusual_days import score_days
 from wattloom.operators.evaluation import final_verdicts
+from wattloom.operators.landing import add_lineage
 from wattloom.operators.rollups import daily_totals
 from wattloom.operators.silver import flagged_readings, imputed_readings
+from wattloom.plans.forecasts import forecast_from_model, train_forecast_model
+from wattloom.queries.layers import LOAD_TIME
+from wattloom.sources.csv_files import read_deliveries
 from wattloom.sources.dataset import Dataset
+from wattloom.sources.replay import restore_deliveries
 from wattloom.sources.scratch import materialize, scratch_folder
 from wattloom.sources.tables import Table
 
@@ -45,6 +50,23 @@ def learned_daily_forecast(
     return daily_forecast.predict(examples.where(~is_training), model)
 
 
+def forecast_with_stored_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_before: date = date(2024, 2, 19),
+    first_date: date = date(2024, 3, 4),
+    last_date: date = date(2024, 3, 6),
+) -> DataFrame:
+    """Train and store the next-day model; then, with the newest deliveries added, forecast from the stored copy."""
+    data, model_path = Dataset(spark, data_dir), f"{output_dir or scratch_folder(spark)}/daily_forecast_model"
+    train_forecast_model(daily_totals(imputed_readings(data.readings())), model_path, train_before)
+
+    delivered = read_deliveries(spark, restore_deliveries(data.table("reading_file_lines")))
+    readings = data.readings().unionByName(materialize(add_lineage(delivered, wall_clock(LOAD_TIME))))
+    return forecast_from_model(model_path, daily_totals(imputed_readings(readings)), first_date, last_date)
+
+
 def learned_anomaly_classifier(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: date = date(2024, 2, 12)
 ) -> DataFrame:

@@ -4,15 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattloom import schemas
 from wattloom.functions.clock import DAY_SECONDS, WEEK_HOURS
-from wattloom.operators import audit, coverage, episodes, sketches
+from wattloom.operators import audit, coverage, episodes, recovery, sketches
 from wattloom.operators.cleaning import parse_readings
 from wattloom.operators.households import household_issues, with_household
 from wattloom.operators.silver import flagged_readings, imputed_readings
 from wattloom.settings import ALLOWED_LATENESS_SECONDS
 from wattloom.sources.dataset import Dataset
-from wattloom.sources.scratch import scratch_folder
-from wattloom.sources.tables import MonthlyTable
+from wattloom.sources.scratch import materialize, scratch_folder
+from wattloom.sources.tables import MonthlyTable, Table
 
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -24,6 +25,14 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str, output_dir: str
     return quarantine.read()
 
 
+def recover_quarantined_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the quarantined readings that can be mended as a delivery of corrections, and tell what each would add."""
+    root, parsed = output_dir or scratch_folder(spark), parse_readings(Dataset(spark, data_dir).readings())
+    recovered = materialize(recovery.recovered_readings(quarantine_bad_readings(spark, data_dir, root), parsed))
+    Table(spark, f"{root}/corrections", schemas.ARRIVALS).replace(recovery.as_delivery(recovered))
+    return recovered
+
+
 def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered lines that repeat a header, or have other than four fields."""
     return audit.malformed_lines(Dataset(spark, data_dir).table("reading_file_lines"))

@@ -2,8 +2,10 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.functions.clock import wall_clock
@@ -15,11 +17,21 @@ from wattloom.sources.dataset import Dataset
 from wattloom.sources.replay import replay_arrivals, replay_deliveries
 from wattloom.sources.scratch import scratch_folder
 from wattloom.streaming.deviations import deviation_table, start_deviations
-from wattloom.streaming.feed import feed_table, start_feed, start_late_readings
 from wattloom.streaming.layers import start_bronze, start_silver
-from wattloom.streaming.live_tables import LiveCityLoad, LiveHourlyConsumption, LiveOutages, LiveSpikes
+from wattloom.streaming.live import LiveJob, LiveStage
+from wattloom.streaming.live_tables import LiveCityLoad, LiveHourlyConsumption, LiveOutages, LiveSpikes, LiveTable
 from wattloom.streaming.sessions import ReportingSessions
 
+# The column of each live table whose sum serves as its control total.
+CONTROL_COLUMNS = {
+    "dedup_readings": "units_consumed",
+    "hourly_consumption": "sum_kwh",
+    "city_sliding_load": "load_kwh",
+    "spike_alerts": "units_consumed",
+    "outage_alerts": "readings",
+    "reporting_sessions": "received_rows",
+}
+
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Ingest arriving files into Bronze, losing and repeating nothing across restarts."""
@@ -36,47 +48,47 @@ def stream_silver_upsert(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 def stream_dedup_readings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The live feed of valid on-time readings, in which the first arrival wins; late ones are set aside."""
-    root = output_dir or scratch_folder(spark)
-    feed = feed_table(spark, f"{root}/feed")
-    _replay(
-        Dataset(spark, data_dir),
-        lambda stream: start_feed(stream, feed, f"{root}/checkpoint/feed"),
-        lambda stream: start_late_readings(stream, f"{root}/late_readings", f"{root}/checkpoint/late_readings"),
-    )
-    return feed.read()
+    """The live feed of valid on-time readings, in which the first arrival wins; all others are set aside."""
+    job = LiveJob(spark, output_dir or scratch_folder(spark), publish_feed=True)
+    _replay(Dataset(spark, data_dir), job.start)
+    return job.feed.read()
 
 
 def stream_hourly_consumption(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Provisional hourly consumption per meter, from the live feed."""
-    root = output_dir or scratch_folder(spark)
-    job = LiveHourlyConsumption(spark, f"{root}/hourly_consumption", f"{root}/checkpoint")
-    _replay(Dataset(spark, data_dir), job.start)
-    return job.table.read()
+    return _follow_feed(Dataset(spark, data_dir), LiveHourlyConsumption(), output_dir)
 
 
 def stream_spike_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Spike alerts from the live feed, without waiting for the batch refresh."""
-    root = output_dir or scratch_folder(spark)
-    job = LiveSpikes(spark, f"{root}/spike_alerts", f"{root}/checkpoint")
-    _replay(Dataset(spark, data_dir), job.start)
-    return job.table.read()
+    return _follow_feed(Dataset(spark, data_dir), LiveSpikes(), output_dir)
 
 
 def stream_outage_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Outage alerts, opened at a meter's third successive zero and closed when consumption returns."""
-    root = output_dir or scratch_folder(spark)
-    job = LiveOutages(spark, f"{root}/outage_alerts", f"{root}/checkpoint")
-    _replay(Dataset(spark, data_dir), job.start)
-    return job.table.read()
+    return _follow_feed(Dataset(spark, data_dir), LiveOutages(), output_dir)
 
 
 def stream_city_sliding_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each city's load over the last three hours, updated as readings arrive."""
-    data, root = Dataset(spark, data_dir), output_dir or scratch_folder(spark)
-    job = LiveCityLoad(spark, f"{root}/city_load", f"{root}/checkpoint", data.households())
-    _replay(data, job.start)
-    return job.table.read()
+    data = Dataset(spark, data_dir)
+    return _follow_feed(data, LiveCityLoad(data.households()), output_dir)
+
+
+def stream_publish_live_tables(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, table_format: str = "orc"
+) -> DataFrame:
+    """Keep all seven live tables in one format; returns each one's number of rows and a control total."""
+    data = Dataset(spark, data_dir)
+    stage = LiveStage(spark, output_dir or scratch_folder(spark), data.households(), table_format=table_format)
+    replay_arrivals(data.table("meter_readings"), lambda stream: stage.start(arrivals_as_bronze(stream)))
+
+    def summarize(name: str) -> DataFrame:
+        total = F.zeroifnull(F.sum(CONTROL_COLUMNS[name])) if name in CONTROL_COLUMNS else F.lit(None)
+        measures = (F.count("*").alias("row_count"), total.cast("double").alias("control_total"))
+        return stage.tables[name].read().agg(F.lit(name).alias("table_name"), *measures)
+
+    return reduce(DataFrame.union, map(summarize, stage.tables))
 
 
 def stream_baseline_deviations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -98,9 +110,14 @@ def stream_reporting_sessions(
     root = output_dir or scratch_folder(spark)
     sessions = ReportingSessions(spark, f"{root}/sessions", f"{root}/checkpoint", gap)
     _replay(Dataset(spark, data_dir), sessions.start)
-    sessions.publish_open()
     return sessions.read()
 
 
-def _replay(data: Dataset, *jobs: Callable[[DataFrame], StreamingQuery]) -> None:
-    replay_arrivals(data.table("meter_readings"), lambda stream: [start(arrivals_as_bronze(stream)) for start in jobs])
+def _follow_feed(data: Dataset, definition: LiveTable, output_dir: str | None) -> DataFrame:
+    job = LiveJob(data.spark, output_dir or scratch_folder(data.spark), [definition])
+    _replay(data, job.start)
+    return job.tables[definition.name].read()
+
+
+def _replay(data: Dataset, start: Callable[[DataFrame], StreamingQuery]) -> None:
+    replay_arrivals(data.table("meter_readings"), lambda stream: [start(arrivals_as_bronze(stream))])

@@ -35,6 +35,9 @@ TRENDS = """
 ALERTS = """
     meter_id string, household_id string, timestamp timestamp_ntz, units_consumed double,
     expected_value double, anomaly_type string, deviation_pct double, severity string"""
+FORECAST = """
+    meter_id string, forecast_date date, issued_at timestamp_ntz, forecast_kwh double, days_used int,
+    actual_kwh double"""
 
 
 def column_names(schema: str) -> list[str]:

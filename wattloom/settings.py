@@ -17,7 +17,7 @@ def wall_clock_now() -> datetime:
 
 @dataclass(frozen=True)
 class Rules:
-    """Thresholds of the three anomaly rules and of the severity bands.
+    """Thresholds of the three anomaly rules and of the severity bands, and whether absent hours count.
 
     Attributes:
         baseline_days: How far back the rolling mean looks.
@@ -27,6 +27,7 @@ class Rules:
         deviation_sigmas: Standard deviations from the hour-of-week mean that make a deviation.
         high_pct: Absolute percentage off the expected value from which an alert is HIGH.
         medium_pct: The same for MEDIUM.
+        fill_gap_hours: Gaps of up to so many empty clock hours get a forward-filled reading per hour; 0 fills none.
     """
 
     baseline_days: int = 7
@@ -36,10 +37,11 @@ class Rules:
     deviation_sigmas: float = 2.0
     high_pct: float = 200.0
     medium_pct: float = 75.0
+    fill_gap_hours: int = 0
 
     def __post_init__(self) -> None:
         for name, value in vars(self).items():
-            if value <= 0:
+            if value < 0 or (value == 0 and name != "fill_gap_hours"):
                 raise ValueError(f"{name} must be above zero, not {value}")
         if self.medium_pct > self.high_pct:
             raise ValueError("medium_pct must not be above high_pct")

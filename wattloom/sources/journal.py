@@ -1,10 +1,11 @@
 """A durable record of finished work, so that a restarted job knows what it need not do again."""
 
 import json
+from bisect import bisect_left
 from typing import Any
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattloom.sources.files import Folder
 
@@ -28,10 +29,17 @@ class Journal:
         page, file = self._page(), quote(name, safe="")
         return json.loads(page.read_text(file)) if file in page else {}
 
-    def names(self, prefix: str) -> set[str]:
-        """The rest of every entry name that starts with ``prefix``."""
-        names = map(unquote, self._page().names())
-        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+    def read(self, prefix: str, schema: str) -> DataFrame:
+        """The facts of all entries whose names start with ``prefix``, for when they are too many to hold at once."""
+        page = self._page()
+        return self._spark.read.schema(schema).json([f"{page.path}/{prefix}*"] if page.has_match(f"{prefix}*") else [])
+
+    def count(self, prefix: str) -> int:
+        """The number of entries that are numbered from 1 after ``prefix``, found by bisection rather than a listing."""
+        page, beyond = self._page(), 1
+        while f"{prefix}{beyond}" in page:
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=lambda number: f"{prefix}{number}" not in page)
 
     def start_over(self) -> None:
         """Leave all entries behind at once, by turning to an empty page."""

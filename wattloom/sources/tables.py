@@ -1,14 +1,19 @@
 """Stored tables: how their files are laid out, and how they are replaced in whole or in part."""
 
 import logging
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
+from functools import reduce
+from itertools import count
+from operator import or_
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from wattloom.concurrency import for_each
 from wattloom.functions.clock import month_text
 from wattloom.sources.files import Folder
 from wattloom.sources.journal import Journal
@@ -16,7 +21,7 @@ from wattloom.sources.journal import Journal
 log = logging.getLogger(__name__)
 
 DEFAULT_FORMAT = "parquet"
-MIN_BUCKETS = 16
+MIN_BUCKETS = 8
 
 # With few shuffle slots several partitions would hash to one writer. Adaptive execution merges the empty slots.
 MIN_WRITE_SLOTS = 128
@@ -24,17 +29,23 @@ MIN_WRITE_SLOTS = 128
 JOURNAL = "_journal"
 COMPLETE = "complete"
 OBSOLETE = "obsolete"
-LOAD = "load-"
+CHANGE = "change-"
+
+Version = list[str | int | None]
 
 
 class Table:
     """A folder of data files with a fixed schema, and a journal that says whether they are complete.
 
     The schema is never inferred, so ids such as ``007`` stay text and an empty table is readable.
+    A partition is named by its values joined with slashes; the first value alone names all partitions under it.
     """
 
     partition_columns: tuple[str, ...] = ()
 
+    # Columns that are stored for the sake of later updates, and that readers don't get.
+    private_columns: tuple[str, ...] = ()
+
     def __init__(
         self, spark: SparkSession, path: str, schema: str | StructType, table_format: str = DEFAULT_FORMAT
     ) -> None:
@@ -50,13 +61,27 @@ class Table:
         return COMPLETE in self.journal
 
     @property
-    def loads(self) -> set[str]:
-        """The ids of the loads of readings that the table reflects."""
-        return set(self.journal.facts(COMPLETE).get("loads", ())) | self.journal.names(LOAD)
+    def version(self) -> Version:
+        """An id that is new whenever the table is replaced, and the number of changes noted since."""
+        return [self.journal.facts(COMPLETE).get("edition"), self.journal.count(CHANGE)]
 
-    def record_load(self, load_id: str) -> None:
-        """Note that the table now reflects one more load."""
-        self.journal.record(LOAD + load_id)
+    @property
+    def state(self) -> dict[str, Any]:
+        """The facts given when the table was last replaced, as later changes have amended them."""
+        latest = self.journal.facts(f"{CHANGE}{self.journal.count(CHANGE)}")
+        return latest["state"] if latest else self.journal.facts(COMPLETE)
+
+    def note_change(self, event: dict[str, Any] | None = None, **state: Any) -> None:
+        """Amend :attr:`state`, and leave an ``event`` for the tables that are derived from this one."""
+        self.journal.record(f"{CHANGE}{self.journal.count(CHANGE) + 1}", event=event, state=self.state | state)
+
+    def events_since(self, version: Version | None) -> list[dict[str, Any]] | None:
+        """The events after an earlier :attr:`version`, or None if the table has been replaced since."""
+        edition, changes = self.version
+        if not version or edition is None or version[0] != edition:
+            return None
+        events = (self.journal.facts(f"{CHANGE}{number}")["event"] for number in range(version[1] + 1, changes + 1))
+        return [event for event in events if event]
 
     def create_if_absent(self) -> None:
         """Start as an empty table, to be filled piece by piece, unless the folder holds one or part of one."""
@@ -65,10 +90,12 @@ class Table:
 
     def read(self) -> DataFrame:
         """All rows."""
-        return self._scan().select(*self.schema.names)
+        return self._scan().select(*self.schema.names).drop(*self.private_columns)
 
-    def replace(self, rows: DataFrame, metrics: Sequence[Column] = (), **facts: Any) -> dict[str, Any]:
-        """Replace the whole content.
+    def replace(
+        self, rows: DataFrame, metrics: Sequence[Column] = (), *, shuffle: bool = True, **facts: Any
+    ) -> dict[str, Any]:
+        """Replace the whole content. Turn ``shuffle`` off if each task's rows belong in only a few partitions.
 
         Returns:
             ``total_rows`` and the named aggregates in ``metrics``, measured while writing. They are kept
@@ -76,38 +103,65 @@ class Table:
         """
         self.journal.start_over()
         observation = Observation()
-        writer = self._writer(rows, observation, [F.count("*").alias("total_rows"), *metrics])
+        writer = self._writer(rows, observation, [F.count("*").alias("total_rows"), *metrics], shuffle)
         writer.option("partitionOverwriteMode", "static").save(self.path)
         measured = observation.get
         self._mark_complete(**facts, **measured)
         log.info("wrote %s: %s", self.path, measured)
         return measured
 
-    def _scan(self) -> DataFrame:
+    def _scan(self, partitions: Collection[str] | None = None) -> DataFrame:
+        """All stored columns of the table, or of some partitions, in which case no other folder is even listed."""
         if not self.is_complete:
             raise FileNotFoundError(f"there is no completely written table at {self.path}")
         reader = self.spark.read.format(self.format)
-        if self.format != "delta":
-            hidden = [name for name in self.partition_columns if name not in self.schema.names]
-            reader = reader.schema(StructType([*self.schema, *(StructField(name, StringType()) for name in hidden)]))
-        return reader.load(self.path)
-
-    def _writer(self, rows: DataFrame, observation: Observation, metrics: Sequence[Column]) -> DataFrameWriter:
-        arranged = self._sorted(self._distributed(rows).observe(observation, *metrics))
+        if self.format == "delta":
+            rows, columns = reader.load(self.path), self.partition_columns
+            levels = (F.concat_ws("/", *columns[: depth + 1]) for depth in range(len(columns)))
+            return rows if partitions is None else rows.where(reduce(or_, (name.isin(*partitions) for name in levels)))
+        hidden = [name for name in self.partition_columns if name not in self.schema.names]
+        reader = reader.schema(StructType([*self.schema, *(StructField(name, StringType()) for name in hidden)]))
+        if partitions is None:
+            return reader.load(self.path)
+        root = Folder(self.spark, self.path)
+        folders = [f"{self.path}/{folder}" for folder in map(self._folder_of, partitions) if folder in root]
+        return reader.option("basePath", self.path).load(folders)
+
+    def _folder_of(self, partition: str) -> str:
+        return "/".join(f"{column}={value}" for column, value in zip(self.partition_columns, partition.split("/")))
+
+    def _overwrite_partition(self, name: str, rows: DataFrame) -> None:
+        """Replace all that lies under one partition by rows that have the partition columns."""
+        fixed = dict(zip(self.partition_columns, name.split("/")))
+        if self.format == "delta":
+            condition = " AND ".join(f"{column} = '{value}'" for column, value in fixed.items())
+            rows.write.option("replaceWhere", condition).save(self.path, self.format, "overwrite")
+        else:
+            writer = rows.drop(*fixed).write.partitionBy(*self.partition_columns[len(fixed) :])
+            writer.save(f"{self.path}/{self._folder_of(name)}", self.format, "overwrite", partitionOverwriteMode="static")
+
+    def _writer(
+        self, rows: DataFrame, observation: Observation, metrics: Sequence[Column], shuffle: bool = True
+    ) -> DataFrameWriter:
+        rows = self._with_partition(rows)
+        arranged = self._sorted((self._distributed(rows) if shuffle else rows).observe(observation, *metrics))
         return arranged.write.format(self.format).mode("overwrite").partitionBy(*self.partition_columns)
 
-    def _distributed(self, rows: DataFrame) -> DataFrame:
+    def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self.schema.names)
 
+    def _distributed(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def _mark_complete(self, **facts: Any) -> None:
-        self.journal.record(COMPLETE, **facts)
+        self.journal.record(COMPLETE, edition=uuid.uuid4().hex, **facts)
 
 
 class PartitionedTable(Table, ABC):
-    """A table split by one derived column, whose partitions can be rewritten one by one.
+    """A table split by derived columns, whose partitions can be rewritten one by one.
 
     Rows are rebalanced before they are written, so a large partition is shared among many tasks and a
     small one makes a single file. Each file is sorted by ``order``.
@@ -125,11 +179,15 @@ class PartitionedTable(Table, ABC):
         self.order = list(order)
 
     @abstractmethod
+    def partition_values(self) -> list[Column]:
+        """A row's values of the partition columns."""
+
     def partition_of_row(self) -> Column:
         """The name of the partition that a row belongs in."""
+        return F.concat_ws("/", *self.partition_values())
 
     def partitions(self) -> list[str]:
-        """The names of the stored partitions."""
+        """The names of the stored partitions at the first level."""
         prefix = f"{self.partition_columns[0]}="
         return [name.removeprefix(prefix) for name in Folder(self.spark, self.path).names() if name.startswith(prefix)]
 
@@ -137,22 +195,36 @@ class PartitionedTable(Table, ABC):
         """The names of the partitions that these rows belong in."""
         return sorted(name for (name,) in rows.select(self.partition_of_row()).distinct().collect())
 
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """The rows of some partitions; the files of the others are not opened."""
-        return self._scan().where(F.col(self.partition_columns[0]).isin(*partitions)).select(*self.schema.names)
+    def read_partitions(self, partitions: Collection[str] | None) -> DataFrame:
+        """The rows of some partitions, or of all for None, with their private columns."""
+        return self._scan(partitions).select(*self.schema.names)
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        """Those partitions in which rows with these keys can lie."""
+        return self.read_partitions(None)
+
+    def partitions_that_differ(self, old: DataFrame, new: DataFrame) -> list[str]:
+        """The partitions in which two sets of distinct rows differ. Only checksums are shuffled."""
+        both = old.select(*self.schema.names).union(new.select(*self.schema.names))
+        sums = both.groupBy(self.partition_of_row()).agg(checksum(self.schema.names).alias("difference"))
+        return sorted(name for name, _ in sums.where("difference <> 0").collect())
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> None:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
         """Replace the partitions that ``rows`` fall into, and empty those of ``partitions`` that get no row.
 
         A stop during the final renames can leave some of these partitions missing, so the rows must be
-        reproducible without them; otherwise use :meth:`revise`.
+        reproducible without them; otherwise use :meth:`revise`. Returns the number of rows written.
         """
-        column = self.partition_columns[0]
         observation = Observation()
-        writer = self._writer(rows, observation, [F.collect_set(column).alias("written")])
-        writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-        for name in set(partitions).intersection(self.partitions()).difference(observation.get["written"]):
-            self._empty_partition(name)
+        metrics = [F.collect_set(F.concat_ws("/", *self.partition_columns)).alias("written"), F.count("*").alias("rows")]
+        self._writer(rows, observation, metrics).option("partitionOverwriteMode", "dynamic").save(self.path)
+        self.empty(set(partitions).difference(observation.get["written"]))
+        return observation.get["rows"]
+
+    def empty(self, partitions: Collection[str]) -> None:
+        """Leave no rows in these partitions."""
+        root = Folder(self.spark, self.path)
+        for_each(self.spark, [name for name in partitions if self._folder_of(name) in root], self._empty_partition)
 
     def revise(self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the rows of some partitions by ``change`` of them, losing nothing if the job is stopped.
@@ -182,63 +254,75 @@ class PartitionedTable(Table, ABC):
 
     def _distributed(self, rows: DataFrame) -> DataFrame:
         slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_WRITE_SLOTS)
-        return self._with_partition(rows).hint("rebalance", slots, *self.partition_columns)
+        return rows.hint("rebalance", slots, *self.partition_columns)
 
     def _sorted(self, rows: DataFrame) -> DataFrame:
         return rows.sortWithinPartitions(*self.partition_columns, *self.order)
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self.schema.names, self.partition_of_row().alias(self.partition_columns[0]))
+        return rows.select(*self.schema.names).withColumns(dict(zip(self.partition_columns, self.partition_values())))
 
     def _empty_partition(self, name: str) -> None:
-        column = self.partition_columns[0]
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        nothing = self.spark.range(0).select(*nulls)
-        if self.format == "delta":
-            writer = self._with_partition(nothing).write.option("replaceWhere", f"{column} = '{name}'")
-            writer.save(self.path, self.format, "overwrite")
-        else:
-            nothing.write.save(f"{self.path}/{column}={name}", self.format, "overwrite")
+        self._overwrite_partition(name, self._with_partition(self.spark.range(0).select(*nulls)))
 
     def _backup(self) -> Table:
-        return Table(self.spark, f"{self.path}/_backup/rows", self.schema)
+        return Table(self.spark, f"{self.path}/_backup/rows", self.schema, self.format)
 
 
 class BucketedTable(PartitionedTable):
     """A table split by a hash of its first ``order`` column, so that all rows of a meter share a folder.
 
     A folder per meter would mean billions of files. The number of buckets follows the size of the cluster
-    whenever the table is written whole, and is remembered for the updates in between.
+    whenever the table is written whole, and is remembered for the updates in between. The hash is that of
+    Spark's shuffles, so rows that were just shuffled by the column lie in one bucket per task, or a few.
     """
 
     partition_columns = ("bucket",)
 
     def __init__(self, *args: Any, buckets: int | None = None, **kwargs: Any) -> None:
         super().__init__(*args, **kwargs)
-        self._new_buckets = buckets or max(MIN_BUCKETS, self.spark.sparkContext.defaultParallelism)
+        slots = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        enough = count(max(MIN_BUCKETS, self.spark.sparkContext.defaultParallelism))
+        self._new_buckets = buckets or next(number for number in enough if slots % number == 0 or number % slots == 0)
 
-    def partition_of_row(self) -> Column:
+    def partition_values(self) -> list[Column]:
+        return [self._bucket()]
+
+    def read_around(self, keys: DataFrame) -> DataFrame:
+        return self.read_partitions([name for (name,) in keys.select(self._bucket()).distinct().collect()])
+
+    def _bucket(self) -> Column:
         buckets = self.journal.facts(COMPLETE).get("buckets", self._new_buckets)
-        return F.pmod(F.xxhash64(self.order[0]), buckets).cast("string")
+        return F.pmod(F.hash(self.order[0]), buckets).cast("string")
 
     def _mark_complete(self, **facts: Any) -> None:
         super()._mark_complete(buckets=self._new_buckets, **facts)
 
 
+class BucketedMonthlyTable(BucketedTable):
+    """A bucketed table whose buckets are split by the month of its second ``order`` column, so old months stay put."""
+
+    partition_columns = ("bucket", "period")
+
+    def partition_values(self) -> list[Column]:
+        return [self._bucket(), month_text(F.col(self.order[1]))]
+
+
 class MonthlyTable(PartitionedTable):
     """A table split by the month (``yyyy-MM``) of its first ``order`` column."""
 
     partition_columns = ("period",)
 
-    def partition_of_row(self) -> Column:
-        return month_text(F.col(self.order[0]))
+    def partition_values(self) -> list[Column]:
+        return [month_text(F.col(self.order[0]))]
 
 
 class ChronologicalTable(MonthlyTable):
     """A monthly table whose files, taken by name, hold all rows in ascending ``order``."""
 
     def _distributed(self, rows: DataFrame) -> DataFrame:
-        return self._with_partition(rows).repartitionByRange(*self.order)
+        return rows.repartitionByRange(*self.order)
 
 
 class DailyTable(PartitionedTable):
@@ -246,5 +330,10 @@ class DailyTable(PartitionedTable):
 
     partition_columns = ("day",)
 
-    def partition_of_row(self) -> Column:
-        return F.coalesce(F.col(self.order[0]).cast("date").cast("string"), F.lit("open"))
+    def partition_values(self) -> list[Column]:
+        return [F.coalesce(F.col(self.order[0]).cast("date").cast("string"), F.lit("open"))]
+
+
+def checksum(columns: Sequence[str]) -> Column:
+    """Aggregate: a hash of a set of rows, in any order. A row that comes twice cancels out, and no rows give 0."""
+    return F.zeroifnull(F.bit_xor(F.xxhash64(*columns, *map(F.isnull, columns))))

@@ -1,29 +1,37 @@
 """Check arriving readings against each meter's stored weekly baseline."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattloom.operators.baselines import off_baseline
 from wattloom.operators.cleaning import READING_KEY, parse_readings
-from wattloom.sources.tables import DailyTable
-from wattloom.streaming.sinks import resumable_writer, upsert_into
+from wattloom.sources.tables import DEFAULT_FORMAT
+from wattloom.streaming.sinks import LiveRows, resumable_writer
 
 DEVIATIONS = "meter_id string, timestamp timestamp_ntz, units_consumed double, expected_value double, z_score double"
 
 
-def deviation_table(spark: SparkSession, path: str) -> DailyTable:
+def deviation_table(spark: SparkSession, path: str, table_format: str = DEFAULT_FORMAT) -> LiveRows:
     """The stored deviations, split by the day of the reading."""
-    return DailyTable(spark, path, DEVIATIONS, ["timestamp"])
+    return LiveRows(spark, path, DEVIATIONS, "timestamp", table_format)
 
 
 def start_deviations(
-    stream: DataFrame, baseline: DataFrame, table: DailyTable, checkpoint: str, every: str | None = None
+    stream: DataFrame, baseline: DataFrame, table: LiveRows, checkpoint: str, every: str | None = None
 ) -> StreamingQuery:
-    """Add each distinct deviating reading of a stream of Bronze rows to the table, once.
+    """Append each distinct deviating reading of a stream of Bronze rows to the table, once.
 
-    A reading may be delivered again after any length of time. The table itself tells which ones are
-    known, so the stream holds no state that would grow for ever.
+    A reading may be delivered again after any length of time. The table's rows of the same days tell which ones are
+    known, so the stream holds no state, and a replayed batch adds nothing.
     """
-    add = upsert_into(table, [*READING_KEY, "units_consumed"])
-    writer = resumable_writer(parse_readings(stream), checkpoint, every)
-    return writer.foreachBatch(lambda batch, batch_id: add(off_baseline(batch, baseline), batch_id)).start()
+
+    def append_new(batch: DataFrame, _: int) -> None:
+        found = off_baseline(batch, baseline).persist()
+        try:
+            if days := [str(day) for (day,) in found.select(F.to_date("timestamp")).distinct().collect()]:
+                table.append(found.join(table.read_partitions(days), [*READING_KEY, "units_consumed"], "left_anti"))
+        finally:
+            found.unpersist()
+
+    return resumable_writer(parse_readings(stream), checkpoint, every).foreachBatch(append_new).start()
