@@ -14,9 +14,10 @@ from wattloom.plans.bronze import Bronze, ingest
 from wattloom.settings import wall_clock_now
 from wattloom.sources.csv_files import read_csv, read_deliveries, read_households, write_csv
 from wattloom.sources.dataset import Dataset
+from wattloom.sources.files import Folder
 from wattloom.sources.journal import Journal
 from wattloom.sources.replay import restore_deliveries
-from wattloom.sources.scratch import materialize
+from wattloom.sources.scratch import condense, materialize
 from wattloom.sources.tables import BucketedTable, ChronologicalTable, DailyTable
 
 SCHEMA = "meter_id string, timestamp timestamp_ntz, kwh double"
@@ -104,6 +105,20 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert files and all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_condensing_frees_the_steps_and_nothing_else(spark, tmp_path):
+    earlier, steps = materialize(spark.range(3)), []
+
+    def compute():
+        steps.append(materialize(earlier.where("id > 0")))
+        return steps[0]
+
+    assert condense(spark, compute).count() == 2
+    assert earlier.count() == 3
+    assert not any(Folder(spark, file).exists() for file in steps[0].inputFiles())
+    Folder(spark, str(tmp_path)).release()
+    assert tmp_path.exists()
+
+
 def test_no_line_of_a_delivery_fails_the_load(spark, tmp_path):
     # The lines are deliberately malformed and made up for the test.
     lines = ["", "  ", "any header", ' 007 ,"H,1",,a\\', "#short", "any header", '"",b,c,d,e', "," * 30_000, "   "]

@@ -16,7 +16,7 @@ def vector(values: Iterable[float]) -> Column:
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once; inside array functions Spark would repeat it per use."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def array_sum(values: Column) -> Column:

@@ -32,6 +32,11 @@ class Folder:
         self.make()
         self._files.deleteOnExit(self._self)
 
+    def release(self) -> None:
+        """Remove a folder that this application made with :meth:`make_temporary`. Any other is left alone."""
+        if self._files.cancelDeleteOnExit(self._self):
+            self._files.delete(self._self, True)
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         entries = self._files.listStatus(self._self) if self.exists() else []

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,11 +11,15 @@ from wattloom.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders made so far by the computation that the innermost call of `condense` is running.
+_interim: ContextVar[list[Folder]] = ContextVar("interim")
+
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that every executor can reach. It lasts until the application ends."""
     folder = Folder(spark, f"{_shared_root(spark)}/wattloom-{uuid.uuid4().hex}")
     folder.make_temporary()
+    _interim.get([]).append(folder)
     return folder.path
 
 
@@ -23,10 +29,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, survives the loss of any executor, and gives Spark the true size of the
     rows, on which it decides whether they may be broadcast.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, scratch_folder(rows.sparkSession))
+
+
+def condense(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` the result of a computation, and free the scratch folders that it made along the way."""
+    folder, made = scratch_folder(spark), []
+    outer = _interim.set(made)
+    try:
+        return _store(compute(), folder)
+    finally:
+        _interim.reset(outer)
+        for interim in made:
+            interim.release()
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:
