@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattloom.functions.frames import so_far
-from wattloom.llm.rows import bind, whole_text
+from wattloom.functions.vectors import let
+from wattloom.llm.rows import whole_text
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
@@ -65,7 +66,7 @@ def read_turns(text: Column) -> Column:
 
     def read(turn: Column) -> Column:
         fields = F.split(turn, f"{re.escape(SEPARATOR)}|{re.escape(END)}")
-        return bind(fields, lambda field: F.struct(unescape(field[0]).alias("role"), unescape(field[1]).alias("text")))
+        return let(fields, lambda field: F.struct(unescape(field[0]).alias("role"), unescape(field[1]).alias("text")))
 
     return F.transform(F.filter(F.split(text, re.escape(START)), lambda turn: turn != ""), read)
 

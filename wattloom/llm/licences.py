@@ -7,8 +7,9 @@ list numbers or copyright lines, and one spelling for words that have several.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattloom.functions.vectors import let
 from wattloom.llm.known_licences import known_licences
-from wattloom.llm.rows import bind, literal_table, repeat_rows, row_key, whole_text
+from wattloom.llm.rows import literal_table, repeat_rows, row_key, whole_text
 from wattloom.operators.skew import look_up
 from wattloom.sources.scratch import materialize
 
@@ -75,12 +76,12 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
         all ``licences`` found.
     """
     known = (
-        catalogue.select("licence", bind(_canonical_lines(whole_text()), _entire).alias("canonical"))
+        catalogue.select("licence", let(_canonical_lines(whole_text()), _entire).alias("canonical"))
         .where("licence IS NOT NULL AND canonical <> ''")
         .groupBy(F.sha2("canonical", 256).alias("digest"))
         .agg(F.collect_set("licence").alias("licences"))
     )
-    units = F.posexplode(bind(_canonical_lines(whole_text()), _units)).alias("unit", "canonical")
+    units = F.posexplode(let(_canonical_lines(whole_text()), _units)).alias("unit", "canonical")
     units = docs.select(row_key(), "text").select("key", units)
     digests = units.select("key", (F.col("unit") == 0).alias("entire"), F.sha2("canonical", 256).alias("digest"))
     findings = (
@@ -115,7 +116,7 @@ def _terms(lines: Column) -> Column:
 
 
 def _entire(lines: Column) -> Column:
-    return F.coalesce(bind(F.concat_ws("", _terms(lines)), lambda terms: F.when(terms != "", terms)), F.concat_ws("", lines))
+    return F.coalesce(let(F.concat_ws("", _terms(lines)), lambda terms: F.when(terms != "", terms)), F.concat_ws("", lines))
 
 
 def _units(lines: Column) -> Column:

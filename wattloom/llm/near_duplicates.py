@@ -61,7 +61,10 @@ def near_duplicate_groups(
         raise ValueError("need 0 < threshold <= 1, and positive shingle_words and block_documents")
     texts = docs.select(F.col("doc_id").cast("long"), "text").select(row_key(), "text")
     sketches = materialize(texts.mapInArrow(partial(_sketch, shingle_words), SKETCHES))
-    distinct, copy_links = _representatives(sketches)
+    usable = sketches.where("n_shingles > 0 AND key.doc_id IS NOT NULL")
+    if not usable.groupBy("key").count().where("count > 1").isEmpty():
+        usable, texts = usable.dropDuplicates(["key"]), texts.dropDuplicates(["key"])
+    distinct, copy_links = _representatives(usable)
     members = _neighbourhoods(distinct, threshold, block_documents)
     link = partial(_link, distinct=distinct, texts=texts, threshold=threshold, shingle_words=shingle_words)
 
@@ -95,9 +98,8 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return survivors.select("row.*")
 
 
-def _representatives(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _representatives(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One stored sketch per distinct non-empty set, and links from the set's other documents to that sketch's."""
-    usable = sketches.where("n_shingles > 0 AND key.doc_id IS NOT NULL")
     shared = usable.groupBy("fingerprint").agg(F.count("*").alias("size"), F.min("key.doc_id").alias("first"))
     shared = materialize(shared.where("size > 1"))
     copies = join_by_size(usable.select("key", "fingerprint"), shared, ["fingerprint"], spread_by="key")
@@ -221,7 +223,7 @@ def _shortlist(tile: pa.Table, threshold: float) -> pa.Table:
 
 def _verify(tile: pa.Table, threshold: Fraction, shingle_words: int) -> pa.Table:
     """Compare partners on their full sets, skipping those that are connected already."""
-    tile = tile.take(np.unique(tile["seat"].to_numpy(), return_index=True)[1])
+    tile = tile.sort_by("seat")
     sets = [one for piece in pieces(tile.to_batches()) for one in _shingle_sets(piece["text"], shingle_words)]
     sizes = np.array([len(shingles) for shingles in sets])
     vocabulary, numbers = np.unique(np.concatenate(sets), return_inverse=True)

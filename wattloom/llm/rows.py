@@ -1,7 +1,6 @@
 """DataFrame steps that the text operators share. All of them stay in the JVM."""
 
 import json
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,11 +27,6 @@ def row_key(*others: Column) -> Column:
     return F.struct("doc_id", F.xxhash64("text", *others).alias("content")).alias("key")
 
 
-def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` computed once per row even where ``use`` reads it for each array element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
     """Each row as often as its column ``count`` says, without that column."""
     return rows.withColumn(count, F.explode(F.array_repeat(F.lit(True), F.col(count).cast("int")))).drop(count)

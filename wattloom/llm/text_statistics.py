@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wattloom.llm.rows import bind
+from wattloom.functions.vectors import let
 
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]+"
@@ -36,7 +36,7 @@ def text_statistics(text: Column) -> Column:
             "word_chars": F.length(F.concat_ws("", parts.words)),
             "n_symbols": characters(SYMBOLS),
             "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
-            "n_repeat_words": bind(_window_hashes(parts.words), _repeated_words),
+            "n_repeat_words": let(_window_hashes(parts.words), _repeated_words),
             "n_echo_words": F.size(F.array_remove(F.zip_with(*_with_later(parts.words, 1), lambda a, b: a == b), False)),
             "n_lines": F.size(parts.lines),
             "n_capitals": characters(r"\p{Lu}+"),
@@ -45,7 +45,7 @@ def text_statistics(text: Column) -> Column:
         return F.struct(*(count.cast("long").alias(name) for name, count in named.items()))
 
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return bind(F.struct(words_of(text).alias("words"), lines.alias("lines")), counts)
+    return let(F.struct(words_of(text).alias("words"), lines.alias("lines")), counts)
 
 
 def _with_later(values: Column, distance: int) -> tuple[Column, Column]:
@@ -57,7 +57,7 @@ def _with_later(values: Column, distance: int) -> tuple[Column, Column]:
 def _window_hashes(words: Column, width: int = REPEAT_WINDOW) -> Column:
     """A 64-bit hash of each run of ``width`` words, made from those of its two halves."""
     halves = words if width == 2 else _window_hashes(words, width // 2)
-    return bind(halves, lambda half: F.zip_with(*_with_later(half, width // 2), lambda a, b: F.xxhash64(a, b)))
+    return let(halves, lambda half: F.zip_with(*_with_later(half, width // 2), lambda a, b: F.xxhash64(a, b)))
 
 
 def _repeated_words(hashes: Column) -> Column:
@@ -72,4 +72,4 @@ def _repeated_words(hashes: Column) -> Column:
         return F.aggregate(gains, F.lit(REPEAT_WINDOW), lambda total, gain: total + gain)
 
     windows = F.sort_array(F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start"))))
-    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(bind(bind(windows, twins), coverage))
+    return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(let(windows, twins), coverage))
