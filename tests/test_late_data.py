@@ -118,7 +118,9 @@ def test_a_late_reading_takes_the_place_of_a_filled_hour(spark, tmp_path):
 
 
 def test_a_withdrawn_file_stays_in_bronze_and_out_of_every_later_update(spark, tmp_path, rebuilt):
-    faulty = [(*row[:5], "faulty.csv") for row in (arrival(1, 50, delay=200), arrival(5, 1, meter="ghost", household="H7"))]
+    faulty = [
+        (*row[:5], "faulty.csv") for row in (arrival(1, 50, delay=200), arrival(5, 1, meter="ghost", household="H7"))
+    ]
     lake, names = Lake(spark, str(tmp_path)), frame(spark, [("faulty.csv",), ("unknown.csv",)], "_source_file string")
     refresh(lake, bronze(spark, HISTORY + faulty), households(spark), with_reports=False)
     withdraw_files(lake, names, households(spark))
@@ -215,5 +217,7 @@ def test_a_new_household_counts_as_inserted_in_any_order_of_feeds(spark, tmp_pat
     register = HouseholdRegister(spark, str(tmp_path))
     register.start_with(households(spark, []))
     for number in order:
-        register.merge(frame(spark, [(number, "H9", f"Town {number}", None, None, at(number))], schemas.HOUSEHOLD_UPDATES))
+        register.merge(
+            frame(spark, [(number, "H9", f"Town {number}", None, None, at(number))], schemas.HOUSEHOLD_UPDATES)
+        )
     assert values_of(register.table.read(), "city", "action", by=["household_id"]) == [("Town 2", "INSERTED")]

@@ -102,10 +102,13 @@ def test_a_stored_model_forecasts_from_readings_that_came_after_it(spark, run, t
     inputs = ("readings", "households", "lake")
     run("refresh", *inputs)
     run("train", "lake", "model")
-    (tmp_path / "readings" / "week.csv").write_text("header\n" + "".join(f"M2,H1,{at(24 * day)},4\n" for day in range(7)))
+    (tmp_path / "readings" / "week.csv").write_text(
+        "header\n" + "".join(f"M2,H1,{at(24 * day)},4\n" for day in range(7))
+    )
     assert run("load-new", *inputs) == {"added_rows": 7}
     run("forecast --first-date 2024-01-01 --last-date 2024-01-31", "lake", "model", "result")
-    assert list(map(tuple, spark.read.parquet(str(tmp_path / "result")).collect())) == [("M2", at(168).date(), None, 4, 4)]
+    (forecast,) = spark.read.parquet(str(tmp_path / "result")).collect()
+    assert tuple(forecast) == ("M2", at(168).date(), None, 4, 4)
 
 
 def test_a_refresh_is_not_resumed_with_other_inputs_or_rules(spark, run, tmp_path):

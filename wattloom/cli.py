@@ -163,7 +163,9 @@ def _query(spark: SparkSession, options: Options) -> Any:
     query = QUERIES[options.name]
     if options.tables and "output_dir" not in inspect.signature(query).parameters:
         raise SystemExit(f"{options.name} stores no tables or models")
-    return _store(query(spark, options.data, **({"output_dir": options.tables} if options.tables else {})), options.result)
+    return _store(
+        query(spark, options.data, **({"output_dir": options.tables} if options.tables else {})), options.result
+    )
 
 
 def _store(result: DataFrame, path: str) -> dict[str, int]:
@@ -222,7 +224,8 @@ def _parser() -> argparse.ArgumentParser:
         help="also publish the day's forecast, as issued at this time or now",
     )
     command("load-new", _load_new, "readings", "households", "lake", with_rules=True)
-    command("withdraw", _withdraw, "households", "lake", with_rules=True).add_argument("files", nargs="+", metavar="FILE")
+    withdraw = command("withdraw", _withdraw, "households", "lake", with_rules=True)
+    withdraw.add_argument("files", nargs="+", metavar="FILE")
     command("compact", _compact, "lake").add_argument("--before", type=date.fromisoformat, required=True)
     command("train", _train, "lake", "model").add_argument("--before", type=date.fromisoformat, default=date.max)
     for dated in (command("backfill", _backfill, "lake"), command("forecast", _forecast, "lake", "model", "result")):

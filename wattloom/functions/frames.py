@@ -36,15 +36,17 @@ def next_known(name: str, ordered: WindowSpec) -> Column:
 
 
 def with_trailing_totals(rows: DataFrame, value: Column, keys: Sequence[str], span: int) -> DataFrame:
-    """Add ``trailing_sum`` and ``trailing_rows`` over a key's rows whose ``second`` is 1 to ``span`` below the row's own.
+    """Add ``trailing_sum`` and ``trailing_rows`` over a key's rows whose ``second`` is 1 to ``span`` below the row's.
 
-    Seconds are unique per key, and ``block`` is the second divided by ``span``, rounded down. The range is then the start
-    of the row's own block and the end of the block before. Both are running totals, the latter taken backwards through
-    pairs of blocks. Nothing is ever subtracted, so a value outside the range, however large, has no effect.
+    Seconds are unique per key, and ``block`` is the second divided by ``span``, rounded down. The range is then the
+    start of the row's own block and the end of the block before. Both are running totals, the latter taken backwards
+    through pairs of blocks. Nothing is ever subtracted, so a value outside the range, however large, has no effect.
     """
     block, zero = F.col("block"), F.lit(0)
     own_block = earlier(Window.partitionBy(*keys, block).orderBy("second"))
-    rows = rows.withColumns({"trailing_sum": F.sum(value).over(own_block), "trailing_rows": F.count("*").over(own_block)})
+    rows = rows.withColumns(
+        {"trailing_sum": F.sum(value).over(own_block), "trailing_rows": F.count("*").over(own_block)}
+    )
     for shift in (0, 1):
         is_later = F.pmod(block + shift, 2) == 1
         backwards = so_far(Window.partitionBy(*keys, "pair").orderBy(F.desc("phase"), block))

@@ -22,7 +22,9 @@ USUAL_CHANGE = 0.5
 def with_days_ahead(totals: DataFrame) -> DataFrame:
     """The totals, and a null total for each date that has none but follows one, so that it can be forecast."""
     next_date = F.lead("date").over(Window.partitionBy("meter_id").orderBy("date"))
-    today, ahead = F.struct("date", "total_kwh"), F.struct(F.date_add("date", 1).alias("date"), F.lit(None).alias("total_kwh"))
+    today, ahead = F.struct("date", "total_kwh"), F.struct(
+        F.date_add("date", 1).alias("date"), F.lit(None).alias("total_kwh")
+    )
     days = F.when(F.col("next_date") == ahead.date, F.array(today)).otherwise(F.array(today, ahead))
     return totals.withColumn("next_date", next_date).select("meter_id", F.inline(days))
 

@@ -71,9 +71,13 @@ def household_versions(households: DataFrame, updates: DataFrame) -> DataFrame:
     addressed = updates.where(~is_missing(F.col("household_id")))
     winners = top_per_group(addressed, ["household_id", "updated_at"], [F.desc("update_id")], 1)
     later = parse_households(winners).select("household_id", F.col("updated_at").alias("valid_from"), *ATTRIBUTES)
-    first = households.select("household_id", *ATTRIBUTES).join(addressed.select("household_id").distinct(), "household_id", "full")
+    first = households.select("household_id", *ATTRIBUTES).join(
+        addressed.select("household_id").distinct(), "household_id", "full"
+    )
     valid_to = F.lead("valid_from").over(Window.partitionBy("household_id").orderBy("valid_from")).alias("valid_to")
-    return later.unionByName(first, allowMissingColumns=True).select("household_id", "valid_from", valid_to, *ATTRIBUTES)
+    return later.unionByName(first, allowMissingColumns=True).select(
+        "household_id", "valid_from", valid_to, *ATTRIBUTES
+    )
 
 
 def use_by_version(readings: DataFrame, versions: DataFrame) -> DataFrame:

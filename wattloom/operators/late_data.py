@@ -22,7 +22,7 @@ def affected_meters(delivery: DataFrame) -> DataFrame:
 
 
 def only(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The stored rows of some meters or households. If these are too many to broadcast, large ones are salted by size."""
+    """The stored rows of some meters or households. Beyond the broadcast limit, keys are salted by size."""
     return _matching(rows, keys, "left_semi")
 
 

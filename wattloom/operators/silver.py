@@ -100,11 +100,15 @@ def measure_parsed(
     return map_series(parsed, busy, measure, baseline_days * DAY_HOURS)
 
 
-def _flag_parsed(parsed: DataFrame, busy: list[str] | None, rules: Rules, per_meter: Operator = _unchanged) -> DataFrame:
+def _flag_parsed(
+    parsed: DataFrame, busy: list[str] | None, rules: Rules, per_meter: Operator = _unchanged
+) -> DataFrame:
     if rules.fill_gap_hours:
         filled = fill_hours(_impute_parsed(parsed, busy), rules.fill_gap_hours)
         parsed = filled.select([name for name in parsed.columns if name in filled.columns])
-    return measure_parsed(parsed, busy, rules.baseline_days, lambda rows: per_meter(anomalies.flag_anomalies(rows, rules)))
+    return measure_parsed(
+        parsed, busy, rules.baseline_days, lambda rows: per_meter(anomalies.flag_anomalies(rows, rules))
+    )
 
 
 def _impute_parsed(parsed: DataFrame, busy: list[str] | None, per_meter: Operator = _unchanged) -> DataFrame:

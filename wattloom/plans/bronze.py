@@ -52,7 +52,7 @@ class Bronze(Table):
         return self._in_force(self.read())
 
     def read_added(self, events: Sequence[dict[str, Any]]) -> DataFrame:
-        """The rows in force that some events added. If a date was compacted meanwhile, all its rows stand in for them."""
+        """The rows in force that some events added. For a date that was compacted since, that is all its rows."""
         compacted = {day for event in events for day in event.get("compacted", ())}
         added = [(day, event["folder"]) for event in events for day in event.get("dates", ())]
         return self._in_force(self._landed({day if day in compacted else f"{day}/{folder}" for day, folder in added}))
@@ -139,7 +139,9 @@ class Bronze(Table):
         """Replace the files of the dates that are being compacted, if there are any."""
         if plan := self.state.get("compacting"):
             copy = self._copy_aside()
-            for_each(self.spark, plan, lambda day: self._overwrite_partition(day, copy._scan([day]).coalesce(plan[day])))
+            for_each(
+                self.spark, plan, lambda day: self._overwrite_partition(day, copy._scan([day]).coalesce(plan[day]))
+            )
             self.note_change(compacting={})
             copy.start_with(self._landed([]))
 

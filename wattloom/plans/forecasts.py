@@ -1,4 +1,4 @@
-"""Forecasts that outlive their run: a Gold table of what was issued, and a model that is trained once and used often."""
+"""Forecasts that outlive their run: a Gold table of what was issued, and a model trained once and used often."""
 
 from datetime import date, datetime
 

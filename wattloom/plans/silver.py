@@ -29,8 +29,10 @@ class Silver(BucketedMonthlyTable):
         super().__init__(spark, path, f"{schemas.SILVER}, ingestion_time timestamp_ntz", READING_KEY, table_format)
 
 
-def build_silver(bronze: Bronze, households: DataFrame, silver: Silver, rules: Rules = STANDARD_RULES) -> dict[str, int]:
-    """Replace Silver from all of Bronze that is in force. Returns the counts of all, invalid, imputed and flagged rows."""
+def build_silver(
+    bronze: Bronze, households: DataFrame, silver: Silver, rules: Rules = STANDARD_RULES
+) -> dict[str, int]:
+    """Replace Silver from the Bronze rows in force. Returns counts of all, invalid, imputed and flagged rows."""
     return store_silver(bronze.read_in_force(), households, silver, rules, bronze.version)
 
 

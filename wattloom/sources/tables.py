@@ -138,7 +138,9 @@ class Table:
             rows.write.option("replaceWhere", condition).save(self.path, self.format, "overwrite")
         else:
             writer = rows.drop(*fixed).write.partitionBy(*self.partition_columns[len(fixed) :])
-            writer.save(f"{self.path}/{self._folder_of(name)}", self.format, "overwrite", partitionOverwriteMode="static")
+            writer.save(
+                f"{self.path}/{self._folder_of(name)}", self.format, "overwrite", partitionOverwriteMode="static"
+            )
 
     def _writer(
         self, rows: DataFrame, observation: Observation, metrics: Sequence[Column], shuffle: bool = True
@@ -216,7 +218,9 @@ class PartitionedTable(Table, ABC):
         reproducible without them; otherwise use :meth:`revise`. Returns the number of rows written.
         """
         observation = Observation()
-        metrics = [F.collect_set(F.concat_ws("/", *self.partition_columns)).alias("written"), F.count("*").alias("rows")]
+        metrics = [
+            F.collect_set(F.concat_ws("/", *self.partition_columns)).alias("written"), F.count("*").alias("rows")
+        ]
         self._writer(rows, observation, metrics).option("partitionOverwriteMode", "dynamic").save(self.path)
         self.empty(set(partitions).difference(observation.get["written"]))
         return observation.get["rows"]
