@@ -1,8 +1,8 @@
 """From raw documents to shards of training text: filter, deduplicate, decontaminate, mix and shard.
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the other tables. All but
-the last return rows of ``documents`` as they are; the last adds ``shard`` and ``slot``. What a stage does with nulls, ties
-and repeated rows is stated by the operator that it calls. Extra columns pass through, and no rows give no rows.
+the last return rows of ``documents`` as they are; the last adds ``shard`` and ``slot``. What a stage does with nulls,
+ties and repeated rows is stated by the operator that it calls. Extra columns pass through, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
