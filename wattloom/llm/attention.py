@@ -43,7 +43,7 @@ class Training:
 
 @dataclass(frozen=True)
 class GatedAttention:
-    """A trained network. Instances are rows of bytes, bag after bag, and ``counts`` has the bags' sizes, all above 0."""
+    """A trained network. Instances are rows of bytes, bag after bag, and ``counts`` has the bags' sizes, never 0."""
 
     weights: Weights
 

@@ -60,7 +60,9 @@ def word_windows(words: Words, width: int) -> tuple[np.ndarray, np.ndarray]:
     remaining = words.counts[words.owners] - place
     hashes = words.hashes.copy()
     for step in range(1, min(width, len(hashes))):
-        hashes[:-step] = np.where(remaining[:-step] > step, hashes[:-step] * GOLDEN + words.hashes[step:], hashes[:-step])
+        hashes[:-step] = np.where(
+            remaining[:-step] > step, hashes[:-step] * GOLDEN + words.hashes[step:], hashes[:-step]
+        )
     whole = (remaining >= width) | (place == 0)
     return scramble(hashes[whole]), words.owners[whole]
 
@@ -81,7 +83,9 @@ def binary_rows(matrix: np.ndarray, rows_per_value: np.ndarray | None = None) ->
     """A binary column whose values are the bytes of one matrix row each, or of so many rows each."""
     counts = np.ones(len(matrix), np.int64) if rows_per_value is None else rows_per_value
     offsets = np.concatenate([[0], np.cumsum(counts) * matrix.shape[1] * matrix.itemsize]).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())])
+    return pa.Array.from_buffers(
+        pa.binary(), len(counts), [None, pa.py_buffer(offsets), pa.py_buffer(matrix.tobytes())]
+    )
 
 
 def as_matrix(values: pa.Array, dtype: type, width: int) -> np.ndarray:

@@ -30,7 +30,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", r"<$1|")
 
 
-def prefix_target_examples(turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False) -> DataFrame:
+def prefix_target_examples(
+    turns: DataFrame, target_role: str = "assistant", keep_unanswered: bool = False
+) -> DataFrame:
     """Expand each reply into an example that has all earlier turns as context and only that reply trainable.
 
     Every row is a turn, repeated rows too. Turns are ordered by ``turn`` with nulls last, then by role and text.

@@ -115,7 +115,8 @@ def _document_shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
         docs.select(row_key(), _words())
         .withColumn("width", F.explode(F.lit(widths)))
         .withColumn("position", F.explode(_starts(F.size("words"), F.col("width"))))
-        .select("key", "words", "position", F.xxhash64(F.slice("words", F.col("position") + 1, F.col("width"))).alias("token"))
+        .withColumn("token", F.xxhash64(F.slice("words", F.col("position") + 1, F.col("width"))))
+        .drop("width")
     )
 
 

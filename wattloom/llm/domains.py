@@ -46,7 +46,9 @@ class DomainClassifier:
         totals = sorted(counts.groupBy("domain").agg(*sizes).collect()) or [(OTHER, 1, 0)]
 
         everywhere = F.sum("count") / max(sum(n_words or 0 for _, _, n_words in totals), 1)
-        shares = [F.sum(F.when(F.col("domain") == name, F.col("count"))) / (n_words or 1) for name, _, n_words in totals]
+        shares = [
+            F.sum(F.when(F.col("domain") == name, F.col("count"))) / (n_words or 1) for name, _, n_words in totals
+        ]
         ratios = (F.ln((1 - SMOOTHING) * F.zeroifnull(share) / everywhere + SMOOTHING) for share in shares)
         weights = counts.dropna().groupBy("bucket").agg(*(ratio.alias(f"weight_{i}") for i, ratio in enumerate(ratios)))
         return cls([name for name, _, _ in totals], [math.log(size) for _, size, _ in totals], materialize(weights))

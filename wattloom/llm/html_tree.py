@@ -11,7 +11,9 @@ TEXT_BLOCKS = HEADINGS | frozenset(
     "address blockquote caption dd details dl dt figcaption figure hgroup li ol p pre summary table tbody tfoot th "
     "thead tr ul".split()
 )
-CONTAINERS = frozenset("article aside body center dialog div fieldset footer form header main menu nav section td".split())
+CONTAINERS = frozenset(
+    "article aside body center dialog div fieldset footer form header main menu nav section td".split()
+)
 BLOCKS = TEXT_BLOCKS | CONTAINERS
 NOT_TEXT = frozenset(
     "audio button canvas iframe noembed noframes noscript object script select style svg template textarea title "
@@ -54,7 +56,7 @@ class Element:
 
 
 class Page(HTMLParser):
-    """A parsed page: its ``elements`` in page order, the body first, and its text ``pieces``, with None between blocks."""
+    """A parsed page: its ``elements`` in page order, the body first, and text ``pieces`` with None between blocks."""
 
     def __init__(self, html: str) -> None:
         super().__init__()

@@ -62,10 +62,10 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Look up each entire text, and each of its entire paragraphs and lines, among known licence texts and notices.
 
-    A text that differs from a known one by a single word doesn't match, and neither does a sentence that only mentions a
-    licence. Each input row gets one result row, judged by its own text, also if its ``doc_id`` is null or repeated. Null
-    and empty texts match nothing. Catalogue entries with the same digest are all reported; those without an id or words
-    are ignored. Other columns are ignored, and either table may be empty.
+    A text that differs from a known one by a single word doesn't match, and neither does a sentence that only mentions
+    a licence. Each input row gets one result row, judged by its own text, also if its ``doc_id`` is null or repeated.
+    Null and empty texts match nothing. Catalogue entries with the same digest are all reported; those without an id or
+    words are ignored. Other columns are ignored, and either table may be empty.
 
     Args:
         docs: Rows of ``doc_id`` and ``text``.
@@ -116,7 +116,9 @@ def _terms(lines: Column) -> Column:
 
 
 def _entire(lines: Column) -> Column:
-    return F.coalesce(let(F.concat_ws("", _terms(lines)), lambda terms: F.when(terms != "", terms)), F.concat_ws("", lines))
+    return F.coalesce(
+        let(F.concat_ws("", _terms(lines)), lambda terms: F.when(terms != "", terms)), F.concat_ws("", lines)
+    )
 
 
 def _units(lines: Column) -> Column:

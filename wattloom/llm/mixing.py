@@ -2,8 +2,8 @@
 
 A document with ``t`` tokens, posteriors ``p`` and rate ``r`` is expected to give each domain ``r * t * p`` tokens. The
 rates minimise the squared gaps between those totals and the targets, each gap weighted by the inverse of its domain's
-supply. Projected gradient descent finds them: a step is one aggregation over the stored posteriors, and only one total per
-domain comes back. It starts from equal rates, so rates differ no more than the targets require.
+supply. Projected gradient descent finds them: a step is one aggregation over the stored posteriors, and only one total
+per domain comes back. It starts from equal rates, so rates differ no more than the targets require.
 """
 
 from collections.abc import Mapping
@@ -25,8 +25,8 @@ class Mixture:
     """What to mix to.
 
     Attributes:
-        weights: Relative token shares of the domains. A known domain that is not listed is to have none. Domains that the
-            classifier doesn't know leave their share to the others; if it knows none, all rates are equal.
+        weights: Relative token shares of the domains. A known domain that is not listed is to have none. Domains
+            that the classifier doesn't know leave their share to the others; if it knows none, all rates are equal.
         token_share: The size of the mixture, as a multiple of the corpus's tokens.
         max_rate: The most times that a document may be expected to appear. Targets that would need more are met as
             closely as possible.
@@ -55,8 +55,8 @@ def mixing_rates(docs: DataFrame, classifier: DomainClassifier, mixture: Mixture
     rate 0. Other columns are ignored, and no rows give no rows.
 
     Returns:
-        ``doc_id``, ``tokens`` (words), ``posteriors`` by domain, the likeliest ``domain`` (the first in order of names if
-        tied), ``rate``, ``copies`` (the rate rounded up or down at random, without bias) and the row's ``key``.
+        ``doc_id``, ``tokens`` (words), ``posteriors`` by domain, the likeliest ``domain`` (the first in order of names
+        if tied), ``rate``, ``copies`` (the rate rounded up or down at random, without bias) and the row's ``key``.
     """
     shares = F.array(*(f"p_{i}" for i in range(len(classifier.domains))))
     names = F.lit(classifier.domains)
@@ -97,7 +97,9 @@ def fit_rates(posteriors: DataFrame, weights: list[float], mixture: Mixture) ->
     for step in range(1, mixture.max_steps + 1 if budget and sum(weights) else 0):
         gaps = (budget * weight / sum(weights) - total for weight, total in zip(weights, totals))
         pull = " + ".join(f"p_{i} * {gap / max(supply[i], 1)!r}D" for i, gap in enumerate(gaps))
-        rated = rated.withColumn("rate", F.least(F.expr(f"greatest(rate + {pull}, 0D)"), F.lit(float(mixture.max_rate))))
+        rated = rated.withColumn(
+            "rate", F.least(F.expr(f"greatest(rate + {pull}, 0D)"), F.lit(float(mixture.max_rate)))
+        )
         if step % STEPS_PER_TABLE == 0:
             rated = materialize(rated)
         before, totals = totals, expected_tokens(rated)

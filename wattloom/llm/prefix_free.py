@@ -49,7 +49,7 @@ def parse_suffix_array(tails: list[bytes], depth: int) -> tuple[np.ndarray, np.n
 
 
 def dictionary_suffix_ranks(leads: list[bytes], trigger_ranks: np.ndarray) -> Iterator[np.ndarray]:
-    """The dictionary's suffix array, as ranks, for the suffixes that start 0, 1, 2, ... bytes before the closing trigger.
+    """The dictionary's suffix array, as ranks, for suffixes that start 0, 1, ... bytes before the closing trigger.
 
     A phrase is given by its ``lead``, the bytes before that trigger, and the trigger's rank. Each order is induced from
     the one before it. Equal suffixes have equal ranks, and a phrase that is too short has -1.
@@ -72,15 +72,17 @@ def corpus_order(
     """Combine the two suffix arrays into the order of text suffixes, to ``depth`` bytes.
 
     Context ``i`` is a phrase occurrence: ``leads[i]``, then ``tails[i]``, which starts with the closing trigger. For
-    each offset before that trigger this yields the contexts sorted by the text suffix that starts there, and whether each
-    but the first shares ``depth`` bytes with the one before it. Suffixes at different offsets never share as many.
+    each offset before that trigger this yields the contexts sorted by the text suffix that starts there, and whether
+    each but the first shares ``depth`` bytes with the one before it. Suffixes at different offsets never share as many.
     """
     by_parse, shared = parse_suffix_array(tails, depth)
     trigger_ranks = np.cumsum(shared < width)
     dictionary: dict[tuple[bytes, int], int] = {}
     phrases = zip((leads[index] for index in by_parse), trigger_ranks.tolist())
     preceding = np.array([dictionary.setdefault(phrase, len(dictionary)) for phrase in phrases])
-    ranks_by_offset = dictionary_suffix_ranks([lead for lead, _ in dictionary], np.array([rank for _, rank in dictionary]))
+    ranks_by_offset = dictionary_suffix_ranks(
+        [lead for lead, _ in dictionary], np.array([rank for _, rank in dictionary])
+    )
     for offset, phrase_ranks in enumerate(ranks_by_offset):
         ranks = phrase_ranks[preceding]
         present = np.flatnonzero(ranks >= 0)
@@ -90,4 +92,7 @@ def corpus_order(
 
 
 def _padded(strings: list[bytes], length: int) -> np.ndarray:
-    return np.frombuffer(b"".join(string.ljust(length, b"\0") for string in strings), np.uint8).reshape(len(strings), length)
+    return (
+        np.frombuffer(b"".join(string.ljust(length, b"\0") for string in strings), np.uint8)
+        .reshape(len(strings), length)
+    )

@@ -63,7 +63,8 @@ def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
 
     ``n_passages`` is the number of passages, and ``top_passage`` the first with the most attention, counted from 0;
     ``top_attention`` is its weight. A null or wordless text is scored as one empty passage. Rows are independent, so
-    repeated rows stay repeated and no rows give no rows. Other columns pass through unless they have one of these names.
+    repeated rows stay repeated and no rows give no rows. Other columns pass through unless they have one of these
+    names.
     """
     fields = {"score": "double", "n_passages": "long", "top_passage": "long", "top_attention": "double"}
 

@@ -43,8 +43,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_part: int = 5_000)
     and overlap it. All occurrences go, the first too, and strings are judged on the input. Contexts with the same
     trigger are taken as equal if a further 64-bit digest is.
 
-    Each input row gets one result row and is a document of its own, whatever its ``doc_id``; so repeated rows repeat each
-    other. Other columns are ignored, and no rows give no rows.
+    Each input row gets one result row and is a document of its own, whatever its ``doc_id``; so repeated rows repeat
+    each other. Other columns are ignored, and no rows give no rows.
 
     Args:
         docs: Rows of ``doc_id`` and ``text``.
@@ -58,7 +58,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_part: int = 5_000)
     if min_bytes < 20 or max_part < 1:
         raise ValueError("min_bytes must be at least 20, and max_part positive")
     width = min_bytes // 2
-    texts = docs.select(F.col("doc_id").cast("long"), "text").select(row_key(), whole_text().cast("binary").alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), "text").select(
+        row_key(), whole_text().cast("binary").alias("text")
+    )
     parse = materialize(texts.mapInArrow(partial(_parse, width, min_bytes), PARSE))
 
     occurrences = _with_shared_triggers(parse.where("trigger IS NOT NULL"))
@@ -94,7 +96,10 @@ def _matched_offsets(contexts: DataFrame, texts: DataFrame, width: int, min_byte
 
     crowded = triggers.where(F.col("size") > max_part)
     if not crowded.isEmpty():
-        crowded, offsets = _spelled(contexts, crowded, texts).withColumn("offset", F.lit(0)), prefix_free.longest_gap(width)
+        crowded, offsets = (
+            _spelled(contexts, crowded, texts)
+            .withColumn("offset", F.lit(0)), prefix_free.longest_gap(width)
+        )
         while True:
             twins, ranges, offsets = _narrowed(crowded, offsets, min_bytes)
             matched = matched.union(_wholly(twins, F.length("lead"), F.length("lead") + F.length("tail"), min_bytes))
@@ -125,8 +130,8 @@ def _narrowed(crowded: DataFrame, offsets: int, min_bytes: int) -> tuple[DataFra
     """Cut contexts that stand for so many offsets from ``offset`` on into narrower ranges, which have smaller parts.
 
     All strings of a range cover the same bytes around the trigger, more of them as the range narrows, and these bytes
-    name the new ``part``. In the end a part is a single string. Returns the ranges that have an exact twin, the distinct
-    ranges with the ``size`` of their part, and the new number of offsets.
+    name the new ``part``. In the end a part is a single string. Returns the ranges that have an exact twin, the
+    distinct ranges with the ``size`` of their part, and the new number of offsets.
     """
     step = -(-offsets // FAN_OUT)
     nearest, farthest = F.col("offset"), F.col("offset") + step - 1
@@ -177,14 +182,16 @@ def _outside(text: Column, spans: Column) -> Column:
 
 
 def _parse(width: int, min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's distinct contexts, and with a null trigger the ranges covered by contexts that it has more than once."""
+    """Each text's distinct contexts, and with a null trigger the ranges of those that it has more than once."""
     for piece in pieces(batches):
         text, bounds = flat_bytes(piece["text"])
         triggers = prefix_free.find_triggers(text, width)
         owners = np.searchsorted(bounds, triggers, "right") - 1
         starts = np.maximum(np.concatenate([[0], triggers + 1])[:-1], bounds[owners])
         stops = np.minimum(triggers + min_bytes, bounds[owners + 1])
-        triggers, owners, starts, stops = (column[stops - starts >= min_bytes] for column in (triggers, owners, starts, stops))
+        triggers, owners, starts, stops = (
+            column[stops - starts >= min_bytes] for column in (triggers, owners, starts, stops)
+        )
         if not len(triggers):
             continue
         names, digests = _digests(text, triggers, triggers + width), _digests(text, starts, stops)

@@ -26,7 +26,9 @@ BANDS_PER_OCTAVE = 32
 TOLERANCE = 1e-3
 
 
-def fit_robust_covariance(vectors: DataFrame, floors: Sequence[float], support: float, max_steps: int = 30) -> DataFrame:
+def fit_robust_covariance(
+    vectors: DataFrame, floors: Sequence[float], support: float, max_steps: int = 30
+) -> DataFrame:
     """One model per ``group``, with the group's ``size`` and the ``log_determinant`` of its covariance.
 
     Args:
@@ -139,7 +141,7 @@ def _concentrate(vectors: DataFrame, models: DataFrame, floors: Sequence[float],
 
 
 def _inverted(models: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Set ``precision_i_j`` and ``log_determinant`` from ``cov_i_j`` plus the floors, by sweeping each pivot in turn."""
+    """Set ``precision_i_j`` and ``log_determinant`` from ``cov_i_j`` plus the floors, by sweeping each pivot."""
     pairs = _pairs(len(floors))
     others = [name for name in models.columns if not name.startswith(("precision_", "log_determinant"))]
 

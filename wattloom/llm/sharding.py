@@ -30,7 +30,12 @@ Lane = tuple[int, int]
 
 
 def assign_shards(
-    rows: DataFrame, shards: int, key: str = "doc_id", slack: float = 0.0, virtual_nodes: int = 256, cells: int = 1 << 16
+    rows: DataFrame,
+    shards: int,
+    key: str = "doc_id",
+    slack: float = 0.0,
+    virtual_nodes: int = 256,
+    cells: int = 1 << 16,
 ) -> DataFrame:
     """Add each row's ``shard`` and its ``slot`` in that shard, both gapless from 0.
 

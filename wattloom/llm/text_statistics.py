@@ -37,7 +37,9 @@ def text_statistics(text: Column) -> Column:
             "n_symbols": characters(SYMBOLS),
             "n_dup_lines": F.size(parts.lines) - F.size(F.array_distinct(parts.lines)),
             "n_repeat_words": let(_window_hashes(parts.words), _repeated_words),
-            "n_echo_words": F.size(F.array_remove(F.zip_with(*_with_later(parts.words, 1), lambda a, b: a == b), False)),
+            "n_echo_words": F.size(
+                F.array_remove(F.zip_with(*_with_later(parts.words, 1), lambda a, b: a == b), False)
+            ),
             "n_lines": F.size(parts.lines),
             "n_capitals": characters(r"\p{Lu}+"),
             "n_digits": characters("[0-9]+"),
@@ -71,5 +73,7 @@ def _repeated_words(hashes: Column) -> Column:
         gains = F.zip_with(*_with_later(starts, 1), lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW)))
         return F.aggregate(gains, F.lit(REPEAT_WINDOW), lambda total, gain: total + gain)
 
-    windows = F.sort_array(F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start"))))
+    windows = F.sort_array(
+        F.transform(hashes, lambda value, start: F.struct(value.alias("hash"), start.alias("start")))
+    )
     return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(let(let(windows, twins), coverage))
