@@ -175,7 +175,7 @@ def test_a_changed_household_reaches_silver_trends_and_alerts(spark, tmp_path):
 
 
 def test_files_whose_landing_was_interrupted_land_exactly_once(spark, tmp_path, monkeypatch):
-    def fail(_):
+    def fail(*_):
         raise ConnectionError
 
     inbox, table = tmp_path / "inbox", Bronze(spark, str(tmp_path / "bronze"))
@@ -183,7 +183,7 @@ def test_files_whose_landing_was_interrupted_land_exactly_once(spark, tmp_path,
     assert ingest_new_files(str(inbox), table) == 0
     (inbox / "a.csv").write_text("header\nM1\n")
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(table, "record_load", fail)
+        patch.setattr(table, "_mark_landed", fail)
         ingest_new_files(str(inbox), table, at(0))
     assert table.read().isEmpty()
 

@@ -109,6 +109,16 @@ def test_the_forecast_model_beats_the_moving_average_on_later_days(spark, medium
     assert set(LinearModel.load(spark, str(tmp_path / "daily_forecast_model")).weights) == set(daily_forecast.FEATURES)
 
 
+def test_a_stored_model_beats_the_moving_average_on_new_deliveries_and_looks_a_day_ahead(spark, large_dir):
+    forecasts = models.forecast_with_stored_model(spark, large_dir).toPandas()
+    used = forecasts[forecasts.actual_kwh > 0]
+    model, baseline = ((used[name] / used.actual_kwh - 1).abs().median() for name in ("forecast_kwh", "baseline_kwh"))
+    assert len(used) >= 500 and model <= 0.95 * baseline
+    ahead = forecasts[forecasts.forecast_date == date(2024, 3, 6)]
+    assert len(ahead) > 100 and (forecasts.forecast_kwh >= 0).all()
+    assert not forecasts.duplicated(["meter_id", "forecast_date"]).any()
+
+
 def test_forecast_features_know_nothing_of_the_day_itself(spark):
     week = [(date(2024, 1, 1) + timedelta(day), day + 1.0) for day in range(7)]
     rows = [(meter, *total) for meter, last in (("a", 0.0), ("b", 99.0)) for total in [*week, (date(2024, 1, 8), last)]]

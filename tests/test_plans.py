@@ -7,9 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.awkward_data import BUSY_ROWS
+from wattloom.operators.cleaning import parse_readings
 from wattloom.operators.rollups import TREND_ATTRIBUTES, consumption_trends, meter_days
 from wattloom.operators.series import BUSY_METER_ROWS_SETTING
-from wattloom.operators.silver import flagged_readings, imputed_readings, silver_readings
+from wattloom.operators.silver import flagged_readings, imputed_readings, silver_by_meter, silver_readings
+from wattloom.operators.skew import join_by_size
+from wattloom.plans.silver import Silver
+from wattloom.queries import quality
+from wattloom.settings import STANDARD_RULES
 from wattloom.sources.dataset import Dataset
 
 
@@ -51,3 +56,46 @@ def test_households_are_broadcast_only_within_the_size_limit(spark, awkward_dir,
     data = Dataset(spark.newSession(), awkward_dir)
     data.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "10")
     assert "Broadcast" not in plan_of(silver_readings(data.readings(), data.households()))
+
+
+@pytest.fixture
+def large_fleet(spark, awkward_dir):
+    """The awkward tables in a session that plans as for a large fleet: a busy gateway, and no broadcasts."""
+    session = spark.newSession()
+    session.conf.set(BUSY_METER_ROWS_SETTING, BUSY_ROWS)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1_000)
+    return Dataset(session, awkward_dir)
+
+
+def scans_and_shuffles(plan: str) -> tuple[int, int]:
+    return plan.count("FileScan"), plan.count("Exchange hashpartitioning")
+
+
+def test_filling_hours_costs_no_scan_or_shuffle_beyond_imputing(large_fleet, plan_of):
+    filled = quality.fill_missing_hours(large_fleet.spark, large_fleet.folder)
+    assert scans_and_shuffles(plan_of(filled)) == scans_and_shuffles(plan_of(imputed_readings(large_fleet.readings())))
+
+
+def test_the_audits_read_once_and_completeness_only_its_period(large_fleet, plan_of):
+    assert scans_and_shuffles(plan_of(quality.duplicate_conflicts(large_fleet.spark, large_fleet.folder))) == (1, 2)
+    plan = plan_of(quality.meter_completeness(large_fleet.spark, large_fleet.folder))
+    assert scans_and_shuffles(plan) == (1, 3), "readings are shuffled once, and then their totals by day and by meter"
+    assert "GreaterThanOrEqual(reading_time,2023-12-25 00:00:00)" in plan
+
+
+def test_silver_rows_of_ordinary_meters_reach_their_bucket_without_another_shuffle(large_fleet, tmp_path):
+    parsed, table = parse_readings(large_fleet.readings()), Silver(large_fleet.spark, str(tmp_path))
+    rows = silver_by_meter(parsed, ["gateway"], large_fleet.households(), STANDARD_RULES).where("meter_id <> 'gateway'")
+    writers = rows.select(table.partition_values()[0], F.spark_partition_id()).distinct().collect()
+    assert len(writers) == len({bucket for bucket, _ in writers}) > 1
+
+
+def test_a_join_by_size_spreads_the_hot_key_and_loses_no_row(large_fleet):
+    session = large_fleet.spark
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.shuffle.partitions", 16)
+    rows = session.range(30_000).selectExpr("id", "if(id % 3 = 0, -1, id) AS key")
+    totals = rows.groupBy("key").agg(F.count("*").alias("size"))
+    per_task = join_by_size(rows, totals, ["key"], spread_by="id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in per_task) == 30_000 and max(count for _, count in per_task) < 3_000

@@ -1,6 +1,6 @@
 """Tables, journals, scratch space and CSV files."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.builders import at, data_files, frame, values_of
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, by_sql
 from wattloom import schemas
 from wattloom.plans.bronze import Bronze, ingest
+from wattloom.queries.layers import compact_bronze
 from wattloom.settings import wall_clock_now
 from wattloom.sources.csv_files import read_csv, read_deliveries, read_households, write_csv
 from wattloom.sources.dataset import Dataset
@@ -179,3 +180,16 @@ def test_a_line_of_tabs_is_a_header_or_a_row_like_any_other(spark, tmp_path, pie
 def test_a_quoted_line_break_stays_inside_its_household(spark, tmp_path):
     write_csv(frame(spark, [("H1", "Upper\nTown", "Flat", "24")], schemas.DELIVERED_HOUSEHOLDS), str(tmp_path))
     assert list(map(tuple, read_households(spark, str(tmp_path)).collect())) == [("H1", "Upper\nTown", "Flat", 24)]
+
+
+def test_compaction_leaves_one_file_per_early_date_and_every_row(spark, awkward_dir):
+    dates = compact_bronze(spark, awkward_dir, before=date(2024, 1, 20))
+    contents = """SELECT ingestion_time::DATE AS _ingestion_date, count(*) AS row_count,
+        sum(length(concat(meter_id, household_id, reading_time, units_consumed)))::BIGINT AS text_chars
+        FROM result GROUP BY ALL"""
+    expected = by_sql("typed_arrivals", awkward_dir, contents)
+    assert_same_rows(dates.select(expected.column_names), expected)
+    rows = dates.collect()
+    assert all(row.files_after == (1 if row.is_compacted else row.files_before) for row in rows)
+    assert all(row.files_before >= row.source_files for row in rows)
+    assert any(row.files_after < row.files_before for row in rows)

@@ -102,8 +102,7 @@ class Bronze(Table):
         metrics = [F.count("*").alias("rows"), F.collect_set(DATE_COLUMN).cast("array<string>").alias("dates")]
         writer = self._writer(rows.withColumn(LOAD_COLUMN, F.lit(folder)), observation, metrics)
         writer.option("partitionOverwriteMode", "dynamic").save(self.path)
-        others = [other for other in self.unfinished if other != load_id]
-        self.note_change({"folder": folder, "dates": observation.get["dates"]}, unfinished=others)
+        self._mark_landed(load_id, observation.get["dates"])
         log.info("appended load %s to %s: %d rows", load_id, self.path, observation.get["rows"])
         return observation.get["rows"]
 
@@ -145,6 +144,10 @@ class Bronze(Table):
             self.note_change(compacting={})
             copy.start_with(self._landed([]))
 
+    def _mark_landed(self, load_id: str, dates: list[str]) -> None:
+        others = [other for other in self.unfinished if other != load_id]
+        self.note_change({"folder": _folder_name(load_id), "dates": dates}, unfinished=others)
+
     def _landed(self, partitions: Collection[str] | None) -> DataFrame:
         state = self.state
         rows = self._scan(partitions).where(~F.col(LOAD_COLUMN).isin(*map(_folder_name, state.get("unfinished", ()))))
