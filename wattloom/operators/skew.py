@@ -73,7 +73,11 @@ def _salt(column: Column | str, salts: Column | int) -> Column:
     return F.pmod(F.xxhash64(column), salts).cast("int")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """True if Spark's estimate of the table's size, from the files behind it, is within the session's limit."""
+def fits_broadcast(table: DataFrame, least_limit: int = 0) -> bool:
+    """True if Spark's estimate of the table's size, from the files behind it, is within the session's limit.
+
+    ``least_limit`` raises that limit for joins whose other side is very costly to shuffle, unless broadcasts are off.
+    """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return limit >= 0 and size <= max(limit, least_limit)
