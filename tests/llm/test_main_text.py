@@ -47,6 +47,19 @@ def test_the_article_comes_out_of_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == "\n".join(LINES)
 
 
+@pytest.mark.parametrize(
+    "story",
+    [
+        f'<h1>Title</h1><div>{PARAGRAPHS[0]}</div><div><a href="/">{NOTE}</a></div><div>{"".join(PARAGRAPHS[1:])}</div>',
+        f"<div><h1>Title</h1></div><div>{''.join(f'<div>{paragraph}</div>' for paragraph in PARAGRAPHS)}</div>",
+    ],
+    ids=["in two parts", "a box per paragraph"],
+)
+def test_a_headline_holds_the_nameless_parts_of_its_story_together(story):
+    page = f"<div>{MENU}</div><div>{story}<div>{COMMENTS}</div></div><div><p>{NOTE}</p></div>"
+    assert main_text(page) == "\n".join(["Title", *LINES])
+
+
 def test_blocks_are_decoded_squeezed_and_kept_in_order():
     page = """<article><h1> Caf&eacute;&#33; </h1><p>a\n\t<b>bold</b>ly <a href="/">linked</a>&#x20; word</p>
         <ul><li>one<li>two</ul><table><tr><td>cell</table><pre><code><span class="comment">x  y</span></code></pre>"""

@@ -37,11 +37,9 @@ INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I
 class Element:
     """An element. Its descendants are the elements after ``index`` and before ``end``; its text lies likewise."""
 
-    __slots__ = ("tag", "attributes", "parent", "index", "end", "first_piece", "end_piece", "block_depth", "shown")
-
     def __init__(self, tag: str, attributes: dict, parent: "Element | None", index: int, first_piece: int) -> None:
         self.tag, self.attributes, self.parent = tag, attributes, parent
-        self.index, self.first_piece = index, first_piece
+        self.index, self.first_piece, self.children = index, first_piece, []
 
     def holds(self, other: "Element") -> bool:
         """True for the element itself and its descendants."""
@@ -69,6 +67,10 @@ class Page(HTMLParser):
         self._close_from(1)
         body.end, body.end_piece = len(self.elements), len(self.pieces)
 
+    def within(self, element: Element) -> list[Element]:
+        """An element and its descendants."""
+        return self.elements[element.index : element.end]
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "head", "body"):
             return
@@ -87,6 +89,7 @@ class Page(HTMLParser):
         element.shown = parent.shown and tag not in NOT_TEXT and not hidden
         if element.shown:
             self.elements.append(element)
+            parent.children.append(element)
         self._depths[tag].append(len(self._open))
         self._open.append(element)
 

@@ -35,6 +35,8 @@ IDLE_NAME = re.compile(r"(?:has|with|no|tag|category)[-_]|.*\d[a-zA-Z]")
 # An element with this share of a page's unlinked text may be a wrapper around the article, whatever it is called.
 WRAPPER_SHARE = 2 / 3
 
+RIVAL_SHARE = 1 / 3
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """Replace each row's ``html`` by its main ``text`` and that text's ``n_chars``.
@@ -64,8 +66,7 @@ def main_text(html: str) -> str:
     threshold = min(density.composite[element.index] for element in peak.path())
     blocks = []
     for part in _article_parts(page, density, _widened(peak, page), threshold):
-        inside = page.elements[part.index : part.end]
-        sparse = (element for element in inside if density.composite[element.index] <= threshold)
+        sparse = (element for element in page.within(part) if density.composite[element.index] <= threshold)
         for element in _outermost(filter(density.is_link_list, sparse)):
             _blank(page, element)
         blocks.append([])
@@ -101,10 +102,11 @@ class Counts:
         return self.chars[element.index] - self.link_chars[element.index]
 
     def is_link_list(self, element: Element) -> bool:
-        """True for a container or list that is mostly the text of several links."""
-        index = element.index
-        is_group = element.tag in CONTAINERS or element.tag in ("ul", "ol")
-        return is_group and self.links[index] > 1 and self.link_chars[index] > self.plain_chars(element)
+        """True for a container or list that is mostly the text of several links, or a container that is one link."""
+        links, plain = self.links[element.index], self.plain_chars(element)
+        if links < 2:
+            return element.tag in CONTAINERS and links == 1 and not plain
+        return (element.tag in CONTAINERS or element.tag in ("ul", "ol")) and self.link_chars[element.index] > plain
 
 
 class Density(Counts):
@@ -128,6 +130,10 @@ class Density(Counts):
         """The first element with the largest sum."""
         return max(elements, key=lambda element: self.sums[element.index])
 
+    def rivals(self, element: Element, other: Element) -> bool:
+        """True if an element's sum is of the same order as another's, so that other evidence may decide."""
+        return self.sums[element.index] >= RIVAL_SHARE * self.sums[other.index]
+
 
 def composite_density(chars: int, link_chars: int, tags: int, links: int, body_link_share: float) -> float:
     """Characters per tag, times a logarithm that falls to 0 as the characters and tags become links."""
@@ -186,71 +192,76 @@ def _is_content(element: Element) -> bool:
 def _peak(page: Page, density: Density) -> Element:
     """The element with the largest sum, sought within declared content if the page has any.
 
-    Around a short article, the page's layout can have the largest sum; then the best element inside it is taken.
+    Around a short article, the page's layout can have the largest sum; then the best container inside it is taken.
+    Likewise a story with a headline wins against a somewhat larger element without one, such as a thread of comments.
     """
-    declared = _outermost(element for element in page.elements if _is_content(element) and density.plain_chars(element))
-    candidates = [element for part in declared for element in page.elements[part.index : part.end]]
     peak = density.best(page.elements)
-    if candidates:
-        has_headline = any(element.tag == "h1" for element in candidates)
+    declared = _outermost(element for element in page.elements if _is_content(element) and density.plain_chars(element))
+    if candidates := [element for part in declared for element in page.within(part)]:
         inner = density.best(candidates)
-        if has_headline or peak.holds(inner) or 3 * density.sums[inner.index] >= density.sums[peak.index]:
-            articles = [element for element in page.elements[inner.index : inner.end] if element.tag == "article"]
-            return density.best(articles) if articles else inner
-    inside = page.elements[peak.index + 1 : peak.end]
-    containers = [element for element in inside if element.tag in CONTAINERS and density.plain_chars(element)]
-    has_paragraphs = any(element.parent is peak and element.tag in HEADINGS | {"p"} for element in inside)
-    is_layout = not has_paragraphs and (peak.parent is None or any(map(density.is_link_list, inside)))
-    if is_layout and containers and 3 * density.sums[density.best(containers).index] >= density.sums[peak.index]:
-        return density.best(containers)
+        if _headlines(candidates) or peak.holds(inner) or density.rivals(inner, peak):
+            return density.best([element for element in page.within(inner) if element.tag == "article"] or [inner])
+    has_paragraphs = any(child.tag in HEADINGS or child.tag == "p" for child in peak.children)
+    if not has_paragraphs and (peak.parent is None or any(map(density.is_link_list, page.within(peak)))):
+        inner = density.best([element for element in page.within(peak)[1:] if element.tag in CONTAINERS] or [peak])
+        peak = inner if density.rivals(inner, peak) else peak
+    headlines = _headlines(page.elements)
+    stories = [one.parent for one in headlines if density.plain_chars(one.parent) > 2 * density.plain_chars(one)]
+    if stories and not any(story.holds(peak) for story in stories) and density.rivals(density.best(stories), peak):
+        return density.best(stories)
     return peak
 
 
 def _widened(element: Element, page: Page) -> Element:
     """The article, or else the container, of which ``element`` is a paragraph, list, table or section."""
     path = element.path()
-    for ancestor in path:
-        if ancestor.tag == "article":
-            return ancestor
-    for ancestor in path:
-        if ancestor.tag == "td":
-            lays_out_blocks = None in page.pieces[ancestor.first_piece : ancestor.end_piece]
-            if lays_out_blocks:
-                return ancestor
-        elif ancestor.tag in CONTAINERS:
-            return ancestor
-    return path[-1]
+    if articles := [ancestor for ancestor in path if ancestor.tag == "article"]:
+        return articles[0]
+    core = next(
+        ancestor
+        for ancestor in path
+        if ancestor.tag in CONTAINERS
+        and (ancestor.tag != "td" or None in page.pieces[ancestor.first_piece : ancestor.end_piece])
+    )
+    is_one_of_many_boxes = core.parent and all(len(box.children) <= 1 for box in core.parent.children)
+    return core.parent if is_one_of_many_boxes and core.parent.parent and core.children else core
 
 
 def _article_parts(page: Page, density: Density, core: Element, threshold: float) -> list[Element]:
-    """The core, the dense elements of the same kind that continue it, its headline and the paragraphs in between."""
-    kind = (core.tag, core.attributes.get("class"), core.attributes.get("id"))
-    is_distinctive = core.tag == "section" or (core.tag != "article" and kind[1])
-    dense = [True] * len(page.elements)
-    parts = []
-    for element in page.elements:
-        index = element.index
-        if element.parent:
-            dense[index] = dense[element.parent.index] and density.composite[index] >= threshold
-        if (element.tag, element.attributes.get("class"), element.attributes.get("id")) != kind:
-            continue
-        is_weighty = 2 * density.sums[index] >= density.sums[core.index]
-        is_sibling = element.parent is core.parent
-        continues = (is_sibling and is_distinctive) or (dense[index] and is_weighty and (is_sibling or is_distinctive))
-        if element is core or (continues and not element.holds(core)):
-            parts.append(element)
-    parts = list(_outermost(parts))
-
-    frame = core.parent
-    if frame is None or frame.parent is None or core.tag == "article":
-        return parts
-    siblings = [element for element in page.elements[frame.index : parts[-1].index] if element.parent is frame]
-    headlines = [element.index for element in siblings if element.tag == "h1"]
-    if any(element.tag == "h1" for element in page.elements[core.index : core.end]):
-        headlines = []
-    begin = min([parts[0].index, *headlines[-1:]])
-    between = [element for element in siblings if element.index >= begin and element.tag in TEXT_BLOCKS]
-    return list(_outermost(sorted(parts + between, key=lambda element: element.index)))
+    """The core, its headline, and the elements that continue it.
+
+    These are its siblings of the same class, dense elements of that class elsewhere, and, if the core has no headline
+    of its own, the paragraphs and dense runs of paragraphs beside it.
+    """
+
+    def is_alike(element: Element) -> bool:
+        kind = (element.tag, element.attributes.get("class"))
+        return kind == (core.tag, core.attributes.get("class")) and bool(kind[1] or core.tag == "section")
+
+    def is_prose(element: Element) -> bool:
+        parts = page.within(element)
+        if any(part.tag in CONTAINERS for part in parts[1:]) or any(map(density.is_link_list, parts)):
+            return False
+        return element.tag in TEXT_BLOCKS or density.composite[element.index] >= threshold
+
+    if core.parent is None:
+        return [core]
+    parts = [core, *(element for element in core.parent.children if is_alike(element) and core.tag != "article")]
+    dense = (element for element in page.elements if density.composite[element.index] >= threshold)
+    parts += [one for one in dense if is_alike(one) and density.rivals(one, core) and not one.holds(core)]
+
+    frame = core.parent.parent or core.parent
+    if core.tag != "article" and not _headlines(page.within(core)):
+        for headline in _headlines(page.elements[frame.index : core.index])[-1:]:
+            between = page.elements[headline.end : core.index]
+            if not any(density.is_link_list(element) and density.links[element.index] > 1 for element in between):
+                following = (element for element in core.parent.children if element.index > headline.index)
+                parts += [headline, *filter(is_prose, following)]
+    return list(_outermost(sorted(parts, key=lambda element: element.index)))
+
+
+def _headlines(elements: list[Element]) -> list[Element]:
+    return [element for element in elements if element.tag == "h1"]
 
 
 def _outermost(elements: Iterable[Element]) -> Iterator[Element]:
