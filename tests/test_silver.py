@@ -6,7 +6,7 @@ from collections import defaultdict
 
 import pytest
 
-from tests.builders import START, arrival, at, bronze, households, series
+from tests.builders import START, arrival, at, bronze, households, series, values_of
 from tests.comparison import assert_same_rows, by_sql
 from wattloom.operators import series as layouts
 from wattloom.operators.alerts import anomaly_alerts
