@@ -50,7 +50,8 @@ def test_the_article_comes_out_of_any_layout(layout):
 @pytest.mark.parametrize(
     "story",
     [
-        f'<h1>Title</h1><div>{PARAGRAPHS[0]}</div><div><a href="/">{NOTE}</a></div><div>{"".join(PARAGRAPHS[1:])}</div>',
+        f'<h1>Title</h1><div>{PARAGRAPHS[0]}</div><div><a href="/">{NOTE}</a></div>'
+        f"<div>{''.join(PARAGRAPHS[1:])}</div>",
         f"<div><h1>Title</h1></div><div>{''.join(f'<div>{paragraph}</div>' for paragraph in PARAGRAPHS)}</div>",
     ],
     ids=["in two parts", "a box per paragraph"],
