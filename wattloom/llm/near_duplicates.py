@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from wattloom.llm import hyperminhash
 from wattloom.llm.batches import as_matrix, binary_rows, pieces, split_words, word_windows
-from wattloom.llm.rows import packed, row_key, sparse_join
+from wattloom.llm.rows import packed, row_key, screen, sparse_join
 from wattloom.operators.graphs import connected_components
 from wattloom.operators.skew import join_by_size
-from wattloom.sources.scratch import materialize
+from wattloom.sources.scratch import condense, materialize
 
 # A block of a neighbourhood holds about this many shingles at most, unless a single document has more.
 BLOCK_SHINGLES = 1_000_000
@@ -41,9 +41,9 @@ def near_duplicate_groups(
     """Group the documents that are chained by a Jaccard similarity of at least ``threshold``.
 
     A document's set holds its distinct runs of ``shingle_words`` words, compared by 64-bit hashes; words end at ASCII
-    white space and the case of A to Z is ignored. A shorter text is one shingle, and a null or wordless one has none and
-    is linked with nothing. A pair right at the threshold is overlooked about once in 100,000 times; a closer one far
-    more rarely.
+    white space and the case of A to Z is ignored. A shorter text is one shingle, and a null or wordless one has none
+    and is linked with nothing. A pair right at the threshold is overlooked about once in 100,000 times; a closer one
+    far more rarely.
 
     Each input row gets one result row. Rows that share a ``doc_id`` share a group. A row without an id is linked with
     nothing, has a null group and is kept. Other columns are ignored, and no rows give no rows.
@@ -59,25 +59,7 @@ def near_duplicate_groups(
     """
     if not 0 < threshold <= 1 or min(shingle_words, block_documents) < 1:
         raise ValueError("need 0 < threshold <= 1, and positive shingle_words and block_documents")
-    texts = docs.select(F.col("doc_id").cast("long"), "text").select(row_key(), "text")
-    sketches = materialize(texts.mapInArrow(partial(_sketch, shingle_words), SKETCHES))
-    usable = sketches.where("n_shingles > 0 AND key.doc_id IS NOT NULL")
-    if not usable.groupBy("key").count().where("count > 1").isEmpty():
-        usable, texts = usable.dropDuplicates(["key"]), texts.dropDuplicates(["key"])
-    distinct, copy_links = _representatives(usable)
-    members = _neighbourhoods(distinct, threshold, block_documents)
-    link = partial(_link, distinct=distinct, texts=texts, threshold=threshold, shingle_words=shingle_words)
-
-    components = materialize(connected_components(link(_own_tiles(members)).union(copy_links)))
-    cross_tiles = materialize(_cross_tiles(members.where("blocks > 1"), components))
-    if not cross_tiles.isEmpty():
-        components = materialize(_merged(components, link(cross_tiles)))
-
-    rows = sketches.select("key.doc_id", "n_shingles")
-    component = F.coalesce("component", "doc_id")
-    return rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
-    )
+    return condense(docs.sparkSession, partial(_groups, docs, threshold, shingle_words, block_documents))
 
 
 def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
@@ -98,25 +80,50 @@ def drop_near_duplicates(docs: DataFrame, **options: float) -> DataFrame:
     return survivors.select("row.*")
 
 
+def _groups(docs: DataFrame, threshold: float, shingle_words: int, block_documents: int) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), "text").select(row_key(), "text")
+    sketches = materialize(texts.mapInArrow(partial(_sketch, shingle_words), SKETCHES))
+    usable = sketches.where("n_shingles > 0 AND key.doc_id IS NOT NULL")
+    if not usable.groupBy("key").count().where("count > 1").isEmpty():
+        usable, texts = usable.dropDuplicates(["key"]), texts.dropDuplicates(["key"])
+    distinct, copy_links = _representatives(usable)
+    members = _neighbourhoods(distinct, threshold, block_documents)
+    link = partial(_link, distinct=distinct, texts=texts, threshold=threshold, shingle_words=shingle_words)
+
+    links = link(materialize(_own_tiles(members)))
+    components = materialize(connected_components(links.union(copy_links)))
+    cross_tiles = materialize(_cross_tiles(members.where("blocks > 1"), components))
+    if not cross_tiles.isEmpty():
+        components = materialize(_merged(components, link(cross_tiles)))
+
+    rows = sketches.select("key.doc_id", "n_shingles")
+    component = F.coalesce("component", "doc_id")
+    return rows.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
+        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")
+    )
+
+
 def _representatives(usable: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One stored sketch per distinct non-empty set, and links from the set's other documents to that sketch's."""
+    """One sketch per distinct non-empty set, and links from the set's other documents to that sketch's."""
     shared = usable.groupBy("fingerprint").agg(F.count("*").alias("size"), F.min("key.doc_id").alias("first"))
     shared = materialize(shared.where("size > 1"))
     copies = join_by_size(usable.select("key", "fingerprint"), shared, ["fingerprint"], spread_by="key")
     copies = materialize(copies.where("key.doc_id <> first").select("key", "first"))
     distinct = sparse_join(usable.drop("fingerprint"), copies.select("key"), "key", "anti")
-    return materialize(distinct), copies.select(F.col("key.doc_id").alias("a"), F.col("first").alias("b"))
+    return distinct, copies.select(F.col("key.doc_id").alias("a"), F.col("first").alias("b"))
 
 
 def _neighbourhoods(distinct: DataFrame, threshold: float, block_documents: int) -> DataFrame:
     """The members of each ``leader``'s neighbourhood, their ``weight`` as a share of a block, and its ``blocks``."""
-    banded = distinct.mapInArrow(partial(_band, threshold), distinct.drop("registers").schema.toDDL() + ", bands array<long>")
+    banded = distinct.mapInArrow(
+        partial(_band, threshold), distinct.drop("registers").schema.toDDL() + ", bands array<long>"
+    )
     bands = banded.select("key", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = bands.groupBy("bucket").agg(F.count("*").alias("size"), F.min("key.doc_id").alias("leader"))
     buckets = materialize(buckets.where("size > 1"))
     weight = F.least(F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_documents)), F.lit(1.0))
-    members = join_by_size(bands, buckets, ["bucket"], spread_by="key").select("leader", "key", weight.alias("weight"))
-    members = materialize(members.distinct())
+    members = join_by_size(screen(bands, buckets, "bucket")[0], buckets, ["bucket"], spread_by="key")
+    members = materialize(members.select("leader", "key", weight.alias("weight")).distinct())
     totals = members.groupBy("leader").agg(F.count("*").alias("size"), F.ceil(F.sum("weight")).alias("blocks"))
     large = materialize(totals.where("blocks > 1"))
     return join_by_size(members, large, ["leader"], "left", spread_by="key").drop("size").fillna({"blocks": 1})
@@ -209,7 +216,7 @@ def _band(threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Re
 
 
 def _shortlist(tile: pa.Table, threshold: float) -> pa.Table:
-    """The members that may be similar to one of another component, each with a ``seat`` and a bitmap of ``partners``."""
+    """The members that may be similar to one of another component, with a ``seat`` and a bitmap of ``partners``."""
     registers = as_matrix(tile["registers"].combine_chunks(), np.uint16, hyperminhash.BUCKETS)
     component, probes = tile["component"].to_numpy(), tile["probes"].to_numpy()
     pairs = hyperminhash.may_be_similar(registers, tile["n_shingles"].to_numpy(), threshold)

@@ -14,6 +14,9 @@ MOST_FILTER_WORDS = 1 << 21
 KEYS_PER_FILTER_WORD = 4
 MOST_KEYS_PER_FILTER_WORD = 32
 
+# A stored table of up to this size is broadcast itself rather than as a filter, which may be larger still.
+BROADCAST_BYTES = 10 << 20
+
 SPANS = "array<struct<start: int, stop: int>>"
 
 
@@ -56,9 +59,9 @@ def screen(rows: DataFrame, few: DataFrame, on: str) -> tuple[DataFrame, DataFra
 def sparse_join(rows: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
     """An ``inner``, ``semi``, ``left`` or ``anti`` join with a stored table that most ``rows`` don't match.
 
-    Rows that cannot match go around the shuffle, which matters when they carry whole texts.
+    Beyond the broadcast limit, rows that cannot match go around the shuffle, which matters if they carry whole texts.
     """
-    if fits_broadcast(few):
+    if fits_broadcast(few, BROADCAST_BYTES):
         return rows.join(F.broadcast(few), on, how)
     possible, unmatched = screen(rows, few, on)
     joined = possible.join(few, on, how)
