@@ -1,7 +1,7 @@
 """The operators with their production settings, over a folder of Parquet tables.
 
-The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text) and
-``pages`` (page_id, url, html).
+The tables are ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality), ``benchmark`` (item_id, text)
+and ``pages`` (page_id, url, html).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,11 +32,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def labelled_domains(docs: DataFrame, labels: DataFrame) -> DomainClassifier:
-    """A classifier learned from the labelled documents: the bad ones are junk, the good ones belong to their language."""
+def labelled_domains(docs: DataFrame, labels: DataFrame, max_examples: int = 50_000) -> DomainClassifier:
+    """A classifier learned from labelled documents: the bad ones are junk, the good ones belong to their language.
+
+    At most ``max_examples`` ids are drawn, by a hash. That bounds their broadcast, so no text is shuffled.
+    """
     quality = labels.groupBy("doc_id").agg(F.min("quality").alias("quality")).dropna()
+    drawn = quality.join(docs.select("doc_id").distinct(), "doc_id").orderBy(F.xxhash64("doc_id")).limit(max_examples)
     domain = F.when(F.col("quality") == 0, "junk").otherwise(F.col("lang"))
-    examples = docs.select("doc_id", "text", "lang").join(quality, "doc_id").withColumn("domain", domain)
+    examples = docs.select("doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id").withColumn("domain", domain)
     return DomainClassifier.train(examples, [*DOMAIN_WEIGHTS])
 
 
@@ -99,7 +103,7 @@ def domain_mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def robust_quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's statistics, and whether it passes the base rules and is no outlier in its language and source."""
+    """Every document's statistics, and whether it passes the base rules and is no outlier among its peers."""
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     return judge_quality(read_table(spark, data_dir, "documents")).select("doc_id", *base, "kept", "distance")
 
