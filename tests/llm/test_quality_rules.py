@@ -40,9 +40,9 @@ def test_the_estimate_equals_plain_concentration_steps_and_ignores_a_third_of_ou
         spark, [(1, *point) for point in points.tolist()] + 5 * [(2, 7.0, 7.0)], "group int, x_0 double, x_1 double"
     )
     cloud, constant = robust_covariance.fit_robust_covariance(vectors, floors, support).orderBy("group").collect()
-    assert (cloud.mean_0, cloud.mean_1) == pytest.approx(mean, abs=0.02)
-    assert cloud[-3:] == pytest.approx(precision[np.triu_indices(2)], rel=0.05)
-    assert constant[-5:] == pytest.approx((7, 7, 400, 0, 400))
+    assert cloud.mean == pytest.approx(mean, abs=0.02)
+    assert cloud.precision == pytest.approx(precision.ravel(), rel=0.05)
+    assert constant.mean + constant.precision == pytest.approx([7, 7, 400, 0, 0, 400])
 
 
 def test_a_document_is_judged_among_its_own_language_and_source(at_scale):

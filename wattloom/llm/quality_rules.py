@@ -78,10 +78,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     peers = materialize(_choose_peers(measured, rules.min_peers))
     needed = materialize(peers.select("group", F.col("peers").alias("size")).dropna().distinct())
     members = measured.where("NOT base_failed").select(F.explode("groups").alias("group"), *coordinates)
-    models = fit_robust_covariance(
-        join_by_size(members, needed, ["group"], "semi"), [*COORDINATES.values()], rules.support
-    )
-    models = materialize(peers.join(models.drop("size"), "group"))
+    members = materialize(join_by_size(members, needed, ["group"], "semi"))
+    models = materialize(peers.join(fit_robust_covariance(members, [*COORDINATES.values()], rules.support), "group"))
 
     limit = math.sqrt(chi_square_quantile(1 - rules.tail, len(COORDINATES)))
     return (

@@ -4,58 +4,67 @@ The estimate of a group is the mean and covariance of the share of its vectors w
 determinant. It is found by concentration steps (Rousseeuw and Van Driessen, 1999) from two fixed starts, and a floor
 is added to each variance (Boudt et al., 2020), since a statistic may be constant in most of a group.
 
-A model is a row with ``mean_i`` and ``precision_i_j`` for ``i <= j``. Models stay in tables and are never collected.
+A model is a row with the arrays ``mean`` and ``precision``; matrices are stored row after row. Models stay in tables
+and are never collected.
 """
 
 import math
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, product
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from wattloom.functions.frames import earlier, throughout
+from wattloom.functions.vectors import vector
 from wattloom.operators.skew import join_by_size
 from wattloom.sources.scratch import materialize
 
-# Vectors are ranked by distance in bands about 2% wide, so a group is summed up before the shuffle and never sorted.
-BANDS_PER_OCTAVE = 32
+# Distances are counted in bands about 0.5% wide, so a group is summed up before the shuffle and never sorted.
+BANDS_PER_OCTAVE = 64
 
-# The search ends when no group's log-determinant falls by more than this.
-TOLERANCE = 1e-3
+# A start has converged once a step lowers its determinant by less than this fraction.
+TOLERANCE = 0.01
+
+TRIAL = ["group", "start"]
 
 
 def fit_robust_covariance(
     vectors: DataFrame, floors: Sequence[float], support: float, max_steps: int = 30
 ) -> DataFrame:
-    """One model per ``group``, with the group's ``size`` and the ``log_determinant`` of its covariance.
+    """One model per ``group``, with the ``log_determinant`` of its covariance.
 
     Args:
-        vectors: A non-null ``group`` and coordinates ``x_0``, ``x_1``, ...; read once per step, so it should be stored.
+        vectors: A non-null ``group`` and coordinates ``x_0``, ``x_1``, ...; read in every step, so best stored.
         floors: The least standard deviation of each coordinate, above 0.
         support: The share of a group that its estimate rests on, from 0.5 to 1. The rest may be arbitrarily wrong.
         max_steps: The most concentration steps.
     """
-    models = materialize(_starts(vectors, floors))
-    for _ in range(max_steps):
-        models = materialize(_concentrate(vectors, models, floors, support))
-        if not models.where(F.exists("trials", lambda trial: trial.improving)).count():
+    trials = vectors.withColumn("start", F.explode(F.lit([0, 1])))
+    models = materialize(_inverted(_starts(vectors, floors), floors))
+    for step in range(max_steps):
+        gain = F.col("before") - F.col("log_determinant") if step else F.lit(math.inf)
+        refitted = _inverted(_concentrate(trials, models, len(floors), support), floors)
+        refitted = refitted.withColumn("improving", F.col("improving") & (gain > TOLERANCE)).drop("before")
+        progress = Observation()
+        models = materialize(refitted.observe(progress, F.count_if("improving").alias("improving")))
+        if not progress.get["improving"]:
             break
-    best = models.select("group", "size", F.array_min("trials").alias("best")).select("group", "size", "best.*")
 
     # The central share of a normal cloud is narrower than the cloud, by a known factor.
     dimensions = len(floors)
     factor = support / chi_square_share(chi_square_quantile(support, dimensions), dimensions + 2) if support < 1 else 1
-    widened = best.withColumns({f"cov_{i}_{j}": F.col(f"cov_{i}_{j}") * factor for i, j in _pairs(dimensions)})
-    return _inverted(widened, floors).select("group", "size", "log_determinant", *_model_columns(dimensions))
+    best = models.groupBy("group").agg(F.min(F.struct("log_determinant", "start", "mean", "covariance")).alias("best"))
+    widened = F.transform("best.covariance", lambda cell: cell * factor).alias("covariance")
+    return _inverted(best.select("group", "best.mean", widened), floors).drop("covariance")
 
 
 def squared_distance(dimensions: int) -> Column:
     """The squared Mahalanobis distance of a row's coordinates from the model in the same row."""
+    offsets = [f"(x_{i} - get(mean, {i}))" for i in range(dimensions)]
     terms = (
-        f"{1 if i == j else 2} * precision_{i}_{j} * (x_{i} - mean_{i}) * (x_{j} - mean_{j})"
-        for i, j in _pairs(dimensions)
+        f"{1 if i == j else 2} * get(precision, {i * dimensions + j}) * {offsets[i]} * {offsets[j]}"
+        for i, j in combinations_with_replacement(range(dimensions), 2)
     )
     return F.expr(f"abs({' + '.join(terms)})")
 
@@ -74,90 +83,58 @@ def _cube_root_law(degrees: int) -> NormalDist:
     return NormalDist(1 - 2 / (9 * degrees), math.sqrt(2 / (9 * degrees)))
 
 
-def _pairs(dimensions: int) -> list[tuple[int, int]]:
-    return list(combinations_with_replacement(range(dimensions), 2))
-
-
-def _model_columns(dimensions: int) -> list[str]:
-    return [*(f"mean_{i}" for i in range(dimensions)), *(f"precision_{i}_{j}" for i, j in _pairs(dimensions))]
-
-
 def _starts(vectors: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Two ``trials`` per group with diagonal covariances: means and variances, and medians and quartile ranges."""
+    """Two starts per group, with diagonal covariances: means and variances, and medians and quartile ranges."""
+    axes = range(len(floors))
 
-    def trial(start: int, centre: str, variance: str) -> str:
-        means = (f"{centre.format(i=i)} AS mean_{i}" for i in range(len(floors)))
-        precisions = (
-            f"{f'1 / ({variance.format(i=i)} + {floors[i] ** 2}D)' if i == j else '0D'} AS precision_{i}_{j}"
-            for i, j in _pairs(len(floors))
-        )
-        return f"struct(double('inf') AS log_determinant, {start} AS start, {', '.join([*means, *precisions])})"
+    def start(number: int, centre: str, variance: str) -> str:
+        mean = ", ".join(centre.format(i) for i in axes)
+        covariance = ", ".join(variance.format(i) if i == j else "0D" for i, j in product(axes, axes))
+        return f"struct({number} AS start, array({mean}) AS mean, array({covariance}) AS covariance, true AS improving)"
 
     # On a grid of a quarter of the floor, exact quartiles need a few hundred counters per group.
     quartiles = (
         F.expr(f"percentile(rint(x_{i} / {floor / 4}D) * {floor / 4}D, array(0.25, 0.5, 0.75)) AS quartiles_{i}")
         for i, floor in enumerate(floors)
     )
-    moments = (F.expr(f"{kind}(x_{i}) AS {kind}_{i}") for i in range(len(floors)) for kind in ("avg", "var_pop"))
-    classical = trial(0, "avg_{i}", "var_pop_{i}")
-    robust = trial(1, "quartiles_{i}[1]", "pow((quartiles_{i}[2] - quartiles_{i}[0]) / 1.349, 2)")
+    moments = (F.expr(f"{kind}(x_{i}) AS {kind}_{i}") for i in axes for kind in ("avg", "var_pop"))
+    classical = start(0, "avg_{0}", "var_pop_{0}")
+    robust = start(1, "quartiles_{0}[1]", "pow((quartiles_{0}[2] - quartiles_{0}[0]) / 1.349, 2)")
     summary = vectors.groupBy("group").agg(F.count("*").alias("size"), *quartiles, *moments)
-    return summary.selectExpr("group", "size", f"array({classical}, {robust}) AS trials")
-
-
-def _concentrate(vectors: DataFrame, models: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
-    """Refit each trial to the share of its group that is nearest to it. The band on the edge counts in part."""
-    dimensions = len(floors)
-    sums = {f"sum_{i}": f"x_{i}" for i in range(dimensions)}
-    sums |= {f"sum_{i}_{j}": f"x_{i} * x_{j}" for i, j in _pairs(dimensions)}
-    band = F.floor(F.log2(squared_distance(dimensions) + 1e-9) * BANDS_PER_OCTAVE)
-    bands = (
-        join_by_size(vectors, models, ["group"])
-        .select(*vectors.columns, F.inline("trials"))
-        .groupBy("group", "start", band.alias("band"))
-        .agg(
-            F.count("*").alias("members"),
-            F.max("log_determinant").alias("before"),
-            *(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()),
-        )
-        .repartition("group")
+    return summary.selectExpr("group", "size", f"inline(array({classical}, {robust}))")
+
+
+def _concentrate(trials: DataFrame, models: DataFrame, dimensions: int, support: float) -> DataFrame:
+    """The mean and covariance of the share of each group that is nearest to a model, with all ties at the edge."""
+    band = F.floor(F.log2(squared_distance(dimensions) + 1e-6) * BANDS_PER_OCTAVE)
+    edges = join_by_size(trials, models, TRIAL).groupBy(TRIAL).agg(F.percentile(band, support).alias("edge"))
+    nearest = join_by_size(trials, materialize(models.join(edges, TRIAL)), TRIAL).where(band <= F.col("edge"))
+    axes = range(dimensions)
+    cells = (f"sum(x_{min(i, j)} * x_{max(i, j)}) / count(*)" for i, j in product(axes, axes))
+    moments = nearest.groupBy(*TRIAL, "size", "improving", F.col("log_determinant").alias("before")).agg(
+        F.expr(f"array({', '.join(f'sum(x_{i}) / count(*)' for i in axes)}) AS mean"),
+        F.expr(f"array({', '.join(cells)}) AS covariance"),
     )
-    outwards = Window.partitionBy("group", "start").orderBy("band")
-    wanted = F.ceil(F.sum("members").over(throughout(outwards)) * support)
-    open_places = F.greatest(wanted - F.zeroifnull(F.sum("members").over(earlier(outwards))), F.lit(0))
-    moments = (
-        bands.withColumn("part", F.least(open_places / F.col("members"), F.lit(1.0)))
-        .groupBy("group", "start")
-        .agg(
-            F.sum("members").alias("size"),
-            F.max("before").alias("before"),
-            *(F.expr(f"sum(part * {name}) / sum(part * members) AS {name.replace('sum', 'mean')}") for name in sums),
-        )
-        .selectExpr("*", *(f"mean_{i}_{j} - mean_{i} * mean_{j} AS cov_{i}_{j}" for i, j in _pairs(dimensions)))
-    )
-    fields = ", ".join([*_model_columns(dimensions), *(f"cov_{i}_{j}" for i, j in _pairs(dimensions))])
-    trial = F.expr(f"struct(log_determinant, start, before - log_determinant > {TOLERANCE} AS improving, {fields})")
-    return _inverted(moments, floors).groupBy("group", "size").agg(F.collect_list(trial).alias("trials"))
+    centred = F.expr(f"transform(covariance, (cell, k) -> cell - mean[k DIV {dimensions}] * mean[k % {dimensions}])")
+    return moments.withColumn("covariance", centred)
 
 
 def _inverted(models: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """Set ``precision_i_j`` and ``log_determinant`` from ``cov_i_j`` plus the floors, by sweeping each pivot."""
-    pairs = _pairs(len(floors))
-    others = [name for name in models.columns if not name.startswith(("precision_", "log_determinant"))]
-
-    def cell(i: int, j: int) -> str:
-        return f"precision_{min(i, j)}_{max(i, j)}"
-
-    def swept(i: int, j: int, pivot: int) -> str:
-        if i == j == pivot:
-            return f"-1 / {cell(i, j)}"
-        if pivot in (i, j):
-            return f"{cell(i, j)} / {cell(pivot, pivot)}"
-        return f"{cell(i, j)} - {cell(i, pivot)} * {cell(pivot, j)} / {cell(pivot, pivot)}"
-
-    floored = (f"cov_{i}_{j} + {floors[i] ** 2 if i == j else 0}D AS {cell(i, j)}" for i, j in pairs)
-    models = models.selectExpr(*others, "0D AS log_determinant", *floored)
-    for pivot in range(len(floors)):
-        determinant = f"log_determinant + ln({cell(pivot, pivot)}) AS log_determinant"
-        models = models.selectExpr(*others, determinant, *(f"{swept(i, j, pivot)} AS {cell(i, j)}" for i, j in pairs))
-    return models.selectExpr(*others, "log_determinant", *(f"-{cell(i, j)} AS {cell(i, j)}" for i, j in pairs))
+    """Add the ``precision`` and ``log_determinant`` of ``covariance`` plus the floors, by sweeping each pivot."""
+    size = len(floors)
+    ridge = vector(floors[i] ** 2 * (i == j) for i, j in product(range(size), repeat=2))
+    pivot, i, j = f"so_far.matrix[p * {size + 1}]", f"(k DIV {size})", f"(k % {size})"
+    swept = f"""
+        aggregate(sequence(0, {size - 1}), struct(0D AS log_determinant, floored AS matrix), (so_far, p) -> struct(
+            so_far.log_determinant + ln({pivot}) AS log_determinant,
+            transform(so_far.matrix, (cell, k) -> CASE
+                WHEN {i} = p AND {j} = p THEN -1 / cell
+                WHEN {i} = p OR {j} = p THEN cell / {pivot}
+                ELSE cell - so_far.matrix[{i} * {size} + p] * so_far.matrix[p * {size} + {j}] / {pivot}
+            END) AS matrix
+        ))"""
+    return (
+        models.withColumn("floored", F.zip_with("covariance", ridge, lambda cell, floor: cell + floor))
+        .selectExpr("*", f"{swept} AS swept")
+        .selectExpr(*models.columns, "swept.log_determinant", "transform(swept.matrix, cell -> -cell) AS precision")
+    )
