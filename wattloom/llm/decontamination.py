@@ -14,8 +14,9 @@ from wattloom.sources.scratch import materialize
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# In lower-cased text: runs of letters, digits and anything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is a run of letters, digits and anything beyond ASCII. Java matches listed characters faster than ranges.
+SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+WORD = f"[^{SEPARATORS}]+"
 
 
 def find_contamination(
@@ -57,7 +58,7 @@ def find_contamination(
     )
     findings = merge_spans(hits.select("key", "start", "stop").distinct()).join(found_items, "key", "left")
     # The case of a letter doesn't change where words end, so counting them needs no lower-casing.
-    n_words = F.regexp_count(whole_text(), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")).cast("long")
+    n_words = F.regexp_count(whole_text(), F.lit(WORD)).cast("long")
     spans = F.coalesce("spans", F.array().cast(SPANS))
     return (
         docs.select(row_key(), n_words.alias("n_words"))
