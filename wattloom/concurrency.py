@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -19,3 +19,8 @@ def for_each(spark: SparkSession, keys: Iterable[Key], job: Callable[[Key], Resu
     with ThreadPoolExecutor(MOST_AT_ONCE) as pool:
         running = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
         return {key: future.result() for key, future in running.items()}
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
+    """The results of a few different jobs, run at once."""
+    return list(for_each(spark, jobs, lambda job: job()).values())

@@ -5,7 +5,7 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 
 from wattloom import schemas
-from wattloom.concurrency import for_each
+from wattloom.concurrency import together
 from wattloom.operators.audit import quality_counts
 from wattloom.operators.cleaning import READING_KEY, parse_readings
 from wattloom.operators.households import ATTRIBUTES
@@ -44,11 +44,10 @@ def store_silver(
     source: Version | None = None,
 ) -> dict[str, int]:
     """:func:`build_silver` for Bronze rows from anywhere."""
-    probes = {"busy": lambda: busy_meters(bronze_rows), "households": lambda: household_checksum(households)}
-    found = for_each(silver.spark, probes, lambda name: probes[name]())
-    rows = silver_by_meter(parse_readings(bronze_rows), found["busy"], households, rules)
-    origin = {"source": source, "rules": asdict(rules), "households": found["households"]}
-    return silver.replace(rows, quality_counts(), shuffle=found["busy"] is None, **origin)
+    busy, listed = together(silver.spark, lambda: busy_meters(bronze_rows), lambda: household_checksum(households))
+    rows = silver_by_meter(parse_readings(bronze_rows), busy, households, rules)
+    origin = {"source": source, "rules": asdict(rules), "households": listed}
+    return silver.replace(rows, quality_counts(), shuffle=busy is None, **origin)
 
 
 def household_checksum(households: DataFrame) -> int:
