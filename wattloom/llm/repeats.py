@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_part: int = 5_000)
     removed = materialize(merge_spans(_locate(occurrences, contexts, matched, min_bytes).unionByName(within_documents)))
 
     spans = F.coalesce("spans", F.array().cast(SPANS))
-    return sparse_join(texts, removed, "key", "left").select(
+    return sparse_join(texts, removed, "key", "left", least_limit=0).select(
         "key.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         covered(spans).alias("n_removed"),
@@ -116,7 +116,7 @@ def _spelled(contexts: DataFrame, triggers: DataFrame, texts: DataFrame) -> Data
     wanted = join_by_size(contexts.select(*CONTEXT, "first.*"), triggers, ["trigger"], "semi", spread_by="digest")
     cuts = wanted.groupBy("key").agg(F.collect_list(F.struct(*CONTEXT, "start", "lead", "length")).alias("cuts"))
     return (
-        sparse_join(texts, materialize(cuts), "key")
+        sparse_join(texts, materialize(cuts), "key", least_limit=0)
         .select("text", F.inline("cuts"))
         .select(
             *CONTEXT,

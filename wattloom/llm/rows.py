@@ -56,12 +56,14 @@ def screen(rows: DataFrame, few: DataFrame, on: str) -> tuple[DataFrame, DataFra
     return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
 
 
-def sparse_join(rows: DataFrame, few: DataFrame, on: str, how: str = "inner") -> DataFrame:
+def sparse_join(
+    rows: DataFrame, few: DataFrame, on: str, how: str = "inner", least_limit: int = BROADCAST_BYTES
+) -> DataFrame:
     """An ``inner``, ``semi``, ``left`` or ``anti`` join with a stored table that most ``rows`` don't match.
 
     Beyond the broadcast limit, rows that cannot match go around the shuffle, which matters if they carry whole texts.
     """
-    if fits_broadcast(few, BROADCAST_BYTES):
+    if fits_broadcast(few, least_limit):
         return rows.join(F.broadcast(few), on, how)
     possible, unmatched = screen(rows, few, on)
     joined = possible.join(few, on, how)
