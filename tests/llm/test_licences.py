@@ -5,8 +5,8 @@ from hashlib import sha256
 
 from tests.builders import frame
 from tests.llm.texts import ODD_ROWS, documents, numbered, prose, same_rows
-from wattloom.llm.known_licences import APACHE_HEADER, FULL_TEXTS, MIT
-from wattloom.llm.licences import built_in_catalogue, scan_licences
+from wattloom.llm.known_licences import APACHE_HEADER, FULL_TEXTS, GNU_GRANT, MIT
+from wattloom.llm.licences import built_in_catalogue, read_catalogue, scan_licences
 
 BSD = FULL_TEXTS["BSD-3-Clause"].replace("1.", "*").replace("2.", "(b)")
 
@@ -43,3 +43,31 @@ def test_a_catalogue_may_have_ties_and_nulls_or_be_empty(spark):
     )
     assert [row.licences for row in scan_licences(docs, catalogue.limit(0)).collect()] == [[], []]
     assert scan_licences(docs.limit(0), catalogue).collect() == []
+
+
+def test_a_licence_inside_a_document_needs_all_its_paragraphs_in_a_row(spark):
+    def source_file(header: str) -> str:
+        return f"/*\n * Copyright 2031 Nobody\n{textwrap.indent(header, ' * ', lambda _: True)} */\nint main() {{}}\n"
+
+    grant, condition, disclaimer = MIT.split("\n\n")
+    cases = [
+        (source_file(MIT), ["MIT"]),
+        (source_file(BSD), ["BSD-3-Clause"]),
+        (source_file(APACHE_HEADER) + 2 * source_file(MIT), ["Apache-2.0", "MIT"]),
+        (source_file(GNU_GRANT.format(work="library", kind="Lesser General", version="2.1")), ["LGPL-2.1-or-later"]),
+        ("\n".join([prose(1), *(part.replace("\n", " ") for part in (grant, condition, disclaimer))]), ["MIT"]),
+        (source_file("\n\n".join([grant, condition, "Not for commercial use.", disclaimer])), []),
+        (source_file("\n\n".join([condition, grant, disclaimer])), []),
+        (source_file("\n\n".join([grant, disclaimer])), []),
+    ]
+    docs = documents(spark, 3 * numbered(text for text, _ in cases))
+    found = scan_licences(docs, built_in_catalogue(spark)).drop("canonical_sha256").collect()
+    assert same_rows(found, 3 * [(doc_id, False, licences) for doc_id, (_, licences) in enumerate(cases)])
+
+
+def test_a_catalogue_is_read_from_a_folder_of_licence_files(spark, tmp_path):
+    terms = "\n\n".join(map(prose, range(40)))
+    (tmp_path / "Made Up-1.0+.txt").write_text(terms)
+    docs = documents(spark, numbered([terms.upper(), f"Read me first.\n\n{terms}", terms[:-20]]))
+    found = scan_licences(docs, read_catalogue(spark, str(tmp_path))).drop("canonical_sha256").collect()
+    assert same_rows(found, [(0, True, ["Made Up-1.0+"]), (1, False, ["Made Up-1.0+"]), (2, False, [])])

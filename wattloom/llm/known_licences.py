@@ -1,6 +1,6 @@
 """The built-in catalogue: full texts of short licences, and the one-line notices by which works name a licence.
 
-Ids are those of the SPDX licence list. Longer licences can be added from their files by the caller.
+Ids are those of the SPDX licence list. Longer licences come from files, by ``licences.read_catalogue``.
 """
 
 from itertools import product
@@ -63,6 +63,25 @@ Unless required by applicable law or agreed to in writing, software distributed
 "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the
 specific language governing permissions and limitations under the License.
 """
+MOZILLA_HEADER = """\
+This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
+distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.
+"""
+GNU_GRANT = """\
+This {work} is free software: you can redistribute it and/or modify it under the terms of the GNU {kind} Public License
+as published by the Free Software Foundation, either version {version} of the License, or (at your option) any later
+version.
+"""
+
+# How the grant at the top of a source file names each GNU licence.
+GNU_LICENCES = {
+    "AGPL-3.0-or-later": ("Affero General", "3"),
+    "GPL-2.0-or-later": ("General", "2"),
+    "GPL-3.0-or-later": ("General", "3"),
+    "LGPL-2.0-or-later": ("Library General", "2"),
+    "LGPL-2.1-or-later": ("Lesser General", "2.1"),
+    "LGPL-3.0-or-later": ("Lesser General", "3"),
+}
 
 FULL_TEXTS = {
     "Apache-2.0": APACHE_HEADER,
@@ -70,6 +89,7 @@ FULL_TEXTS = {
     "BSD-3-Clause": f"{BSD_CONDITIONS}\n{BSD_ENDORSEMENT}\n{BSD_DISCLAIMER}",
     "ISC": ISC,
     "MIT": MIT,
+    "MPL-2.0": MOZILLA_HEADER,
 }
 
 # The usual names of licences.
@@ -107,4 +127,7 @@ def known_licences() -> list[dict[str, str]]:
         texts += [(licence, " ".join(words)) for words in product(SUBJECTS, VERBS, ["under"], titles)]
         if licence in FULL_TEXTS:
             texts += [(licence, f"{title}\n\n{FULL_TEXTS[licence]}") for title in titles]
+    for (licence, (kind, version)), work in product(GNU_LICENCES.items(), ("program", "library", "file")):
+        texts.append((licence, f"SPDX-License-Identifier: {licence}"))
+        texts.append((licence, GNU_GRANT.format(work=work, kind=kind, version=version)))
     return [{"licence": licence, "text": text} for licence, text in texts]

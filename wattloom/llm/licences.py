@@ -11,6 +11,7 @@ from wattloom.functions.vectors import let
 from wattloom.llm.known_licences import known_licences
 from wattloom.llm.rows import literal_table, repeat_rows, row_key, whole_text
 from wattloom.operators.skew import look_up
+from wattloom.sources.csv_files import file_name
 from wattloom.sources.scratch import materialize
 
 # Equivalent spellings, and the one that stands for each.
@@ -59,45 +60,70 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
     return literal_table(spark, known_licences(), "licence: string, text: string")
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """A catalogue from a folder with one file per licence, such as ``GPL-3.0-only.txt``; the name gives the id."""
+    licence = F.regexp_replace(file_name(), r"\.txt$", "")
+    return spark.read.text(folder, wholetext=True).select(licence.alias("licence"), F.col("value").alias("text"))
+
+
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Look up each entire text, and each of its entire paragraphs and lines, among known licence texts and notices.
 
-    A text that differs from a known one by a single word doesn't match, and neither does a sentence that only mentions
-    a licence. Each input row gets one result row, judged by its own text, also if its ``doc_id`` is null or repeated.
+    A known text of several paragraphs is also found inside a longer document, such as in the header of a source file,
+    if all of them follow each other there. A text that differs from a known one by a single word doesn't match, and
+    neither does a sentence that only mentions a licence.
+
+    Each input row gets one result row, judged by its own text, also if its ``doc_id`` is null or repeated.
     Null and empty texts match nothing. Catalogue entries with the same digest are all reported; those without an id or
     words are ignored. Other columns are ignored, and either table may be empty.
 
     Args:
         docs: Rows of ``doc_id`` and ``text``.
-        catalogue: Rows of ``licence`` and ``text``, such as :func:`built_in_catalogue`.
+        catalogue: Rows of ``licence`` and ``text``, such as :func:`built_in_catalogue` or :func:`read_catalogue`.
 
     Returns:
         ``doc_id``, the ``canonical_sha256`` of the entire text, whether that text ``is_licence``, and the sorted ids of
         all ``licences`` found.
     """
-    known = (
-        catalogue.select("licence", let(_canonical_lines(whole_text()), _entire).alias("canonical"))
-        .where("licence IS NOT NULL AND canonical <> ''")
-        .groupBy(F.sha2("canonical", 256).alias("digest"))
-        .agg(F.collect_set("licence").alias("licences"))
-    )
     units = F.posexplode(let(_canonical_lines(whole_text()), _units)).alias("unit", "canonical")
     units = docs.select(row_key(), "text").select("key", units)
-    digests = units.select("key", (F.col("unit") == 0).alias("entire"), F.sha2("canonical", 256).alias("digest"))
-    findings = (
-        look_up(digests, materialize(known), ["digest"], "left")
-        .where("entire OR licences IS NOT NULL")
-        .groupBy("key")
+    digests = units.select("key", "unit", F.sha2("canonical", 256).alias("digest"))
+    entire = F.col("unit") == 0
+    # The parts of one occurrence of a known text all point back to the same first unit.
+    occurrences = (
+        look_up(digests, materialize(_known_parts(catalogue)), ["digest"], "left")
+        .where(entire | F.isnotnull("places"))
+        .select("key", "unit", "digest", F.inline_outer("places"))
+        .groupBy("key", "licence", "wording", "parts", F.col("unit") - F.col("part"))
         .agg(
-            F.count_if("entire").alias("copies"),
-            F.collect_set(F.when(F.col("entire"), F.col("digest")))[0].alias("canonical_sha256"),
-            F.bool_or(F.col("entire") & F.col("licences").isNotNull()).alias("is_licence"),
-            F.sort_array(F.array_distinct(F.flatten(F.collect_set("licences")))).alias("licences"),
+            F.count_if(entire).alias("copies"),
+            F.collect_set(F.when(entire, F.col("digest"))).alias("digests"),
+            (F.size(F.collect_set("part")) == F.col("parts")).alias("complete"),
         )
     )
+    findings = occurrences.groupBy("key").agg(
+        F.max("copies").alias("copies"),
+        F.flatten(F.collect_set("digests"))[0].alias("canonical_sha256"),
+        F.bool_or(F.expr("copies > 0 AND parts <=> 1")).alias("is_licence"),
+        F.sort_array(F.collect_set(F.when(F.col("complete"), F.col("licence")))).alias("licences"),
+    )
     return repeat_rows(findings, "copies").select("key.doc_id", "canonical_sha256", "is_licence", "licences")
 
 
+def _known_parts(catalogue: DataFrame) -> DataFrame:
+    """Per ``digest``, its ``places`` in the catalogue: as an entire text, or as one of a text's paragraphs."""
+    lines = F.col("lines")
+    place = F.struct("licence", F.xxhash64("cut").alias("wording"), F.size("cut").alias("parts"), "part")
+    return (
+        catalogue.select("licence", _canonical_lines(whole_text()).alias("lines"))
+        .select("licence", F.explode(F.array(F.array(_entire(lines)), _paragraphs(lines))).alias("cut"))
+        .select("*", F.posexplode("cut").alias("part", "canonical"))
+        .where("licence IS NOT NULL AND canonical <> ''")
+        .groupBy(F.sha2("canonical", 256).alias("digest"))
+        .agg(F.collect_set(place).alias("places"))
+    )
+
+
 def _canonical_lines(text: Column) -> Column:
     """Each line as its words in their standard spelling, with nothing between them. Copyright lines become null."""
     standard = F.create_map(*(F.lit(word) for pair in SPELLINGS.items() for word in pair))
@@ -121,8 +147,19 @@ def _entire(lines: Column) -> Column:
     )
 
 
-def _units(lines: Column) -> Column:
-    """The canonical form of the entire text, then those of its paragraphs and lines, each once."""
+def _paragraphs(lines: Column) -> Column:
     breaks_at_blanks = F.transform(_terms(lines), lambda line: F.when(line == "", "\n").otherwise(line))
-    paragraphs = F.split(F.concat_ws("", breaks_at_blanks), "\n")
-    return F.array_distinct(F.concat(F.array(_entire(lines)), paragraphs, F.array_compact(lines)))
+    return F.array_remove(F.split(F.concat_ws("", breaks_at_blanks), "\n"), "")
+
+
+def _units(lines: Column) -> Column:
+    """The canonical form of the entire text, then those of its paragraphs, then of its lines, with blanks between.
+
+    Paragraphs or lines that would only repeat the entire text are left out.
+    """
+
+    def finer(units: Column) -> Column:
+        return F.when(F.size(units) > 1, F.array_prepend(units, "")).otherwise(F.array())
+
+    filled_lines = F.filter(lines, lambda line: line != "")
+    return F.concat(F.array(_entire(lines)), let(_paragraphs(lines), finer), let(filled_lines, finer))
