@@ -1,9 +1,12 @@
 """A Spark session for the command line. The library itself works with whatever session it is given."""
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from wattloom.operators.series import DEFAULT_BUSY_METER_ROWS
+
 # The extension and catalog through which Spark reads and writes Delta Lake tables.
 DELTA_SETTINGS = {
     "spark.sql.extensions": "io.delta.sql.DeltaSparkSessionExtension",
@@ -12,17 +15,25 @@ DELTA_SETTINGS = {
 
 
 def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
-    """Settings for one machine, where files are cheap to open and planning is a large part of a job."""
+    """Settings for one machine, where files are cheap to open and planning is a large part of a job.
+
+    Tasks are short there, so the heap starts at full size, memory pages are small, and a task writes one shuffle file
+    rather than one per reader.
+    """
+    java = f"-Xms{memory} -XX:+UseParallelGC -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
     return {
         "spark.master": f"local[{cores}]",
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": f"{java} -XX:+UseTransparentHugePages" if sys.platform == "linux" else java,
+        "spark.buffer.pageSize": "4m",
+        "spark.shuffle.sort.bypassMergeThreshold": str(cores),
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.codegen.cache.maxEntries": "1000",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+        "spark.sql.windowExec.buffer.in.memory.threshold": str(DEFAULT_BUSY_METER_ROWS),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
