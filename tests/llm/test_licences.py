@@ -34,9 +34,8 @@ def test_only_differences_without_legal_meaning_are_ignored(at_scale):
 
 def test_a_catalogue_may_have_ties_and_nulls_or_be_empty(spark):
     entries = [("B", "Our terms"), *2 * [("A", "our TERMS!")], (None, "our terms"), ("C", None), ("D", "...")]
-    catalogue, docs = frame(spark, entries, "licence string, text string"), documents(
-        spark, numbered(["Our, terms", None])
-    )
+    catalogue = frame(spark, entries, "licence string, text string")
+    docs = documents(spark, numbered(["Our, terms", None]))
     assert same_rows(
         scan_licences(docs, catalogue).collect(),
         [(0, sha256(b"ourterms").hexdigest(), True, ["A", "B"]), (1, sha256().hexdigest(), False, [])],

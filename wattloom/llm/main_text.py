@@ -179,9 +179,9 @@ def _furniture(page: Page) -> Iterator[Element]:
 
 
 def _name_words(element: Element) -> set[str]:
-    names = " ".join(
-        element.attributes.get(kind) or "" for kind in ("role", "class", "id")
-    ) if element.attributes else ""
+    if not element.attributes:
+        return set()
+    names = " ".join(element.attributes.get(kind) or "" for kind in ("role", "class", "id"))
     return {word.lower() for name in names.split() if not IDLE_NAME.match(name) for word in NAME_WORD.findall(name)}
 
 

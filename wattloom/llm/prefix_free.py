@@ -92,7 +92,5 @@ def corpus_order(
 
 
 def _padded(strings: list[bytes], length: int) -> np.ndarray:
-    return (
-        np.frombuffer(b"".join(string.ljust(length, b"\0") for string in strings), np.uint8)
-        .reshape(len(strings), length)
-    )
+    joined = b"".join(string.ljust(length, b"\0") for string in strings)
+    return np.frombuffer(joined, np.uint8).reshape(len(strings), length)

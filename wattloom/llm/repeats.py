@@ -58,9 +58,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, max_part: int = 5_000)
     if min_bytes < 20 or max_part < 1:
         raise ValueError("min_bytes must be at least 20, and max_part positive")
     width = min_bytes // 2
-    texts = docs.select(F.col("doc_id").cast("long"), "text").select(
-        row_key(), whole_text().cast("binary").alias("text")
-    )
+    content = whole_text().cast("binary").alias("text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text").select(row_key(), content)
     parse = materialize(texts.mapInArrow(partial(_parse, width, min_bytes), PARSE))
 
     occurrences = _with_shared_triggers(parse.where("trigger IS NOT NULL"))
@@ -96,10 +95,8 @@ def _matched_offsets(contexts: DataFrame, texts: DataFrame, width: int, min_byte
 
     crowded = triggers.where(F.col("size") > max_part)
     if not crowded.isEmpty():
-        crowded, offsets = (
-            _spelled(contexts, crowded, texts)
-            .withColumn("offset", F.lit(0)), prefix_free.longest_gap(width)
-        )
+        crowded = _spelled(contexts, crowded, texts).withColumn("offset", F.lit(0))
+        offsets = prefix_free.longest_gap(width)
         while True:
             twins, ranges, offsets = _narrowed(crowded, offsets, min_bytes)
             matched = matched.union(_wholly(twins, F.length("lead"), F.length("lead") + F.length("tail"), min_bytes))
