@@ -74,7 +74,7 @@ def test_an_update_equals_a_rebuild_and_touches_only_what_it_must(lake, rebuilt)
 def test_an_update_that_lost_partitions_is_repaired_by_the_next(lake, rebuilt, monkeypatch):
     for table in (lake.silver, lake.gold[DAILY]):
 
-        def lose_partitions(rows, partitions, table=table):
+        def lose_partitions(rows, partitions, shuffle, table=table):
             PartitionedTable.rewrite(table, rows.limit(0), partitions)
             raise ConnectionError
 

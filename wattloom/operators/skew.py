@@ -79,5 +79,9 @@ def fits_broadcast(table: DataFrame, least_limit: int = 0) -> bool:
     ``least_limit`` raises that limit for joins whose other side is very costly to shuffle, unless broadcasts are off.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return limit >= 0 and size <= max(limit, least_limit)
+    return limit >= 0 and estimated_bytes(table) <= max(limit, least_limit)
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate of a table's size. No job is run."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

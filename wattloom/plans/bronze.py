@@ -18,7 +18,7 @@ from wattloom.operators.landing import add_lineage
 from wattloom.operators.late_data import all_but, only
 from wattloom.settings import wall_clock_now
 from wattloom.sources.csv_files import read_deliveries
-from wattloom.sources.tables import DEFAULT_FORMAT, Table
+from wattloom.sources.tables import DEFAULT_FORMAT, TARGET_FILE_BYTES, Table
 
 log = logging.getLogger(__name__)
 
@@ -27,8 +27,6 @@ LOAD_COLUMN = "_load_id"
 LOAD = "load-"
 FILES = "files-"
 
-TARGET_FILE_BYTES = 128 << 20
-
 
 class Bronze(Table):
     """The Bronze table, partitioned by date of arrival and, within a date, by load.

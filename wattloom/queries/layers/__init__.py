@@ -15,7 +15,7 @@ from wattloom.operators.households import with_household
 from wattloom.operators.landing import DELIVERED_FIELDS
 from wattloom.operators.silver import flagged_readings, imputed_readings, silver_readings
 from wattloom.plans import gold
-from wattloom.plans.bronze import DATE_COLUMN, TARGET_FILE_BYTES, ingest
+from wattloom.plans.bronze import DATE_COLUMN, ingest
 from wattloom.plans.lake import Lake
 from wattloom.plans.refresh import RefreshStopped, refresh
 from wattloom.plans.reports import export_reports, read_report, report_summary
@@ -25,6 +25,7 @@ from wattloom.sources.csv_files import read_households
 from wattloom.sources.dataset import Dataset
 from wattloom.sources.replay import deliver_as_csv, restore_deliveries
 from wattloom.sources.scratch import materialize, scratch_folder
+from wattloom.sources.tables import TARGET_FILE_BYTES
 
 # When the newest deliveries, those of reading_file_lines, are loaded.
 LOAD_TIME = datetime(2024, 3, 6, 6)

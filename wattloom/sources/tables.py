@@ -15,6 +15,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from wattloom.concurrency import for_each
 from wattloom.functions.clock import month_text
+from wattloom.operators.late_data import all_but
+from wattloom.operators.skew import estimated_bytes, fits_broadcast
 from wattloom.sources.files import Folder
 from wattloom.sources.journal import Journal
 
@@ -26,6 +28,10 @@ MIN_BUCKETS = 8
 # With few shuffle slots several partitions would hash to one writer. Adaptive execution merges the empty slots.
 MIN_WRITE_SLOTS = 128
 
+# Partitions are fragmented once they have this many times the files that their size calls for.
+MOST_FILE_SURPLUS = 4
+TARGET_FILE_BYTES = 128 << 20
+
 JOURNAL = "_journal"
 COMPLETE = "complete"
 OBSOLETE = "obsolete"
@@ -211,7 +217,7 @@ class PartitionedTable(Table, ABC):
         sums = both.groupBy(self.partition_of_row()).agg(checksum(self.schema.names).alias("difference"))
         return sorted(name for name, _ in sums.where("difference <> 0").collect())
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[str] = ()) -> int:
+    def rewrite(self, rows: DataFrame, partitions: Collection[str] = (), *, shuffle: bool = True) -> int:
         """Replace the partitions that ``rows`` fall into, and empty those of ``partitions`` that get no row.
 
         A stop during the final renames can leave some of these partitions missing, so the rows must be
@@ -221,10 +227,23 @@ class PartitionedTable(Table, ABC):
         metrics = [
             F.collect_set(F.concat_ws("/", *self.partition_columns)).alias("written"), F.count("*").alias("rows")
         ]
-        self._writer(rows, observation, metrics).option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._writer(rows, observation, metrics, shuffle).option("partitionOverwriteMode", "dynamic").save(self.path)
         self.empty(set(partitions).difference(observation.get["written"]))
         return observation.get["rows"]
 
+    def splice(self, partitions: Collection[str], keys: DataFrame, replacements: DataFrame) -> None:
+        """:meth:`rewrite` some partitions, with ``replacements`` in the place of the rows of some ``keys``.
+
+        Only the replacements are shuffled; the other keys' rows go straight from file to file. That adds a file each
+        time, so fragmented partitions are regrouped instead, as are all if the keys are too many to broadcast.
+        """
+        stored = self.read_partitions(partitions)
+        regroup = self._needs_regrouping(stored, len(partitions)) or not fits_broadcast(keys)
+        if not regroup:
+            replacements = self._distributed(self._with_partition(replacements))
+        rows = all_but(stored, keys).unionByName(replacements.select(*self.schema.names))
+        self.rewrite(rows, partitions, shuffle=regroup)
+
     def empty(self, partitions: Collection[str]) -> None:
         """Leave no rows in these partitions."""
         root = Folder(self.spark, self.path)
@@ -256,6 +275,10 @@ class PartitionedTable(Table, ABC):
         if partitions := self.partitions_of(changes):
             self.revise(partitions, lambda stored: stored.join(changes, keys, "left_anti").unionByName(changes))
 
+    def _needs_regrouping(self, stored: DataFrame, partitions: int) -> bool:
+        needed = max(partitions, estimated_bytes(stored) / TARGET_FILE_BYTES)
+        return len(stored._jdf.inputFiles()) >= MOST_FILE_SURPLUS * needed
+
     def _distributed(self, rows: DataFrame) -> DataFrame:
         slots = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_WRITE_SLOTS)
         return rows.hint("rebalance", slots, *self.partition_columns)
@@ -325,6 +348,9 @@ class MonthlyTable(PartitionedTable):
 class ChronologicalTable(MonthlyTable):
     """A monthly table whose files, taken by name, hold all rows in ascending ``order``."""
 
+    def _needs_regrouping(self, stored: DataFrame, partitions: int) -> bool:
+        return True
+
     def _distributed(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionByRange(*self.order)
 
