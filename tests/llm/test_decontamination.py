@@ -3,7 +3,7 @@
 from tests.builders import frame
 from tests.llm import brute_force
 from tests.llm.texts import ODD_ROWS, documents, numbered, prose, same_rows, with_clashing_columns
-from wattloom.llm.decontamination import find_contamination
+from wattloom.llm.decontamination import drop_contaminated, find_contamination
 
 WORDS = [f"wörd{number}" for number in range(30)]
 ITEMS = [
@@ -53,3 +53,15 @@ def test_a_lower_containment_tolerates_edits_wherever_they_fall(spark):
 def test_an_empty_benchmark_contaminates_nothing(spark):
     (row,) = find_contamination(documents(spark, numbered(["solo"])), items_of(spark, [])).drop("key").collect()
     assert tuple(row) == (0, 1, 0, [], [], False)
+
+
+def test_dropping_keeps_exactly_the_clean_rows_when_many_items_share_a_template(at_scale):
+    template = "choose the best answer to the following question and explain why"
+    items = ITEMS + [(number, f"{template} question{number}") for number in range(100, 1_100)]
+    texts = [f"{prose(1)} {template}", template.partition(" following")[0], prose(2), " ".join(WORDS[3:13])]
+    rows = 2 * numbered(texts) + ODD_ROWS + [(9007, "solo", "en", "web")]
+    docs, verdicts = documents(at_scale, rows), brute_force.contamination([row[1] for row in rows], items)
+    leaking = {row[1] for row, (_, spans, _) in zip(rows, verdicts) if spans}
+    assert len(leaking) == 4
+    kept = drop_contaminated(docs, items_of(at_scale, items)).collect()
+    assert same_rows(kept, [row for row in docs.collect() if row.text not in leaking])

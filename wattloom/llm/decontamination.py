@@ -40,15 +40,8 @@ def find_contamination(
         ``doc_id``, ``n_words``, ``n_hit`` (words inside an occurrence), ``spans`` (those words as ranges from 0),
         the sorted ``item_ids``, ``contaminated`` and the row's ``key``.
     """
-    if not (1 <= shingle_words <= window_words and 0 < containment <= 1):
-        raise ValueError("need 1 <= shingle_words <= window_words and 0 < containment <= 1")
-    item_windows = materialize(_item_windows(items, window_words))
-    tokens = materialize(_window_tokens(item_windows.select("window").distinct(), shingle_words, containment))
-    widths = sorted(row.width for row in tokens.select("width").distinct().collect()) or [shingle_words]
-    shingles = _document_shingles(docs, widths)
-    prefixes = materialize(_prefixes(tokens, shingles))
-    hits = materialize(_verified(screen(shingles, prefixes, "token")[0], prefixes, window_words))
-
+    item_windows, hits = _search(docs, items, window_words, shingle_words, containment)
+    hits = materialize(hits)
     owners = materialize(item_windows.groupBy("window").agg(F.collect_set("item_id").alias("item_ids")))
     found_items = (
         look_up(hits.select("key", "window").distinct(), owners, ["window"], "inner", spread_by="key")
@@ -75,9 +68,29 @@ def find_contamination(
     )
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, **options: float) -> DataFrame:
-    """The rows of ``docs``, with all their columns, in which :func:`find_contamination` finds nothing."""
-    return without(docs, find_contamination(docs, items, **options).where("contaminated"), row_key())
+def drop_contaminated(
+    docs: DataFrame, items: DataFrame, window_words: int = 10, shingle_words: int = 3, containment: float = 1.0
+) -> DataFrame:
+    """The rows of ``docs``, with all their columns, in which :func:`find_contamination` finds nothing.
+
+    No document is paired with the items that it leaks, so a template that many items share costs as much as one item.
+    """
+    _, hits = _search(docs, items, window_words, shingle_words, containment)
+    return without(docs, hits, row_key())
+
+
+def _search(
+    docs: DataFrame, items: DataFrame, window_words: int, shingle_words: int, containment: float
+) -> tuple[DataFrame, DataFrame]:
+    """The stored windows of each item, and all occurrences of those windows in the documents."""
+    if not (1 <= shingle_words <= window_words and 0 < containment <= 1):
+        raise ValueError("need 1 <= shingle_words <= window_words and 0 < containment <= 1")
+    item_windows = materialize(_item_windows(items, window_words))
+    tokens = materialize(_window_tokens(item_windows.select("window").distinct(), shingle_words, containment))
+    widths = sorted(row.width for row in tokens.select("width").distinct().collect()) or [shingle_words]
+    shingles = _document_shingles(docs, widths)
+    prefixes = materialize(_prefixes(tokens, shingles))
+    return item_windows, _verified(screen(shingles, prefixes, "token")[0], prefixes, window_words)
 
 
 def _words() -> Column:
