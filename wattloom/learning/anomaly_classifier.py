@@ -11,13 +11,21 @@ from wattloom.learning.linear import LinearModel, fit_logistic
 from wattloom.operators.anomalies import FLAGS, flag_count
 from wattloom.operators.cleaning import READING_KEY
 from wattloom.operators.evaluation import NORMAL
+from wattloom.operators.skew import fits_broadcast, screen
+from wattloom.sources.scratch import materialize
 
 # Added to both sides of a ratio, so that zero readings have a finite logarithm.
 SMALL_KWH = 0.01
 
 
 def labelled_examples(flagged: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The flagged readings that have a verdict, with ``is_anomaly`` and the model's features."""
+    """The flagged readings that have a verdict, with ``is_anomaly`` and the model's features.
+
+    Few readings have a verdict, so where the join takes a shuffle, most of the others are screened out before it.
+    """
+    verdicts = materialize(verdicts)
+    if not fits_broadcast(verdicts):
+        flagged = screen(flagged, verdicts, *READING_KEY)[0]
     labelled = flagged.join(verdicts, READING_KEY).withColumn("is_anomaly", F.col("verdict") != NORMAL)
     return with_features(labelled).select(*READING_KEY, "is_anomaly", "rule_flags", *_features())
 
