@@ -1,5 +1,6 @@
 """The ready-made queries and the pipeline, on the shared tables and on odd rows."""
 
+import hashlib
 import zlib
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
@@ -11,6 +12,7 @@ import pytest
 import corpus_pipeline
 from tests.builders import arrow_table
 from tests.comparison import assert_same_rows
+from tests.llm import brute_force
 from tests.llm.texts import ODD_ROWS, documents, edited, numbered, prose, same_rows
 from wattloom.llm import definitions, queries
 from wattloom.sources.scratch import materialize
@@ -31,6 +33,16 @@ def test_query_matches_its_definition(spark, medium_dir, query, sql):
         assert_same_rows(query(spark, medium_dir), database.sql(sql).to_arrow_table())
 
 
+def test_repeated_substrings_equal_brute_force_on_the_shared_documents(spark, medium_dir):
+    docs = queries.read_table(spark, medium_dir, "documents").select("doc_id", "text").collect()
+    expected = [
+        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for (doc_id, text), (spans, kept) in zip(docs, brute_force.repeats([row.text for row in docs], 400))
+    ]
+    assert any(row[2] for row in expected)
+    assert same_rows(queries.repeated_substrings(spark, medium_dir).collect(), expected)
+
+
 def test_quality_scores_are_accurate_on_held_out_labels(spark, medium_dir):
     scores = queries.attention_quality_scores(spark, medium_dir)
     held_out = scores.join(queries.read_table(spark, medium_dir, "labels"), "doc_id").where("held_out").collect()
