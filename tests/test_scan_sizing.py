@@ -5,13 +5,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.builders import bronze, households
-from tests.fleets import FLEET, TASK_ROWS, with_small_tasks
+from tests.comparison import assert_same_rows
+from tests.fleets import FLEET, TASK_ROWS, largest_file, with_small_tasks
 from wattloom.operators.silver import silver_readings
 from wattloom.operators.sizing import SPLIT_BYTES_SETTING, small_splits
 from wattloom.plans import gold
+from wattloom.plans.lake import Lake
 from wattloom.sources.scratch import materialize
 
 
+def in_small_files(rows: DataFrame) -> DataFrame:
+    return materialize(rows.repartition(len(FLEET) // TASK_ROWS))
+
+
 def largest_task(rows: DataFrame) -> int:
     return max(size for _, size in rows.groupBy(F.spark_partition_id()).count().collect())
 
@@ -32,3 +38,10 @@ def test_stored_silver_is_grouped_into_days_in_small_tasks(spark, monkeypatch):
     monkeypatch.setattr(gold, "materialize", lambda rows: sizes.append(largest_task(silver)) or materialize(rows))
     assert gold.gold_rows(silver)[gold.DAILY].count() == 480
     assert max(sizes) < 3 * TASK_ROWS
+
+
+def test_the_first_load_lands_in_small_tasks(spark, tmp_path):
+    table = Lake(with_small_tasks(spark), str(tmp_path)).bronze
+    table.start_with(in_small_files(bronze(table.spark, FLEET)))
+    assert largest_file(table.path) < 3 * TASK_ROWS
+    assert_same_rows(table.read(), bronze(spark, FLEET))
