@@ -11,6 +11,7 @@ from wattloom.operators.silver import silver_readings
 from wattloom.operators.sizing import SPLIT_BYTES_SETTING, small_splits
 from wattloom.plans import gold
 from wattloom.plans.lake import Lake
+from wattloom.plans.refresh import RefreshStopped, refresh
 from wattloom.sources.scratch import materialize
 
 
@@ -45,3 +46,14 @@ def test_the_first_load_lands_in_small_tasks(spark, tmp_path):
     table.start_with(in_small_files(bronze(table.spark, FLEET)))
     assert largest_file(table.path) < 3 * TASK_ROWS
     assert_same_rows(table.read(), bronze(spark, FLEET))
+
+
+def test_a_resumed_refresh_leaves_every_large_table_written_in_small_tasks(spark, tmp_path):
+    lake = Lake(with_small_tasks(spark), str(tmp_path))
+    inputs = (in_small_files(bronze(lake.spark, FLEET)), households(lake.spark))
+    with pytest.raises(RefreshStopped):
+        refresh(lake, *inputs, with_reports=False, stop_in="gold")
+    assert [report.run for report in refresh(lake, *inputs, with_reports=False, resume=True)] == [1, 1, 2]
+    for table in (lake.bronze, lake.silver, lake.gold[gold.HOURLY]):
+        assert table.read().count() == len(FLEET)
+        assert largest_file(table.path) < 3 * TASK_ROWS
