@@ -10,8 +10,10 @@ from tests.fleets import FLEET, TASK_ROWS, largest_file, with_small_tasks
 from wattloom.operators.silver import silver_readings
 from wattloom.operators.sizing import SPLIT_BYTES_SETTING, small_splits
 from wattloom.plans import gold
+from wattloom.plans.incremental import restate_households
 from wattloom.plans.lake import Lake
 from wattloom.plans.refresh import RefreshStopped, refresh
+from wattloom.plans.silver import store_silver
 from wattloom.sources.scratch import materialize
 
 
@@ -57,3 +59,13 @@ def test_a_resumed_refresh_leaves_every_large_table_written_in_small_tasks(spark
     for table in (lake.bronze, lake.silver, lake.gold[gold.HOURLY]):
         assert table.read().count() == len(FLEET)
         assert largest_file(table.path) < 3 * TASK_ROWS
+
+
+def test_changed_households_are_spliced_into_silver_in_small_tasks(spark, tmp_path):
+    lake = Lake(with_small_tasks(spark), str(tmp_path))
+    readings, moved = bronze(lake.spark, FLEET), households(lake.spark, [("H1", "Beton", "Flat", "48")])
+    store_silver(readings, households(lake.spark), lake.silver)
+    restate_households(lake, moved)
+    assert largest_file(lake.silver.path + "/bucket=0") < 3 * TASK_ROWS
+    assert largest_file(tmp_path / "_work") < 3 * TASK_ROWS
+    assert_same_rows(lake.silver.read(), silver_readings(readings, moved))
