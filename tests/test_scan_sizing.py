@@ -69,3 +69,10 @@ def test_changed_households_are_spliced_into_silver_in_small_tasks(spark, tmp_pa
     assert largest_file(lake.silver.path + "/bucket=0") < 3 * TASK_ROWS
     assert largest_file(tmp_path / "_work") < 3 * TASK_ROWS
     assert_same_rows(lake.silver.read(), silver_readings(readings, moved))
+
+
+def test_a_further_load_lands_in_small_tasks(spark, tmp_path):
+    table = Lake(with_small_tasks(spark), str(tmp_path)).bronze
+    assert table.append(in_small_files(bronze(table.spark, FLEET)), "new") == len(FLEET)
+    assert largest_file(table.path) < 3 * TASK_ROWS
+    assert_same_rows(table.read(), bronze(spark, FLEET))
