@@ -2,7 +2,7 @@
 
 import re
 
-from tests.builders import bronze, series
+from tests.builders import arrival, bronze, series, values_of
 from tests.comparison import assert_same_rows
 from tests.fleets import plan_of
 from wattloom.operators.series import BUSY_METER_ROWS_SETTING
@@ -18,3 +18,12 @@ def test_ordinary_meters_are_shuffled_once_even_beside_a_busy_one(spark):
     flagged = flagged_readings(materialize(bronze(session, arrivals)), filling)
     assert len(re.findall(r"hashpartitioning\(meter_id#\d+, \d+\), REPARTITION", plan_of(flagged))) == 1
     assert_same_rows(flagged, flagged_readings(bronze(spark, arrivals), filling))
+
+
+def test_copies_are_resolved_before_filling_and_not_again_after_it(either_layout):
+    arrivals = [arrival(0, 1), arrival(0, 2, delay=2), arrival(3, 4), arrival(3, 4)]
+    flagged = flagged_readings(materialize(bronze(either_layout, arrivals)), Rules(fill_gap_hours=168))
+    after_filling, _, before_filling = plan_of(flagged).partition("Generate explode")
+    by_arrival = re.compile(r"ingestion_time#\d+ DESC")
+    assert by_arrival.search(before_filling) and not by_arrival.search(after_filling)
+    assert values_of(flagged, "units_consumed", "is_imputed") == [(2, False), (2, True), (2, True), (4, False)]
