@@ -91,7 +91,7 @@ def gold_backfill_dates(
 ) -> DataFrame:
     """Recompute a range of the stored daily table from all data now known, leaving other dates as published."""
     data, daily = Dataset(spark, data_dir), gold_table(spark, output_dir or scratch_folder(spark), DAILY)
-    daily.replace(rollups.daily_consumption(rollups.meter_days(flagged_readings(data.readings()))))
+    daily.replace(rollups.daily_consumption(flagged_readings(data.readings(), per_meter=rollups.meter_days)))
     backfill_daily(daily, flagged_readings(data.all_readings()), first_date, last_date)
     return daily.read()
 
