@@ -38,7 +38,8 @@ def outages(measured: DataFrame, least_run: int = STANDARD_RULES.zero_run) -> Da
     runs = merge_runs(
         as_pieces(measured, F.col("units_consumed") == 0),
         [first_in_run("household_id"), first_in_run("rolling_avg_7d")],
-        keep=F.col("state") & (F.col("readings") >= least_run),
+        keep=F.col("readings") >= least_run,
+        states=F.col("state"),
     )
     return runs.select(
         "meter_id",
