@@ -13,7 +13,7 @@ from wattloom.plans import gold
 from wattloom.plans.incremental import restate_households
 from wattloom.plans.lake import Lake
 from wattloom.plans.refresh import RefreshStopped, refresh
-from wattloom.plans.silver import store_silver
+from wattloom.plans.silver import build_silver, store_silver
 from wattloom.sources.scratch import materialize
 
 
@@ -76,3 +76,22 @@ def test_a_further_load_lands_in_small_tasks(spark, tmp_path):
     assert table.append(in_small_files(bronze(table.spark, FLEET)), "new") == len(FLEET)
     assert largest_file(table.path) < 3 * TASK_ROWS
     assert_same_rows(table.read(), bronze(spark, FLEET))
+
+
+@pytest.mark.parametrize("stage", ["silver", "gold"])
+def test_a_stored_layer_is_shuffled_by_meter_from_small_tasks(spark, tmp_path, monkeypatch, stage):
+    lake, sizes = Lake(with_small_tasks(spark), str(tmp_path)), []
+    source, target = (lake.bronze, lake.silver) if stage == "silver" else (lake.silver, lake.gold[gold.HOURLY])
+    replace = target.replace
+
+    def measure_and_replace(*args, **kwargs):
+        sizes.append(largest_task(source.read()))
+        return replace(*args, **kwargs)
+
+    monkeypatch.setattr(target, "replace", measure_and_replace)
+    lake.bronze.start_with(in_small_files(bronze(lake.spark, FLEET)))
+    build_silver(lake.bronze, households(lake.spark), lake.silver)
+    if stage == "gold":
+        gold.build_gold(lake.silver, lake.gold)
+    assert target.read().count() == len(FLEET)
+    assert max(sizes) < 3 * TASK_ROWS
