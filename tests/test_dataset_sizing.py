@@ -11,7 +11,7 @@ from tests.fleets import FLEET, TASK_ROWS, plan_of, with_small_tasks
 from wattloom import schemas
 from wattloom.operators import series
 from wattloom.operators.sizing import SPLIT_BYTES_SETTING, spread
-from wattloom.queries import layers
+from wattloom.queries import layers, planning
 from wattloom.sources.dataset import Dataset
 
 
@@ -62,3 +62,10 @@ def test_small_splits_are_read_with_the_settings_of_the_session(spark, fleet_dir
     session = with_small_tasks(spark)
     session.conf.set("spark.sql.parquet.enableVectorizedReader", False)
     assert "Batched: false" in plan_of(Dataset(session, fleet_dir).readings())
+
+
+def test_the_cube_scans_in_small_tasks_although_it_is_computed_later(spark, fleet_dir, shuffled):
+    cube = planning.consumption_dashboard_cube(with_small_tasks(spark), fleet_dir)
+    assert max(map(largest_task, shuffled)) < 3 * TASK_ROWS
+    totals = cube.select("level", "readings", "households", "meters", "total_kwh").collect()
+    assert sorted(totals) == [(level, len(FLEET), 1, 480, 15 * 480) for level in range(8)]
