@@ -49,7 +49,8 @@ def typical_day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def consumption_dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumption and anomaly totals for every drill-down by city, house type and month."""
     data = Dataset(spark, data_dir)
-    return demand.dashboard_cube(flagged_readings(data.readings()), data.households())
+    readings = data.readings()
+    return demand.dashboard_cube(flagged_readings(readings), data.households(), size=readings.count())
 
 
 def declared_vs_actual_use(spark: SparkSession, data_dir: str) -> DataFrame:
